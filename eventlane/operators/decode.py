@@ -1,8 +1,10 @@
 """Record-level decoding operators.
 
 Each works on a DataFrame of topic records (batch or stream) and keeps the
-record's coordinates. None shuffles: a record is decoded where it is read,
-with one ``from_json`` per record.
+record's coordinates. Decoding never shuffles: a record is decoded where it
+is read, with one ``from_json`` per record. The per-record reports
+(validation, key usage) collapse copies of a record only after projecting
+to their small results.
 """
 
 from __future__ import annotations
@@ -34,8 +36,11 @@ def with_event_time(decoded: DataFrame, name: str = "event_time") -> DataFrame:
 
 
 def normalize_event_time(decoded: DataFrame) -> DataFrame:
+    """Per record (copies counted once): event_time and whether it read."""
     t = fx.parse_event_time(F.col("eventTime"))
-    return decoded.select(*COORDINATES, t.alias("event_time"), t.isNotNull().alias("time_ok"))
+    return decoded.select(*COORDINATES, t.alias("event_time"), t.isNotNull().alias("time_ok")).dropDuplicates(
+        COORDINATES
+    )
 
 
 def flatten_devices(decoded: DataFrame, keep: list[str] | None = None) -> DataFrame:
@@ -67,7 +72,9 @@ def quarantined(records: DataFrame) -> DataFrame:
 
 
 def validate(records: DataFrame) -> DataFrame:
-    """Per record, one flag per wire-format rule and ``valid`` for all five."""
+    """Per record, one flag per wire-format rule and ``valid`` for all five.
+    Copies of a record collapse after the flags are computed, so only the
+    flags are shuffled."""
     text = fx.payload_text("value")
     dec = records.select(*COORDINATES, fx.is_json_object(text).alias("parsed"), fx.decode(text).alias("_e"))
     flags = dec.select(
@@ -78,9 +85,10 @@ def validate(records: DataFrame) -> DataFrame:
         fx.devices_ok(F.col("_e.data.devices")).alias("devices_ok"),
         fx.time_ok(F.col("_e.eventTime")).alias("time_ok"),
     )
-    return flags.withColumn(
+    flags = flags.withColumn(
         "valid", F.col("parsed") & F.col("id_ok") & F.col("offset_ok") & F.col("devices_ok") & F.col("time_ok")
     )
+    return flags.dropDuplicates(COORDINATES)
 
 
 KNOWN_KEYS = {
@@ -91,8 +99,8 @@ KNOWN_KEYS = {
 
 
 def object_keys(records: DataFrame) -> DataFrame:
-    """Per record that is one JSON object: the distinct key names it uses at
-    each level (``event``; ``data`` when data is an object; ``device`` for the
+    """Per record (copies counted once) that is one JSON object: the distinct
+    key names it uses at each level (``event``; ``data`` when data is an object; ``device`` for the
     object elements of a devices list), one row per (record, level, key)."""
     text = fx.payload_text("value")
     obj = records.select(*COORDINATES, text.alias("_t")).filter(fx.is_json_object(F.col("_t")))
@@ -104,7 +112,8 @@ def object_keys(records: DataFrame) -> DataFrame:
         F.struct(F.lit("data").alias("level"), F.json_object_keys(data_text).alias("keys")),
         F.struct(F.lit("device").alias("level"), device_keys.alias("keys")),
     )
-    per_level = obj.select(*COORDINATES, F.explode(levels).alias("_l"))
+    per_level = obj.select(*COORDINATES, levels.alias("_levels")).dropDuplicates(COORDINATES)
+    per_level = per_level.select(*COORDINATES, F.explode("_levels").alias("_l"))
     return per_level.select(
         *COORDINATES,
         F.col("_l.level").alias("level"),
@@ -119,7 +128,3 @@ def unknown_keys(records: DataFrame) -> DataFrame:
     known = F.create_map(*[x for lvl, names in KNOWN_KEYS.items() for x in (F.lit(lvl), F.array(*map(F.lit, names)))])
     unknown = keys.filter(~F.array_contains(F.element_at(known, F.col("level")), F.col("key_name")))
     return unknown.groupBy("level", "key_name").agg(F.count(F.lit(1)).alias("records"))
-
-
-def event_struct(decoded: DataFrame):
-    return F.struct(*[F.col(c) for c in EVENT_FIELDS])

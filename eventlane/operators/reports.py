@@ -1,9 +1,13 @@
 """Topic audit reports.
 
-All inputs are record DataFrames (distinct by coordinates where the report
-says so). Aggregations are declarative so that Spark combines map-side
-before shuffling; this matters because one key (the producer's constant key)
-and therefore one partition may hold a large share of all records.
+Inputs are topic records (or records decoded with
+:func:`eventlane.operators.decode.decode_records`) as read, exact copies
+included. Each report first projects to the few columns it needs and only
+then collapses copies of a record (same topic, partition and offset), so the
+de-duplication shuffle carries those columns rather than whole payloads.
+Aggregations are declarative so that Spark combines map-side before
+shuffling; this matters because one key (the producer's constant key), and
+therefore one partition, may hold a large share of all records.
 """
 
 from __future__ import annotations
@@ -30,17 +34,27 @@ def utc_minute(ts) -> F.Column:
     return F.timestamp_micros(F.floor(F.unix_micros(ts) / F.lit(MICROS_PER_MINUTE)) * F.lit(MICROS_PER_MINUTE))
 
 
+def collapse_copies(rows: DataFrame) -> DataFrame:
+    """One row per record: copies share topic, partition and offset."""
+    return rows.dropDuplicates(COORDINATES)
+
+
 def partition_offset_summary(records: DataFrame) -> DataFrame:
     """Per topic partition: records, offset range, gaps, time range, keyless
     records and tombstones."""
-    agg = records.groupBy("topic", "partition").agg(
+    slim = collapse_copies(
+        records.select(
+            *COORDINATES, "timestamp", F.col("key").isNull().alias("_keyless"), F.col("value").isNull().alias("_tomb")
+        )
+    )
+    agg = slim.groupBy("topic", "partition").agg(
         F.count(F.lit(1)).alias("records"),
         F.min("offset").alias("first_offset"),
         F.max("offset").alias("last_offset"),
         F.min("timestamp").alias("first_ts"),
         F.max("timestamp").alias("last_ts"),
-        F.count_if(F.col("key").isNull()).alias("null_keys"),
-        F.count_if(F.col("value").isNull()).alias("tombstones"),
+        F.count_if("_keyless").alias("null_keys"),
+        F.count_if("_tomb").alias("tombstones"),
     )
     return agg.select(
         "topic",
@@ -55,7 +69,6 @@ def partition_offset_summary(records: DataFrame) -> DataFrame:
         "tombstones",
     )
 
-
 def offset_gaps(records: DataFrame) -> DataFrame:
     """Every maximal run of absent offsets inside each partition's range.
 
@@ -89,7 +102,8 @@ def hot_keys(records: DataFrame, k: int = 10) -> DataFrame:
     total and the top ``k`` (Spark's per-partition top-k, then a merge).
     """
     per_key = (
-        records.groupBy("key")
+        collapse_copies(records.select(*COORDINATES, "key"))
+        .groupBy("key")
         .agg(F.count(F.lit(1)).alias("records"), F.count_distinct("partition").alias("partitions"))
         .withColumn("key_text", fx.utf8_text("key"))
         .checkpoint(eager=True)
@@ -108,18 +122,23 @@ def hot_keys(records: DataFrame, k: int = 10) -> DataFrame:
 
 def duplicate_event_ids(decoded_with_value: DataFrame) -> DataFrame:
     """Event ids held by two or more records: copies, distinct payloads,
-    partitions and first and last record time."""
-    grouped = decoded_with_value.filter(F.col("eventId").isNotNull()).groupBy("eventId")
-    agg = grouped.agg(
+    partitions and first and last record time. Payloads are compared by
+    their MD5 digest, so the shuffle carries 16 bytes per record, not the
+    payload."""
+    slim = collapse_copies(
+        decoded_with_value.filter(F.col("eventId").isNotNull()).select(
+            *COORDINATES, "eventId", "timestamp", F.unhex(F.md5("value")).alias("_digest")
+        )
+    )
+    agg = slim.groupBy("eventId").agg(
         F.count(F.lit(1)).alias("copies"),
-        F.count_distinct(F.coalesce(F.md5("value"), F.lit(""))).alias("payloads"),
+        F.count_distinct("_digest").alias("payloads"),
         F.count_distinct("partition").alias("partitions"),
         F.min("timestamp").alias("first_ts"),
         F.max("timestamp").alias("last_ts"),
     )
     return agg.filter(F.col("copies") >= 2)
 
-
 def dedupe_retries(decoded: DataFrame) -> DataFrame:
     """Among records sharing a non-null eventId keep the earliest (record time,
     then partition, then offset); keep every record without an eventId.
@@ -129,6 +148,7 @@ def dedupe_retries(decoded: DataFrame) -> DataFrame:
     """
     cols = COORDINATES + EVENT_FIELDS
     order = F.struct("timestamp", "partition", "offset")
+    decoded = collapse_copies(decoded.select(*cols, "timestamp"))
     keyed = decoded.filter(F.col("eventId").isNotNull())
     kept = keyed.groupBy("eventId").agg(F.min_by(F.struct(*[c for c in cols if c != "eventId"]), order).alias("_r"))
     kept = kept.select(*[F.col("eventId") if c == "eventId" else F.col("_r")[c].alias(c) for c in cols])
@@ -137,12 +157,14 @@ def dedupe_retries(decoded: DataFrame) -> DataFrame:
 
 def events_per_minute(records: DataFrame) -> DataFrame:
     """Records and payload bytes per whole UTC minute of record time."""
-    return records.groupBy(utc_minute(F.col("timestamp")).alias("window_start")).agg(
+    slim = collapse_copies(
+        records.select(*COORDINATES, "timestamp", F.coalesce(F.length("value"), F.lit(0)).alias("_bytes"))
+    )
+    return slim.groupBy(utc_minute(F.col("timestamp")).alias("window_start")).agg(
         F.count(F.lit(1)).alias("records"),
-        F.coalesce(F.sum(F.coalesce(F.length("value"), F.lit(0))), F.lit(0)).cast("bigint").alias("bytes"),
+        F.coalesce(F.sum("_bytes"), F.lit(0)).cast("bigint").alias("bytes"),
     )
 
-
 def delay_seconds(arrival, event_time) -> F.Column:
     return (F.unix_micros(arrival) - F.unix_micros(event_time)) / F.lit(1_000_000.0)
 
@@ -152,14 +174,14 @@ def late_events(decoded_with_ts: DataFrame, late_after_seconds: float = 3600.0)
     their event time."""
     t = dec.with_event_time(decoded_with_ts).filter(F.col("event_time").isNotNull())
     d = delay_seconds(F.col("timestamp"), F.col("event_time"))
-    return t.select(*COORDINATES, "eventId", "event_time", "timestamp", d.alias("delay_seconds")).filter(
+    late = t.select(*COORDINATES, "eventId", "event_time", "timestamp", d.alias("delay_seconds")).filter(
         F.col("delay_seconds") > F.lit(float(late_after_seconds))
     )
-
+    return collapse_copies(late)
 
 def decode_quality(records: DataFrame) -> DataFrame:
     """Per partition: records, counts by fault reason, and clean records."""
-    r = dec.with_fault_reason(records)
+    r = collapse_copies(dec.with_fault_reason(records).select(*COORDINATES, "reason"))
     return r.groupBy("topic", "partition").agg(
         F.count(F.lit(1)).alias("records"),
         F.count_if(F.col("reason") == checks.TOMBSTONE).alias("tombstones"),
@@ -169,40 +191,36 @@ def decode_quality(records: DataFrame) -> DataFrame:
         F.count_if(F.col("reason").isNull()).alias("clean"),
     )
 
-
-def _device_ids_per_record(decoded_with_ts: DataFrame) -> DataFrame:
-    """Per record, each distinct non-null deviceId it reports (no shuffle: the
-    de-duplication happens inside the record's own list)."""
-    ids = F.array_distinct(F.filter(F.transform("data.devices", lambda d: d["deviceId"]), lambda x: x.isNotNull()))
-    return decoded_with_ts.select(*COORDINATES, "timestamp", F.explode(ids).alias("deviceId"))
-
+def _device_ids(decoded_with_ts: DataFrame) -> F.Column:
+    """Each record's distinct non-null deviceIds, de-duplicated inside the
+    record's own list (no shuffle)."""
+    return F.array_distinct(F.filter(F.transform("data.devices", lambda d: d["deviceId"]), lambda x: x.isNotNull()))
 
 def device_daily_activity(decoded_with_ts: DataFrame) -> DataFrame:
     """Per UTC day and deviceId: records reporting it, first and last sighting."""
-    per = _device_ids_per_record(decoded_with_ts)
-    return per.groupBy(utc_day(F.col("timestamp")).alias("day"), "deviceId").agg(
+    per = collapse_copies(decoded_with_ts.select(*COORDINATES, "timestamp", _device_ids(decoded_with_ts).alias("_ids")))
+    ids = per.select("timestamp", F.explode("_ids").alias("deviceId"))
+    return ids.groupBy(utc_day(F.col("timestamp")).alias("day"), "deviceId").agg(
         F.count(F.lit(1)).alias("events"),
         F.min("timestamp").alias("first_seen"),
         F.max("timestamp").alias("last_seen"),
     )
 
-
 def distinct_devices_per_day(decoded_with_ts: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per UTC day, a HyperLogLog++ estimate of distinct deviceIds; mergeable
-    sketches, so it also runs as a streaming aggregate."""
-    per = _device_ids_per_record(decoded_with_ts)
-    return per.groupBy(utc_day(F.col("timestamp")).alias("day")).agg(
+    """Per UTC day, a HyperLogLog++ estimate of distinct deviceIds. Copies of
+    a record cannot change a distinct count, so none are removed; the
+    sketches merge map-side, and the same aggregate runs on a stream."""
+    ids = decoded_with_ts.select("timestamp", F.explode(_device_ids(decoded_with_ts)).alias("deviceId"))
+    return ids.groupBy(utc_day(F.col("timestamp")).alias("day")).agg(
         F.approx_count_distinct("deviceId", rsd).cast("double").alias("approx_devices")
     )
 
-
 def arrival_delay_quantiles(decoded_with_ts: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Per partition, approximate p50/p90/p95 of (record time - event time) in
     seconds. Each value is an observed delay whose rank is within
     ``1/accuracy`` of the exact quantile's rank."""
     t = dec.with_event_time(decoded_with_ts).filter(F.col("event_time").isNotNull())
-    d = t.select("topic", "partition", delay_seconds(F.col("timestamp"), F.col("event_time")).alias("d"))
-    q = d.groupBy("topic", "partition").agg(
-        F.percentile_approx("d", [0.5, 0.9, 0.95], accuracy).alias("_q")
-    )
+    d = collapse_copies(t.select(*COORDINATES, delay_seconds(F.col("timestamp"), F.col("event_time")).alias("d")))
+    q = d.groupBy("topic", "partition").agg(F.percentile_approx("d", [0.5, 0.9, 0.95], accuracy).alias("_q"))
     return q.select("topic", "partition", *[F.col("_q")[i].alias(n) for i, n in enumerate(["p50", "p90", "p95"])])
+

@@ -25,7 +25,14 @@ from eventlane.sources import landing
 from eventlane.sources.tables import read_table, stream_table, table_path
 from eventlane.sources.topic import Topic, distinct_records, publish, read_topic
 from eventlane.streaming import jobs
-from eventlane.streaming.ingest import AVAILABLE_NOW, ingest, ingest_records, read_landed, run_to_end
+from eventlane.streaming.ingest import (
+    AVAILABLE_NOW,
+    ingest,
+    ingest_records,
+    ingest_with_quarantine,
+    read_landed,
+    run_to_end,
+)
 
 DEVICE_EVENTS = "device-events"
 CONTAINER = delivery.DEFAULT_CONTAINER
@@ -39,15 +46,28 @@ def topic_of(sf_dir: str, name: str = DEVICE_EVENTS) -> Topic:
     return Topic(name=name, path=table_path(sf_dir, "topic_records"))
 
 
+def topic_rows(spark: SparkSession, sf_dir: str, name: str = DEVICE_EVENTS) -> DataFrame:
+    """Records of one topic as stored, exact copies included. Reports take
+    these and collapse copies after projecting to what they need."""
+    return read_topic(spark, topic_of(sf_dir, name))
+
+
 def records(spark: SparkSession, sf_dir: str, name: str = DEVICE_EVENTS) -> DataFrame:
     """Distinct records of one topic (exact copies count once)."""
-    return distinct_records(read_topic(spark, topic_of(sf_dir, name)))
+    return distinct_records(topic_rows(spark, sf_dir, name))
 
 
 def decoded(spark: SparkSession, sf_dir: str, keep: list[str] | None = None) -> DataFrame:
+    """Distinct records, decoded after the copies are collapsed."""
     return dec.decode_records(records(spark, sf_dir), keep=keep)
 
 
+def decoded_rows(spark: SparkSession, sf_dir: str, keep: list[str] | None = None) -> DataFrame:
+    """Records decoded where they are read, copies included, for reports that
+    keep only a few decoded fields before collapsing copies."""
+    return dec.decode_records(topic_rows(spark, sf_dir), keep=keep)
+
+
 def listing(spark: SparkSession, sf_dir: str) -> DataFrame:
     return read_table(spark, sf_dir, "sink_files")
 
@@ -86,7 +106,7 @@ def flatten_devices(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def normalize_event_time(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each record's eventTime text read as a UTC timestamp."""
-    return dec.normalize_event_time(decoded(spark, sf_dir))
+    return dec.normalize_event_time(decoded_rows(spark, sf_dir))
 
 
 def landed_line_text(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -130,25 +150,39 @@ def replay_time_range(spark: SparkSession, sf_dir: str, topic: str = DEVICE_EVEN
 
 
 def quarantine_malformed_records(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Device-events records that cannot land as clean events, with a reason."""
-    return dec.quarantined(records(spark, sf_dir))
+    """Ingest that sets aside device-events records that cannot land as clean
+    events; returns the quarantine folder: coordinates, reason, original bytes."""
+    out, bad = storage.new_folder(spark, "landing"), storage.new_folder(spark, "quarantine")
+    cp = storage.new_folder(spark, "ingest-checkpoint")
+    for query in ingest_with_quarantine(spark, topic_of(sf_dir), out, bad, cp, trigger=AVAILABLE_NOW, starting="earliest"):
+        run_to_end(query)
+    return spark.read.parquet(bad)
+
+
+def _write_table(df: DataFrame, label: str) -> DataFrame:
+    """Write a result as a Parquet table under the working folder and return
+    the table read back."""
+    path = storage.new_folder(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def validate_events(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return dec.validate(records(spark, sf_dir))
+    """Per record, a flag for each wire-format rule, written as a report table."""
+    return _write_table(dec.validate(topic_rows(spark, sf_dir)), "validation-report")
 
 
 def unknown_keys_report(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return dec.unknown_keys(records(spark, sf_dir))
+    return dec.unknown_keys(topic_rows(spark, sf_dir))
 
 
 def decode_quality_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return reports.decode_quality(records(spark, sf_dir))
+    return reports.decode_quality(topic_rows(spark, sf_dir))
 
 
 def partition_offset_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per partition of every topic in the table."""
-    return reports.partition_offset_summary(distinct_records(read_table(spark, sf_dir, "topic_records")))
+    return reports.partition_offset_summary(read_table(spark, sf_dir, "topic_records"))
 
 
 def offset_gaps(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -156,42 +190,46 @@ def offset_gaps(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def hot_key_report(spark: SparkSession, sf_dir: str, k: int = 10) -> DataFrame:
-    return reports.hot_keys(records(spark, sf_dir), k)
+    return reports.hot_keys(topic_rows(spark, sf_dir), k)
 
 
 def duplicate_event_ids(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return reports.duplicate_event_ids(decoded(spark, sf_dir, keep=COORDINATES + ["timestamp", "value"]))
+    return reports.duplicate_event_ids(decoded_rows(spark, sf_dir, keep=COORDINATES + ["timestamp", "value"]))
 
 
 def dedupe_producer_retries(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return reports.dedupe_retries(decoded(spark, sf_dir, keep=COORDINATES + ["timestamp"]))
+    """Each device event once, the earliest of its retries, written as a table."""
+    return _write_table(reports.dedupe_retries(decoded(spark, sf_dir, keep=COORDINATES + ["timestamp"])), "deduplicated")
 
 
 def events_per_minute(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return reports.events_per_minute(records(spark, sf_dir))
+    return reports.events_per_minute(topic_rows(spark, sf_dir))
 
 
 def late_events_report(spark: SparkSession, sf_dir: str, late_after_seconds: float = 3600.0) -> DataFrame:
-    return reports.late_events(decoded(spark, sf_dir, keep=COORDINATES + ["timestamp"]), late_after_seconds)
+    return reports.late_events(decoded_rows(spark, sf_dir, keep=COORDINATES + ["timestamp"]), late_after_seconds)
 
 
 def device_daily_activity(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return reports.device_daily_activity(decoded(spark, sf_dir, keep=COORDINATES + ["timestamp"]))
+    return reports.device_daily_activity(decoded_rows(spark, sf_dir, keep=COORDINATES + ["timestamp"]))
 
 
 def distinct_devices_per_day_approx(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return reports.distinct_devices_per_day(decoded(spark, sf_dir, keep=COORDINATES + ["timestamp"]))
+    return reports.distinct_devices_per_day(decoded_rows(spark, sf_dir, keep=COORDINATES + ["timestamp"]))
 
 
 def arrival_delay_quantiles_approx(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return reports.arrival_delay_quantiles(decoded(spark, sf_dir, keep=COORDINATES + ["timestamp"]))
+    return reports.arrival_delay_quantiles(decoded_rows(spark, sf_dir, keep=COORDINATES + ["timestamp"]))
 
 
 def upsert_device_state(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Merge every decoded device element into a new device-state table and
-    read the table back."""
-    d = dec.with_event_time(decoded(spark, sf_dir, keep=COORDINATES + ["timestamp"]))
-    elements = dec.flatten_devices(d, keep=COORDINATES + ["timestamp", "event_time"])
+    read the table back. Elements are flattened where records are read and
+    copies collapse on (record, position), so only elements are shuffled."""
+    d = dec.with_event_time(decoded_rows(spark, sf_dir, keep=COORDINATES + ["timestamp"]))
+    elements = dec.flatten_devices(d, keep=COORDINATES + ["timestamp", "event_time"]).dropDuplicates(
+        COORDINATES + ["position"]
+    )
     table = DeviceStateTable(spark, storage.new_folder(spark, "device-state"))
     table.merge(elements, batch_id="topic-records")
     return table.read()

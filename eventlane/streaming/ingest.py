@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from eventlane import storage
-from eventlane.operators.decode import decode_events
+from eventlane.operators.decode import decode_events, with_fault_reason
 from eventlane.schemas import COORDINATES, EVENT
 from eventlane.sources.topic import Topic, read_topic
 from eventlane.streaming import marks as start_marks
@@ -159,6 +159,52 @@ def ingest(
     return land_json(decode_events(records, schema), landing, checkpoint, trigger, max_records_per_file)
 
 
+def ingest_with_quarantine(
+    spark: SparkSession,
+    topic: Topic,
+    landing: str,
+    quarantine: str,
+    checkpoint: str,
+    *,
+    schema: T.StructType = EVENT,
+    trigger: str | None = DEFAULT_TRIGGER,
+    starting: str | DataFrame | dict = "latest",
+    first_start=None,
+    copy_horizon: str | None = "2 hours",
+    source_options: dict | None = None,
+) -> tuple[StreamingQuery, StreamingQuery]:
+    """Ingest that sets faulty records aside.
+
+    Records that cannot land as clean events (tombstones, empty or unparsable
+    payloads, type faults) go to ``quarantine`` as Parquet with their original
+    bytes and the reason; all others land in ``landing`` as :func:`ingest`
+    lands them. Two queries share the source definition and each keeps its
+    own checkpoint under ``checkpoint``, so either can restart alone.
+    """
+    guard_checkpoint(spark, landing, f"{checkpoint}/landing")
+    guard_checkpoint(spark, quarantine, f"{checkpoint}/quarantine")
+    records = ingest_records(
+        spark,
+        topic,
+        checkpoint,
+        starting=starting,
+        first_start=first_start,
+        copy_horizon=copy_horizon if not topic.is_kafka else None,
+        source_options=source_options,
+    )
+    judged = with_fault_reason(records)
+    clean = decode_events(judged.filter(F.col("reason").isNull()), schema)
+    faulty = judged.filter(F.col("reason").isNotNull()).select(*COORDINATES, "reason", "value")
+    landed = land_json(clean, landing, f"{checkpoint}/landing", trigger)
+    writer = (
+        faulty.writeStream.format("parquet")
+        .outputMode("append")
+        .option("checkpointLocation", f"{checkpoint}/quarantine")
+        .option("path", quarantine)
+    )
+    return landed, with_trigger(writer, trigger).start()
+
+
 def read_landed(spark: SparkSession, landing: str, schema: T.StructType = EVENT) -> DataFrame:
     """A landing folder read back by directory, so that Spark follows the
     commit log and never reads an uncommitted file."""
