@@ -19,13 +19,22 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eventlane.operators import joins
+
 MANIFEST_SCHEMA = "path string, name string, container string, bytes bigint, md5 string"
 DEFAULT_CONTAINER = "device-landing"
 
 
+def digests(files: DataFrame) -> DataFrame:
+    """Committed files without their bytes: path, name, modificationTime,
+    length and the MD5 hex of the content, computed where the file is read."""
+    return files.select("path", "name", "modificationTime", "length", F.md5("content").alias("md5"))
+
+
 def one_per_name(files: DataFrame) -> DataFrame:
-    """Where several committed files share a name, the one with the latest
-    modificationTime, then the greatest path, stands for it."""
+    """Where several files share a name, the one with the latest
+    modificationTime, then the greatest path, stands for it. Works on
+    :func:`digests` rows, so no file content is shuffled."""
     cols = [c for c in files.columns if c != "name"]
     picked = files.groupBy("name").agg(
         F.max_by(F.struct(*cols), F.struct("modificationTime", "path")).alias("_f")
@@ -33,10 +42,6 @@ def one_per_name(files: DataFrame) -> DataFrame:
     return picked.select("name", *[F.col("_f")[c].alias(c) for c in cols])
 
 
-def with_md5(files: DataFrame) -> DataFrame:
-    return files.withColumn("md5", F.md5("content"))
-
-
 def current_objects(objects: DataFrame, container: str = DEFAULT_CONTAINER) -> DataFrame:
     """One row per object name of ``container`` (listing copies count once)."""
     return objects.filter(F.col("container") == container).dropDuplicates(["container", "name"])
@@ -45,7 +50,7 @@ def current_objects(objects: DataFrame, container: str = DEFAULT_CONTAINER) -> D
 def reconcile(files: DataFrame, objects: DataFrame, container: str = DEFAULT_CONTAINER) -> DataFrame:
     """Per name in either side: ok, differs, missing (file only) or extra
     (object only), with both sizes. MD5 hex compares case-insensitively."""
-    f = with_md5(one_per_name(files)).select("name", F.col("length").alias("file_bytes"), "md5")
+    f = one_per_name(digests(files)).select("name", F.col("length").alias("file_bytes"), "md5")
     o = current_objects(objects, container).select(
         "name", F.col("bytes").alias("object_bytes"), F.lower("hash").alias("_hash")
     )
@@ -60,15 +65,28 @@ def reconcile(files: DataFrame, objects: DataFrame, container: str = DEFAULT_CON
 
 
 def needing_delivery(files: DataFrame, objects: DataFrame, container: str = DEFAULT_CONTAINER) -> DataFrame:
-    """Committed files whose object is missing or differs, with the reason."""
-    f = with_md5(one_per_name(files))
+    """Committed files whose object is missing or differs: path, name,
+    length, md5 and reason (no content; see :func:`with_content`)."""
+    f = one_per_name(digests(files))
     o = current_objects(objects, container).select("name", "bytes", F.lower("hash").alias("_hash"))
     j = f.join(o, "name", "left")
     reason = (
         F.when(F.col("bytes").isNull(), "missing")
         .when((F.col("bytes") != F.col("length")) | (F.col("_hash") != F.lower("md5")), "differs")
     )
-    return j.withColumn("reason", reason).filter(F.col("reason").isNotNull()).drop("bytes", "_hash")
+    return (
+        j.withColumn("reason", reason)
+        .filter(F.col("reason").isNotNull())
+        .select("path", "name", "length", "md5", "reason")
+    )
+
+
+def with_content(chosen: DataFrame, files: DataFrame) -> DataFrame:
+    """The content of each chosen file, joined from the file rows by path.
+    The chosen set (one short row per file) is broadcast when its checked
+    size allows, so contents stay where they were read."""
+    side = joins.sized_side(chosen)
+    return files.select("path", "content").join(side, "path")
 
 
 def object_writer(dest: str, container: str, token: str | None = None, timeout: float = 60.0):
@@ -129,5 +147,7 @@ def publish_files(
     """Copy each file (path, name, length, content), byte for byte, to
     ``<dest>/<container>/<name>``. Lazy: the writes happen when the returned
     manifest (path, name, container, bytes, md5) is computed."""
-    src = with_md5(files).select("path", "name", "length", "content", "md5")
+    if "md5" not in files.columns:
+        files = files.withColumn("md5", F.md5("content"))
+    src = files.select("path", "name", "length", "content", "md5")
     return src.mapInPandas(object_writer(dest, container, token), MANIFEST_SCHEMA)

@@ -1,0 +1,24 @@
+"""Joins whose smaller side is broadcast only after its size is checked."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Small sides above this many rows are joined by shuffle instead.
+BROADCAST_ROWS_LIMIT = 2_000_000
+
+
+def sized_side(small: DataFrame, max_rows: int = BROADCAST_ROWS_LIMIT) -> DataFrame:
+    """``small`` materialised once (a reliable checkpoint, so it is not
+    recomputed) and marked for broadcast when it has at most ``max_rows``
+    rows; otherwise returned unmarked, for a shuffle join."""
+    fixed = small.checkpoint(eager=True)
+    return F.broadcast(fixed) if fixed.count() <= max_rows else fixed
+
+
+def join_checked(big: DataFrame, small: DataFrame, on, how: str = "inner", max_rows: int = BROADCAST_ROWS_LIMIT) -> DataFrame:
+    """Join a large table with a side that is usually small (one row per
+    partition, per folder, per file), broadcasting it only when its checked
+    size allows, so the large side is not shuffled."""
+    return big.join(sized_side(small, max_rows), on, how)

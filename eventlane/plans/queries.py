@@ -18,7 +18,7 @@ from eventlane import functions as fx
 from eventlane import storage
 from eventlane.operators import checkpoints as ckpt
 from eventlane.operators import decode as dec
-from eventlane.operators import delivery, produce, reports
+from eventlane.operators import delivery, joins, produce, reports
 from eventlane.operators.device_state import DeviceStateTable
 from eventlane.schemas import COORDINATES, EVENT, EVENT_FIELDS, FILE_LISTING, event_schema
 from eventlane.sources import landing
@@ -292,14 +292,15 @@ def checkpoint_state(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def consumer_lag(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per checkpointed partition: how far the query is behind the topic."""
-    state = ckpt.checkpoint_state(read_table(spark, sf_dir, "checkpoint_files")).select(
-        "folder", "topic", "partition", "committed_offset"
-    ).checkpoint(eager=True)
+    state = joins.sized_side(
+        ckpt.checkpoint_state(read_table(spark, sf_dir, "checkpoint_files")).select(
+            "folder", "topic", "partition", "committed_offset"
+        )
+    )
     recs = distinct_records(read_table(spark, sf_dir, "topic_records")).select(*COORDINATES)
     ends = recs.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("end_offset"))
-    # One row per checkpointed partition: small by construction.
     behind = (
-        recs.join(F.broadcast(state), ["topic", "partition"])
+        recs.join(state, ["topic", "partition"])
         .filter(F.col("offset") >= F.col("committed_offset"))
         .groupBy("folder", "topic", "partition")
         .agg(F.count(F.lit(1)).alias("_n"))
@@ -329,12 +330,13 @@ def deliver_missing_files(spark: SparkSession, sf_dir: str, dest: str | None = N
     ``dest`` is the object store; by default a new folder under the working
     folder stands in for it. Returns the manifest of what was sent."""
     dest = dest or storage.new_folder(spark, "object-store")
-    todo = delivery.needing_delivery(committed(spark, sf_dir), read_table(spark, sf_dir, "object_listing"), CONTAINER)
-    todo = todo.checkpoint(eager=True)
+    files = committed(spark, sf_dir)
+    todo = delivery.needing_delivery(files, read_table(spark, sf_dir, "object_listing"), CONTAINER)
     manifest_path = storage.new_folder(spark, "delivery-manifest")
-    delivery.publish_files(todo, dest, CONTAINER).write.parquet(manifest_path)
+    sending = delivery.with_content(todo, files)
+    delivery.publish_files(sending, dest, CONTAINER).write.parquet(manifest_path)
     sent = spark.read.parquet(manifest_path).select("path", "name", "bytes", "md5")
-    return sent.join(todo.select("path", "reason"), "path")
+    return sent.join(sending.select("path", "reason"), "path")
 
 
 def deliver_landed_files(spark: SparkSession, sf_dir: str, dest: str | None = None) -> DataFrame:
