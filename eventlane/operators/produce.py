@@ -6,7 +6,7 @@ row's key, never a random UUID), so a retried send repeats identical bytes.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlane import functions as fx
@@ -17,6 +17,11 @@ PRODUCER_KEY = "device"
 # The original producer's counter starts at 100 for its first event.
 FIRST_EVENT_OFFSET = 100
 
+# The original producer's value lists, in its order: device ids, ages, names.
+DEVICE_IDS = [1, 2, 3, 4, 5]
+AGES = [23, 3, 7, 35, 37]
+NAMES = ["jeong", "ba", "mi", "ji", "won"]
+
 
 def reading_messages(readings: DataFrame, key: str = "constant") -> DataFrame:
     """One message per device reading: key and UTF-8 JSON value.
@@ -45,12 +50,9 @@ def events_table_messages(events: DataFrame) -> DataFrame:
     ``event_id + 100``, device ``user_id % 5 + 1``, and name and age drawn
     from the original producer's lists by ``event_id``. The message's
     ``_order`` column fixes topic offsets in ``event_id`` order."""
-    # The original producer's name list and age list, in its order.
-    names = ["jeong", "ba", "mi", "ji", "won"]
-    ages = [23, 3, 7, 35, 37]
-    name = F.element_at(F.array(*map(F.lit, names)), (F.pmod("event_id", F.lit(5)) + 1).cast("int"))
+    name = F.element_at(F.array(*map(F.lit, NAMES)), (F.pmod("event_id", F.lit(5)) + 1).cast("int"))
     age = F.element_at(
-        F.array(*map(F.lit, ages)), (F.pmod(F.floor(F.col("event_id") / 5), F.lit(5)) + 1).cast("int")
+        F.array(*map(F.lit, AGES)), (F.pmod(F.floor(F.col("event_id") / 5), F.lit(5)) + 1).cast("int")
     )
     event = fx.envelope(
         fx.event_id(F.col("event_id")),
@@ -82,3 +84,48 @@ def read_messages(records: DataFrame) -> DataFrame:
         d["age"].alias("age"),
         F.col("_e.eventTime").alias("eventTime"),
     )
+
+
+def generate_events(
+    spark: SparkSession,
+    n: int | None = None,
+    seed: int = 42,
+    rows_per_batch: int = 1000,
+    start=None,
+    seconds_between: float = 12.5,
+) -> DataFrame:
+    """Simulated device events as topic messages (key, value), in parallel.
+
+    A bounded table of ``n`` events (``spark.range``), or, with ``n=None``, an
+    endless stream (the ``rate-micro-batch`` source, ``rows_per_batch`` per
+    micro-batch). Event ``i`` has offset ``100 + i``; its device, name and age
+    are drawn uniformly and independently from the original producer's lists
+    by a seeded hash of ``i``, so the output is the same for any partitioning,
+    batch or stream. Its event time is ``start`` (default: now) plus
+    ``i * seconds_between``. This replaces a single-process simulator for load
+    and soak tests of the ingest path.
+    """
+    if n is None:
+        ids = (
+            spark.readStream.format("rate-micro-batch").option("rowsPerBatch", rows_per_batch).load()
+            .select(F.col("value").alias("i"))
+        )
+    else:
+        ids = spark.range(n).select(F.col("id").alias("i"))
+    base = F.lit(start).cast("timestamp_ntz") if start is not None else F.localtimestamp()
+    t = base + F.make_dt_interval(secs=F.col("i") * F.lit(float(seconds_between)))
+    key = F.concat_ws(":", F.lit(str(seed)), F.col("i").cast("string"))
+    event = fx.envelope(
+        fx.event_id(key),
+        fx.sequence_offset(F.col("i"), FIRST_EVENT_OFFSET),
+        F.array(
+            fx.device(
+                fx.pick(DEVICE_IDS, F.col("i"), seed, "deviceId"),
+                fx.pick(NAMES, F.col("i"), seed, "name"),
+                fx.pick(AGES, F.col("i"), seed, "age"),
+            )
+        ),
+        fx.event_time_text(t),
+        publisher=PRODUCER_KEY,
+    )
+    return ids.select(F.lit(PRODUCER_KEY).cast("binary").alias("key"), fx.encode_json(event).alias("value"))

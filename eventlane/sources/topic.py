@@ -45,6 +45,21 @@ def _offline_reader(spark: SparkSession, path: str, schema, stream: bool):
     return spark.readStream.schema(schema).parquet(path)
 
 
+def kafka_source_options(topic: Topic, starting: str | dict = "earliest", headers: bool = False, extra: dict | None = None) -> dict:
+    """Options for Spark's Kafka source: the caller's ``kafka.*`` settings,
+    the subscription, the start position (``earliest``, ``latest`` or
+    per-partition offsets as Kafka's JSON form) and header reading."""
+    opts = dict(topic.kafka)
+    opts["subscribe"] = topic.name
+    if isinstance(starting, dict):
+        starting = json.dumps({topic.name: {str(k): int(v) for k, v in starting.items()}})
+    opts["startingOffsets"] = starting
+    if headers:
+        opts["includeHeaders"] = "true"
+    opts.update(extra or {})
+    return opts
+
+
 def read_topic(
     spark: SparkSession,
     topic: Topic,
@@ -63,13 +78,7 @@ def read_topic(
     options = dict(options or {})
     if topic.is_kafka:
         reader = spark.readStream if stream else spark.read
-        reader = reader.format("kafka").options(**topic.kafka).option("subscribe", topic.name)
-        if isinstance(starting, dict):
-            starting = json.dumps({topic.name: {str(k): int(v) for k, v in starting.items()}})
-        reader = reader.option("startingOffsets", starting)
-        if headers:
-            reader = reader.option("includeHeaders", "true")
-        return reader.options(**options).load()
+        return reader.format("kafka").options(**kafka_source_options(topic, starting, headers, options)).load()
 
     if starting == "latest":
         raise ValueError("an offline topic starts at latest through start marks; see eventlane.streaming.marks")
@@ -94,6 +103,15 @@ def assign_partition(key_col, value_col, partitions: int):
     return F.pmod(F.xxhash64(F.coalesce(key_col, value_col)), F.lit(partitions)).cast("int")
 
 
+def kafka_sink_options(topic: Topic, extra: dict | None = None) -> dict:
+    """Options for Spark's Kafka sink: the caller's ``kafka.*`` settings and
+    the target topic. Kafka's partitioner keeps equal keys together."""
+    opts = dict(topic.kafka)
+    opts["topic"] = topic.name
+    opts.update(extra or {})
+    return opts
+
+
 def publish(
     messages: DataFrame,
     topic: Topic,
@@ -113,8 +131,7 @@ def publish(
     """
     cols = ["key", "value"] + (["headers"] if "headers" in messages.columns else [])
     if topic.is_kafka:
-        writer = messages.select(*cols).write.format("kafka").options(**topic.kafka).option("topic", topic.name)
-        writer.options(**(options or {})).save()
+        messages.select(*cols).write.format("kafka").options(**kafka_sink_options(topic, options)).save()
         return
 
     spark = messages.sparkSession
