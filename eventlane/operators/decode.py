@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from eventlane import functions as fx
 from eventlane.schemas import COORDINATES, EVENT, EVENT_FIELDS
+from eventlane.sources.topic import collapse_copies
 
 
 def decode_records(records: DataFrame, schema: T.StructType = EVENT, keep: list[str] | None = None) -> DataFrame:
@@ -38,9 +39,7 @@ def with_event_time(decoded: DataFrame, name: str = "event_time") -> DataFrame:
 def normalize_event_time(decoded: DataFrame) -> DataFrame:
     """Per record (copies counted once): event_time and whether it read."""
     t = fx.parse_event_time(F.col("eventTime"))
-    return decoded.select(*COORDINATES, t.alias("event_time"), t.isNotNull().alias("time_ok")).dropDuplicates(
-        COORDINATES
-    )
+    return collapse_copies(decoded.select(*COORDINATES, t.alias("event_time"), t.isNotNull().alias("time_ok")))
 
 
 def flatten_devices(decoded: DataFrame, keep: list[str] | None = None) -> DataFrame:
@@ -88,7 +87,7 @@ def validate(records: DataFrame) -> DataFrame:
     flags = flags.withColumn(
         "valid", F.col("parsed") & F.col("id_ok") & F.col("offset_ok") & F.col("devices_ok") & F.col("time_ok")
     )
-    return flags.dropDuplicates(COORDINATES)
+    return collapse_copies(flags)
 
 
 KNOWN_KEYS = {
@@ -112,7 +111,7 @@ def object_keys(records: DataFrame) -> DataFrame:
         F.struct(F.lit("data").alias("level"), F.json_object_keys(data_text).alias("keys")),
         F.struct(F.lit("device").alias("level"), device_keys.alias("keys")),
     )
-    per_level = obj.select(*COORDINATES, levels.alias("_levels")).dropDuplicates(COORDINATES)
+    per_level = collapse_copies(obj.select(*COORDINATES, levels.alias("_levels")))
     per_level = per_level.select(*COORDINATES, F.explode("_levels").alias("_l"))
     return per_level.select(
         *COORDINATES,

@@ -19,6 +19,7 @@ from eventlane import functions as fx
 from eventlane.functions import checks
 from eventlane.operators import decode as dec
 from eventlane.schemas import COORDINATES, EVENT_FIELDS
+from eventlane.sources.topic import collapse_copies
 
 MICROS_PER_DAY = 86_400_000_000
 MICROS_PER_MINUTE = 60_000_000
@@ -34,11 +35,6 @@ def utc_minute(ts) -> F.Column:
     return F.timestamp_micros(F.floor(F.unix_micros(ts) / F.lit(MICROS_PER_MINUTE)) * F.lit(MICROS_PER_MINUTE))
 
 
-def collapse_copies(rows: DataFrame) -> DataFrame:
-    """One row per record: copies share topic, partition and offset."""
-    return rows.dropDuplicates(COORDINATES)
-
-
 def partition_offset_summary(records: DataFrame) -> DataFrame:
     """Per topic partition: records, offset range, gaps, time range, keyless
     records and tombstones."""

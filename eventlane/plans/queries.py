@@ -23,7 +23,7 @@ from eventlane.operators.device_state import DeviceStateTable
 from eventlane.schemas import COORDINATES, EVENT, EVENT_FIELDS, FILE_LISTING, event_schema
 from eventlane.sources import landing
 from eventlane.sources.tables import read_table, stream_table, table_path
-from eventlane.sources.topic import Topic, distinct_records, publish, read_topic
+from eventlane.sources.topic import Topic, collapse_copies, distinct_records, publish, read_topic
 from eventlane.streaming import jobs
 from eventlane.streaming.ingest import (
     AVAILABLE_NOW,
@@ -227,9 +227,7 @@ def upsert_device_state(spark: SparkSession, sf_dir: str) -> DataFrame:
     read the table back. Elements are flattened where records are read and
     copies collapse on (record, position), so only elements are shuffled."""
     d = dec.with_event_time(decoded_rows(spark, sf_dir, keep=COORDINATES + ["timestamp"]))
-    elements = dec.flatten_devices(d, keep=COORDINATES + ["timestamp", "event_time"]).dropDuplicates(
-        COORDINATES + ["position"]
-    )
+    elements = collapse_copies(dec.flatten_devices(d, keep=COORDINATES + ["timestamp", "event_time"]))
     table = DeviceStateTable(spark, storage.new_folder(spark, "device-state"))
     table.merge(elements, batch_id="topic-records")
     return table.read()

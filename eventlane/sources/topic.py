@@ -97,6 +97,15 @@ def distinct_records(records: DataFrame) -> DataFrame:
     return records.dropDuplicates(COORDINATES)
 
 
+def collapse_copies(rows: DataFrame) -> DataFrame:
+    """One row per record for rows projected from records: copies of a record
+    are exact, so their projections are equal and ``distinct`` keeps one.
+    Grouping on the whole (small) projection is a hash aggregate with no
+    buffer; ``dropDuplicates`` on the coordinates would carry ``first()``
+    buffers and fall back to sorting."""
+    return rows.distinct()
+
+
 def assign_partition(key_col, value_col, partitions: int):
     """The partition of a message: equal keys share one; keyless messages are
     spread by their value."""
