@@ -100,12 +100,16 @@ class DeviceStateTable:
 
     def merge(self, elements: DataFrame, batch_id: str) -> None:
         """Merge flattened elements in, once per ``batch_id``."""
-        if self.merged(batch_id):
+        log = self._log()
+        if log is not None and log.filter(F.col("batch_id") == str(batch_id)).limit(1).count() > 0:
             return
+        current = None if log is None else log.agg(F.max("version")).first()[0]
         incoming = latest_per_device(elements)
-        current = self.read_full()
-        merged = combine(incoming if current is None else current.unionByName(incoming))
-        version = (self._current_version() or 0) + 1
+        if current is None:
+            merged = incoming
+        else:
+            merged = combine(self.spark.read.parquet(f"{self.path}/v={current}").unionByName(incoming))
+        version = (current or 0) + 1
         merged.write.mode("overwrite").parquet(f"{self.path}/v={version}")
         self.spark.createDataFrame([(str(batch_id), version)], "batch_id string, version int").write.mode(
             "append"

@@ -238,7 +238,8 @@ WITH {_CHECKPOINT_STATE},
 recs AS (SELECT DISTINCT topic, "partition", "offset" FROM topic_records),
 ends AS (SELECT topic, "partition", max("offset") + 1 AS end_offset FROM recs GROUP BY topic, "partition")
 SELECT s.folder, s.topic, s."partition", s.committed_offset, e.end_offset,
-       greatest(e.end_offset - s.committed_offset, 0) AS offset_lag,
+       CASE WHEN e.end_offset IS NOT NULL AND s.committed_offset IS NOT NULL
+            THEN greatest(e.end_offset - s.committed_offset, 0) END AS offset_lag,
        CASE WHEN s.committed_offset IS NOT NULL THEN
          (SELECT count(*) FROM recs x WHERE x.topic = s.topic AND x."partition" = s."partition"
             AND x."offset" >= s.committed_offset) END AS record_lag

@@ -310,7 +310,10 @@ def consumer_lag(spark: SparkSession, sf_dir: str) -> DataFrame:
         "partition",
         "committed_offset",
         "end_offset",
-        F.greatest(F.col("end_offset") - F.col("committed_offset"), F.lit(0)).alias("offset_lag"),
+        F.when(
+            F.col("end_offset").isNotNull() & F.col("committed_offset").isNotNull(),
+            F.greatest(F.col("end_offset") - F.col("committed_offset"), F.lit(0)),
+        ).alias("offset_lag"),
         F.when(F.col("committed_offset").isNotNull(), F.coalesce("_n", F.lit(0))).cast("bigint").alias("record_lag"),
     )
 

@@ -150,3 +150,25 @@ def test_windowed_counts_close_by_watermark(spark, work):
     run_to_end(jobs.write_stream(jobs.windowed_counts(recs), "parquet", out, cp, AVAILABLE_NOW))
     got = {r["window_start"]: r["events"] for r in spark.read.parquet(out).collect()}
     assert got[T0] == 2 and got[T0 + dt.timedelta(minutes=1)] == 1
+
+
+def test_device_state_stream_merges_each_batch_once(spark, work):
+    from eventlane.operators import decode as dec
+    from eventlane.operators.device_state import DeviceStateTable
+    from eventlane.streaming.ingest import ingest_records
+
+    topic = Topic("device-events", work("topic"))
+    append(spark, topic.path, rows(range(0, 20)))
+    cp = work("cp")
+
+    def elements():
+        recs = ingest_records(spark, topic, cp + "-src", starting="earliest", copy_horizon=None)
+        d = dec.with_event_time(dec.decode_records(recs, keep=["topic", "partition", "offset", "timestamp"]))
+        return dec.flatten_devices(d, keep=["topic", "partition", "offset", "timestamp", "event_time"])
+
+    table = DeviceStateTable(spark, work("state"))
+    run_to_end(jobs.upsert_device_state(elements(), table, cp, trigger=AVAILABLE_NOW))
+    append(spark, topic.path, rows(range(20, 30)))
+    run_to_end(jobs.upsert_device_state(elements(), table, cp, trigger=AVAILABLE_NOW))
+    got = {r["deviceId"]: r["updates"] for r in table.read().collect()}
+    assert got == {str(i): 6 for i in range(5)}
