@@ -15,14 +15,35 @@ store URL that accepts ``PUT <dest>/<container>/<name>`` with an
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlane.operators import joins
 
 MANIFEST_SCHEMA = "path string, name string, container string, bytes bigint, md5 string"
 DEFAULT_CONTAINER = "device-landing"
+# Files per Arrow batch handed to the writer: each row holds a whole file.
+FILES_PER_BATCH = 8
+_ARROW_BATCH_CONF = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
+@contextmanager
+def bounded_file_batches(spark: SparkSession, files_per_batch: int = FILES_PER_BATCH):
+    """Run the enclosed actions with Arrow batches of at most
+    ``files_per_batch`` rows, so a writer task holds a few files in memory at
+    a time whatever the number of files in its partition."""
+    before = spark.conf.get(_ARROW_BATCH_CONF, None)
+    spark.conf.set(_ARROW_BATCH_CONF, str(files_per_batch))
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(_ARROW_BATCH_CONF)
+        else:
+            spark.conf.set(_ARROW_BATCH_CONF, before)
 
 
 def digests(files: DataFrame) -> DataFrame:
@@ -146,7 +167,8 @@ def publish_files(
 ) -> DataFrame:
     """Copy each file (path, name, length, content), byte for byte, to
     ``<dest>/<container>/<name>``. Lazy: the writes happen when the returned
-    manifest (path, name, container, bytes, md5) is computed."""
+    manifest (path, name, container, bytes, md5) is computed; compute it
+    inside :func:`bounded_file_batches`."""
     if "md5" not in files.columns:
         files = files.withColumn("md5", F.md5("content"))
     src = files.select("path", "name", "length", "content", "md5")

@@ -335,7 +335,8 @@ def deliver_missing_files(spark: SparkSession, sf_dir: str, dest: str | None = N
     todo = delivery.needing_delivery(files, read_table(spark, sf_dir, "object_listing"), CONTAINER)
     manifest_path = storage.new_folder(spark, "delivery-manifest")
     sending = delivery.with_content(todo, files)
-    delivery.publish_files(sending, dest, CONTAINER).write.parquet(manifest_path)
+    with delivery.bounded_file_batches(spark):
+        delivery.publish_files(sending, dest, CONTAINER).write.parquet(manifest_path)
     sent = spark.read.parquet(manifest_path).select("path", "name", "bytes", "md5")
     return sent.join(sending.select("path", "reason"), "path")
 

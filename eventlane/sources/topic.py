@@ -35,14 +35,19 @@ class Topic:
         return bool(self.kafka)
 
 
-def _offline_reader(spark: SparkSession, path: str, schema, stream: bool):
+def _offline_reader(spark: SparkSession, path: str, schema, stream: bool, options: dict | None = None):
+    """Parquet in record shape; a single file is streamed by watching its
+    folder for that name. ``options`` go to the file source (for a stream,
+    e.g. ``maxFilesPerTrigger``)."""
+    options = dict(options or {})
     if not stream:
-        return spark.read.schema(schema).parquet(path)
+        return spark.read.schema(schema).options(**options).parquet(path)
+    reader = spark.readStream.schema(schema).options(**options)
     fs, p = storage._fs(spark, path)
     if fs.exists(p) and not fs.getFileStatus(p).isDirectory():
         folder, name = os.path.split(path.rstrip("/"))
-        return spark.readStream.schema(schema).option("pathGlobFilter", name).parquet(folder)
-    return spark.readStream.schema(schema).parquet(path)
+        return reader.option("pathGlobFilter", name).parquet(folder)
+    return reader.parquet(path)
 
 
 def kafka_source_options(topic: Topic, starting: str | dict = "earliest", headers: bool = False, extra: dict | None = None) -> dict:
@@ -82,7 +87,7 @@ def read_topic(
 
     if starting == "latest":
         raise ValueError("an offline topic starts at latest through start marks; see eventlane.streaming.marks")
-    df = _offline_reader(spark, topic.path, RECORD_WITH_HEADERS if headers else RECORD, stream)
+    df = _offline_reader(spark, topic.path, RECORD_WITH_HEADERS if headers else RECORD, stream, options)
     df = df.filter(F.col("topic") == F.lit(topic.name))
     if isinstance(starting, dict) and starting:
         marks = spark.createDataFrame([(int(k), int(v)) for k, v in starting.items()], "partition int, _from bigint")

@@ -172,3 +172,15 @@ def test_device_state_stream_merges_each_batch_once(spark, work):
     run_to_end(jobs.upsert_device_state(elements(), table, cp, trigger=AVAILABLE_NOW))
     got = {r["deviceId"]: r["updates"] for r in table.read().collect()}
     assert got == {str(i): 6 for i in range(5)}
+
+
+def test_bounded_batches_give_the_same_result(spark, work):
+    topic = Topic("device-events", work("topic"))
+    for lo in range(0, 40, 10):
+        append(spark, topic.path, rows(range(lo, lo + 10)))
+    out, cp = work("out"), work("cp")
+    query = ingest(spark, topic, out, cp, trigger=AVAILABLE_NOW, starting="earliest",
+                   source_options={"maxFilesPerTrigger": "1"})
+    run_to_end(query)
+    assert len(query.recentProgress) >= 4
+    assert landed_ids(spark, out) == ids(range(40))
