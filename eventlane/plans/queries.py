@@ -20,7 +20,7 @@ from eventlane.operators import checkpoints as ckpt
 from eventlane.operators import decode as dec
 from eventlane.operators import delivery, joins, produce, reports
 from eventlane.operators.device_state import DeviceStateTable
-from eventlane.schemas import COORDINATES, EVENT, EVENT_FIELDS, FILE_LISTING, event_schema
+from eventlane.schemas import COORDINATES, EVENT_FIELDS, FILE_LISTING, event_schema
 from eventlane.sources import landing
 from eventlane.sources.tables import read_table, stream_table, table_path
 from eventlane.sources.topic import Topic, collapse_copies, distinct_records, publish, read_topic
@@ -492,8 +492,3 @@ def republish_landed_events(spark: SparkSession, sf_dir: str) -> DataFrame:
         ),
         keep=["path", "line"],
     )
-
-
-def read_events_landing(spark: SparkSession, folder: str) -> DataFrame:
-    """A landing folder's events (committed files only)."""
-    return read_landed(spark, folder, EVENT)

@@ -28,7 +28,6 @@ def stream_table(spark: SparkSession, folder: str, name: str, schema: T.StructTy
     if schema is None:
         schema = spark.read.parquet(path).schema
     reader = spark.readStream.schema(schema)
-    fs, p = storage._fs(spark, path)
-    if fs.exists(p) and fs.getFileStatus(p).isDirectory():
+    if storage.is_dir(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)

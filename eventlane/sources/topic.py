@@ -43,8 +43,7 @@ def _offline_reader(spark: SparkSession, path: str, schema, stream: bool, option
     if not stream:
         return spark.read.schema(schema).options(**options).parquet(path)
     reader = spark.readStream.schema(schema).options(**options)
-    fs, p = storage._fs(spark, path)
-    if fs.exists(p) and not fs.getFileStatus(p).isDirectory():
+    if storage.exists(spark, path) and not storage.is_dir(spark, path):
         folder, name = os.path.split(path.rstrip("/"))
         return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(path)

@@ -6,7 +6,6 @@ import os
 import uuid
 
 import pytest
-from pyspark.sql import functions as F
 
 from eventlane import storage
 from eventlane.operators import delivery
