@@ -65,14 +65,21 @@ def partition_offset_summary(records: DataFrame) -> DataFrame:
         "tombstones",
     )
 
-def offset_gaps(records: DataFrame) -> DataFrame:
+GAP_BUCKET = 1 << 20
+
+
+def offset_gaps(records: DataFrame, bucket: int = GAP_BUCKET) -> DataFrame:
     """Every maximal run of absent offsets inside each partition's range.
 
     A gap starts at ``o + 1`` for a present ``o`` whose successor is absent,
-    and ends at the next present offset. Both ends are found with anti-joins
-    keyed on the offset itself, so the work spreads evenly even when one
-    partition holds most records; only the (much smaller) sets of gap ends
-    are ranked per partition to pair them up.
+    and ends at the next present offset ``e`` (whose predecessor is absent).
+    Both sets come from anti-joins keyed on the offset itself, so the work
+    spreads evenly even when one partition holds most records. In offset
+    order the points alternate start, end, start, end; each start pairs with
+    the next point. To keep every window small, points are grouped into
+    buckets of ``bucket`` offsets: a start pairs with the next point of its
+    bucket, or, when its gap crosses the bucket's end, with the first point
+    of the next non-empty bucket, read from a per-bucket summary.
     """
     part = ["topic", "partition"]
     offs = records.select(*COORDINATES).distinct()
@@ -81,12 +88,18 @@ def offset_gaps(records: DataFrame) -> DataFrame:
     prv = offs.select(*part, (F.col("offset") - 1).alias("offset"))
     starts = nxt.join(offs, COORDINATES, "left_anti").join(bounds, part).filter(F.col("offset") < F.col("_hi"))
     ends = prv.join(offs, COORDINATES, "left_anti").join(bounds, part).filter(F.col("offset") > F.col("_lo"))
-    w = Window.partitionBy(*part).orderBy("offset")
-    s = starts.select(*part, F.col("offset").alias("gap_start"), F.row_number().over(w).alias("_k"))
-    e = ends.select(*part, (F.col("offset") + 1).alias("gap_end"), F.row_number().over(w).alias("_k"))
-    return s.join(e, part + ["_k"]).select(
-        *part, "gap_start", "gap_end", (F.col("gap_end") - F.col("gap_start")).alias("size")
+    points = starts.select(*part, F.col("offset").alias("v"), F.lit(True).alias("is_start")).unionByName(
+        ends.select(*part, (F.col("offset") + 1).alias("v"), F.lit(False).alias("is_start"))
+    ).withColumn("b", F.floor(F.col("v") / F.lit(bucket)))
+    in_bucket = Window.partitionBy(*part, "b").orderBy("v")
+    paired = points.withColumn("_next", F.lead("v").over(in_bucket)).filter("is_start")
+    firsts = points.groupBy(*part, "b").agg(F.min("v").alias("_first"))
+    later = Window.partitionBy(*part).orderBy("b")
+    follow = firsts.select(*part, "b", F.lead("_first").over(later).alias("_carry"))
+    gaps = paired.join(follow, part + ["b"], "left").select(
+        *part, F.col("v").alias("gap_start"), F.coalesce("_next", "_carry").alias("gap_end")
     )
+    return gaps.select(*part, "gap_start", "gap_end", (F.col("gap_end") - F.col("gap_start")).alias("size"))
 
 
 def hot_keys(records: DataFrame, k: int = 10) -> DataFrame:
