@@ -129,6 +129,24 @@ def hot_keys(records: DataFrame, k: int = 10) -> DataFrame:
     )
 
 
+def keys_spanning_partitions(records: DataFrame) -> DataFrame:
+    """Message keys whose records sit in more than one partition. A keyed
+    producer keeps a key in one partition, which is what keeps one device's
+    events in order; a key spread over partitions shows a partitioner change
+    or a producer that does not key consistently. Keyless records are left
+    out (they are spread on purpose)."""
+    slim = collapse_copies(records.filter(F.col("key").isNotNull()).select(*COORDINATES, "key", "timestamp"))
+    per_key = slim.groupBy("key").agg(
+        F.count_distinct("partition").alias("partitions"),
+        F.count(F.lit(1)).alias("records"),
+        F.min("timestamp").alias("first_ts"),
+        F.max("timestamp").alias("last_ts"),
+    )
+    return per_key.filter(F.col("partitions") > 1).select(
+        fx.utf8_text("key").alias("key_text"), "partitions", "records", "first_ts", "last_ts"
+    )
+
+
 def duplicate_event_ids(decoded_with_value: DataFrame) -> DataFrame:
     """Event ids held by two or more records: copies, distinct payloads,
     partitions and first and last record time. Payloads are compared by

@@ -182,6 +182,31 @@ SELECT path, length, modificationTime, length = 0 AS is_empty
 FROM data_files WHERE regexp_replace(path, '^file:///', 'file:/') NOT IN (SELECT path FROM committed_log)
 """
 
+KEYS_SPANNING_PARTITIONS = f"""
+WITH {_DEVICE_EVENT_RECORDS}
+SELECT decode(key) AS key_text, count(DISTINCT "partition") AS partitions, count(*) AS records,
+       min("timestamp") AS first_ts, max("timestamp") AS last_ts
+FROM r WHERE key IS NOT NULL
+GROUP BY key HAVING count(DISTINCT "partition") > 1
+"""
+
+LANDING_FOLDER_SUMMARY = f"""
+WITH {_COMMITTED_LOG},
+c AS (
+  SELECT folder, count(*) AS files, CAST(sum(size) AS BIGINT) AS bytes,
+         min(modification_ms) AS first_commit_ms, max(modification_ms) AS last_commit_ms
+  FROM committed_log GROUP BY folder
+),
+o AS (
+  SELECT regexp_extract(path, '^(.*)/[^/]*$', 1) AS folder, count(*) AS orphans
+  FROM data_files WHERE regexp_replace(path, '^file:///', 'file:/') NOT IN (SELECT path FROM committed_log)
+  GROUP BY 1
+)
+SELECT coalesce(c.folder, o.folder) AS folder, coalesce(c.files, 0) AS files, coalesce(c.bytes, 0) AS bytes,
+       c.first_commit_ms, c.last_commit_ms, coalesce(o.orphans, 0) AS orphans
+FROM c FULL OUTER JOIN o ON c.folder = o.folder
+"""
+
 SINK_INTEGRITY_CHECK = f"""
 WITH {_COMMITTED_LOG}
 SELECT c.path, c.size AS logged_size, s.length AS listed_length,
@@ -284,6 +309,8 @@ def statements() -> dict[str, str]:
         "landed_file_scan": LANDED_FILE_SCAN,
         "orphan_files_report": ORPHAN_FILES_REPORT,
         "sink_integrity_check": SINK_INTEGRITY_CHECK,
+        "keys_spanning_partitions": KEYS_SPANNING_PARTITIONS,
+        "landing_folder_summary": LANDING_FOLDER_SUMMARY,
         "landed_file_stats": LANDED_FILE_STATS,
         "reconcile_delivery": RECONCILE_DELIVERY,
         "deliver_missing_files": DELIVER_MISSING_FILES,

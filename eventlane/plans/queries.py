@@ -193,6 +193,11 @@ def hot_key_report(spark: SparkSession, sf_dir: str, k: int = 10) -> DataFrame:
     return reports.hot_keys(topic_rows(spark, sf_dir), k)
 
 
+def keys_spanning_partitions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Message keys of device-events spread over more than one partition."""
+    return reports.keys_spanning_partitions(topic_rows(spark, sf_dir))
+
+
 def duplicate_event_ids(spark: SparkSession, sf_dir: str) -> DataFrame:
     return reports.duplicate_event_ids(decoded_rows(spark, sf_dir, keep=COORDINATES + ["timestamp", "value"]))
 
@@ -256,6 +261,12 @@ def orphan_files_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     return landing.orphan_files(listing(spark, sf_dir))
 
 
+def landing_folder_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per landing folder: committed files and bytes, commit time span and
+    orphans."""
+    return landing.folder_summary(listing(spark, sf_dir))
+
+
 def sink_integrity_check(spark: SparkSession, sf_dir: str) -> DataFrame:
     return landing.integrity(listing(spark, sf_dir))
 
