@@ -18,11 +18,18 @@ from eventlane.schemas import COORDINATES, EVENT
 from eventlane.sources.topic import collapse_copies
 
 
+def expand_struct(df: DataFrame, col: str, keep: list[str] | None = None) -> DataFrame:
+    """Lift a struct column's fields to top-level columns, one level only
+    (nested structs such as ``data`` stay nested), after the ``keep`` columns."""
+    fields = df.schema[col].dataType.fieldNames()
+    return df.select(*(keep or []), *[F.col(col)[f].alias(f) for f in fields])
+
+
 def decode_records(records: DataFrame, schema: T.StructType = EVENT, keep: list[str] | None = None) -> DataFrame:
     """Coordinates (plus ``keep`` columns) and the decoded event fields."""
     keep = list(COORDINATES if keep is None else keep)
     parsed = records.select(*keep, fx.decode(fx.payload_text("value"), schema).alias("_event"))
-    return parsed.select(*keep, *[F.col("_event")[f.name].alias(f.name) for f in schema.fields])
+    return expand_struct(parsed, "_event", keep)
 
 
 def decode_events(records: DataFrame, schema: T.StructType = EVENT) -> DataFrame:
