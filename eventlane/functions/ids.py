@@ -30,7 +30,7 @@ def event_id(key: Column) -> Column:
 
 
 def random_event_id() -> Column:
-    """A fresh random UUID per row, as the original producer used."""
+    """A fresh random UUID per row, as the legacy device producer makes them."""
     return F.expr("uuid()")
 
 

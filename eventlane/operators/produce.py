@@ -14,10 +14,10 @@ from eventlane.operators.indexing import with_index
 from eventlane.schemas import WIRE_EVENT
 
 PRODUCER_KEY = "device"
-# The original producer's counter starts at 100 for its first event.
+# The legacy device producer's counter starts at 100 for its first event.
 FIRST_EVENT_OFFSET = 100
 
-# The original producer's value lists, in its order: device ids, ages, names.
+# The legacy device producer's value lists, in its order: device ids, ages, names.
 DEVICE_IDS = [1, 2, 3, 4, 5]
 AGES = [23, 3, 7, 35, 37]
 NAMES = ["jeong", "ba", "mi", "ji", "won"]
@@ -29,7 +29,7 @@ def reading_messages(readings: DataFrame, key: str = "constant") -> DataFrame:
     ``eventOffset`` numbers the readings in ``reading_id`` order from 100;
     the reading's device is the single element of ``data.devices``; nulls are
     written as JSON null. ``key`` is ``"constant"`` (every message keyed
-    ``device``, as the original producer did) or ``"device"`` (keyed by
+    ``device``, as the legacy device producer does) or ``"device"`` (keyed by
     device id, so one device's events share a partition).
     """
     indexed = with_index(readings, ["reading_id"], name="_rank", start=FIRST_EVENT_OFFSET)
@@ -48,7 +48,7 @@ def events_table_messages(events: DataFrame) -> DataFrame:
     """Wire messages for rows of a generic events table (event_id, ts,
     user_id): the event id from ``event_id``, ``eventOffset`` =
     ``event_id + 100``, device ``user_id % 5 + 1``, and name and age drawn
-    from the original producer's lists by ``event_id``. The message's
+    from the legacy device producer's lists by ``event_id``. The message's
     ``_order`` column fixes topic offsets in ``event_id`` order."""
     name = F.element_at(F.array(*map(F.lit, NAMES)), (F.pmod("event_id", F.lit(5)) + 1).cast("int"))
     age = F.element_at(
@@ -99,7 +99,7 @@ def generate_events(
     A bounded table of ``n`` events (``spark.range``), or, with ``n=None``, an
     endless stream (the ``rate-micro-batch`` source, ``rows_per_batch`` per
     micro-batch). Event ``i`` has offset ``100 + i``; its device, name and age
-    are drawn uniformly and independently from the original producer's lists
+    are drawn uniformly and independently from the legacy device producer's lists
     by a seeded hash of ``i``, so the output is the same for any partitioning,
     batch or stream. Its event time is ``start`` (default: now) plus
     ``i * seconds_between``. This replaces a single-process simulator for load

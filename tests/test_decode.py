@@ -30,7 +30,8 @@ def dev(x: str) -> str:
 NO_DEVICES = '{"eventId":"e","data":{},"eventTime":"t"}'
 BA = dev('[{"deviceId":"1","name":"ba"}]')
 
-# (payload, landed line, fault reason)
+# (payload, landed line, fault reason). The payloads are made up for the
+# test, several of them deliberately broken (truncated, invalid UTF-8, not JSON).
 CASES = [
     (NORMAL, NORMAL_LINE, None),
     (dev('[{"deviceId":1,"age":3},{"deviceId":2,"age":35}]'), dev('[{"deviceId":"1","age":3},{"deviceId":"2","age":35}]'), None),
