@@ -183,3 +183,24 @@ def test_bounded_batches_give_the_same_result(spark, work):
     run_to_end(query)
     assert len(query.recentProgress) >= 4
     assert landed_ids(spark, out) == ids(range(40))
+
+
+def test_rejected_delivery_is_sent_again_on_restart(spark, work):
+    topic = Topic("device-events", work("topic"))
+    out, cp = work("out"), work("cp")
+    append(spark, topic.path, rows(range(0, 9)))
+    run_to_end(ingest(spark, topic, out, cp, trigger=AVAILABLE_NOW, starting="earliest"))
+    dest, manifest, dcp = work("store"), work("manifest"), work("dcp")
+    local = dest.replace("file:", "")
+    os.makedirs(local)
+    # The test blocks the container folder with a plain file so every write fails.
+    blocker = os.path.join(local, delivery.DEFAULT_CONTAINER)
+    open(blocker, "w").close()
+    with pytest.raises(Exception):
+        run_to_end(jobs.deliver(landing.landed_file_stream(spark, out), dest, manifest, dcp, trigger=AVAILABLE_NOW))
+    os.remove(blocker)
+    run_to_end(jobs.deliver(landing.landed_file_stream(spark, out), dest, manifest, dcp, trigger=AVAILABLE_NOW))
+    committed = landing.committed_files(landing.list_folder(spark, out)).collect()
+    stored = sorted(os.listdir(os.path.join(local, delivery.DEFAULT_CONTAINER)))
+    assert stored == sorted(r["name"] for r in committed)
+    assert spark.read.parquet(manifest).count() == len(committed)
