@@ -233,6 +233,25 @@ def device_daily_activity(decoded_with_ts: DataFrame) -> DataFrame:
         F.max("timestamp").alias("last_seen"),
     )
 
+def device_clock_skew(decoded_with_ts: DataFrame, late_after_seconds: float = 3600.0) -> DataFrame:
+    """Per deviceId, how its events' own times compare with their arrival on
+    the topic: events with a readable event time (a record counts once per
+    device it reports), events stamped after their arrival (``ahead``, a
+    device clock running fast), the largest lead in seconds, and events
+    arriving more than ``late_after_seconds`` after their event time."""
+    t = dec.with_event_time(decoded_with_ts).filter(F.col("event_time").isNotNull())
+    per = collapse_copies(t.select(*COORDINATES, "timestamp", "event_time", _device_ids(t).alias("_ids")))
+    x = per.select(
+        delay_seconds(F.col("timestamp"), F.col("event_time")).alias("_d"), F.explode("_ids").alias("deviceId")
+    )
+    return x.groupBy("deviceId").agg(
+        F.count(F.lit(1)).alias("events"),
+        F.count_if(F.col("_d") < 0).alias("ahead"),
+        F.max(F.when(F.col("_d") < 0, -F.col("_d"))).alias("max_ahead_seconds"),
+        F.count_if(F.col("_d") > F.lit(float(late_after_seconds))).alias("late"),
+    )
+
+
 def distinct_devices_per_day(decoded_with_ts: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Per UTC day, a HyperLogLog++ estimate of distinct deviceIds. Copies of
     a record cannot change a distinct count, so none are removed; the

@@ -215,6 +215,11 @@ def late_events_report(spark: SparkSession, sf_dir: str, late_after_seconds: flo
     return reports.late_events(decoded_rows(spark, sf_dir, keep=COORDINATES + ["timestamp"]), late_after_seconds)
 
 
+def device_clock_skew(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per device: events ahead of their arrival, largest lead, late events."""
+    return reports.device_clock_skew(decoded_rows(spark, sf_dir, keep=COORDINATES + ["timestamp"]))
+
+
 def device_daily_activity(spark: SparkSession, sf_dir: str) -> DataFrame:
     return reports.device_daily_activity(decoded_rows(spark, sf_dir, keep=COORDINATES + ["timestamp"]))
 
