@@ -214,3 +214,41 @@ def test_landed_line_keeps_non_ascii_and_schema_order(spark):
 def test_coordinates_kept(spark):
     d = dec.decode_records(records_df(spark, ["{}"], partition=3))
     assert d.columns[:3] == COORDINATES and d.first()["partition"] == 3
+
+
+def test_decode_matches_plain_python_on_topic_data(spark, sf001):
+    from brute import decode as brute_decode
+
+    from eventlane.plans import queries as q
+
+    d = q.decoded(spark, sf001, keep=COORDINATES + ["value"])
+    checked = 0
+    for r in d.toLocalIterator():
+        if r["value"] is None:
+            continue
+        want = brute_decode(bytes(r["value"]).decode("utf-8", "replace"))
+        if want is None:
+            continue
+        devices = r["data"]["devices"] if r["data"] is not None else None
+        got = (r["eventId"], r["eventOffset"], r["eventPublisher"], r["eventTime"],
+               None if devices is None else [None if x is None else (x["deviceId"], x["name"], x["age"]) for x in devices])
+        assert got == want, (r["offset"], bytes(r["value"])[:200])
+        checked += 1
+    assert checked > 1000
+
+
+def test_fault_reasons_match_plain_python_on_topic_data(spark, sf001):
+    from brute import fault
+
+    from eventlane.plans import queries as q
+
+    rows = dec.with_fault_reason(q.records(spark, sf001)).select("offset", "value", "reason").collect()
+    checked = 0
+    for r in rows:
+        want = fault(None if r["value"] is None else bytes(r["value"]))
+        if want == "?":
+            assert r["reason"] in (None, "unparsable", "type")
+            continue
+        assert r["reason"] == want, (r["offset"], r["value"] and bytes(r["value"])[:200])
+        checked += 1
+    assert checked > 1000
