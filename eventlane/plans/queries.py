@@ -38,6 +38,12 @@ DEVICE_EVENTS = "device-events"
 CONTAINER = delivery.DEFAULT_CONTAINER
 
 
+def state_partitions(spark: SparkSession) -> int:
+    """State partitions for the bounded streaming jobs here: the cluster's
+    default parallelism, so each core holds one state partition."""
+    return spark.sparkContext.defaultParallelism
+
+
 # ---------------------------------------------------------------- inputs
 
 
@@ -154,7 +160,11 @@ def quarantine_malformed_records(spark: SparkSession, sf_dir: str) -> DataFrame:
     events; returns the quarantine folder: coordinates, reason, original bytes."""
     out, bad = storage.new_folder(spark, "landing"), storage.new_folder(spark, "quarantine")
     cp = storage.new_folder(spark, "ingest-checkpoint")
-    for query in ingest_with_quarantine(spark, topic_of(sf_dir), out, bad, cp, trigger=AVAILABLE_NOW, starting="earliest"):
+    queries = ingest_with_quarantine(
+        spark, topic_of(sf_dir), out, bad, cp, trigger=AVAILABLE_NOW, starting="earliest",
+        state_partitions=state_partitions(spark),
+    )
+    for query in queries:
         run_to_end(query)
     return spark.read.parquet(bad)
 
@@ -383,7 +393,7 @@ def deliver_landed_files(spark: SparkSession, sf_dir: str, dest: str | None = No
 def _run_ingest(spark: SparkSession, sf_dir: str, **kwargs) -> tuple[str, str]:
     out = storage.new_folder(spark, "landing")
     cp = storage.new_folder(spark, "ingest-checkpoint")
-    run_to_end(ingest(spark, topic_of(sf_dir), out, cp, trigger=AVAILABLE_NOW, **kwargs))
+    run_to_end(ingest(spark, topic_of(sf_dir), out, cp, trigger=AVAILABLE_NOW, state_partitions=state_partitions(spark), **kwargs))
     return out, cp
 
 
@@ -397,7 +407,8 @@ def ingest_available_now(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A bounded run lands everything, and a second run on the same checkpoint
     adds nothing."""
     out, cp = _run_ingest(spark, sf_dir, starting="earliest")
-    run_to_end(ingest(spark, topic_of(sf_dir), out, cp, trigger=AVAILABLE_NOW, starting="earliest"))
+    run_to_end(ingest(spark, topic_of(sf_dir), out, cp, trigger=AVAILABLE_NOW, starting="earliest",
+                      state_partitions=state_partitions(spark)))
     return read_landed(spark, out)
 
 
@@ -430,7 +441,8 @@ def ingest_events_table(spark: SparkSession, sf_dir: str) -> DataFrame:
     messages = produce.events_table_messages(read_table(spark, sf_dir, "events"))
     publish(messages, topic, order_by=["_order"])
     out = storage.new_folder(spark, "landing")
-    run_to_end(ingest(spark, topic, out, storage.new_folder(spark, "ingest-checkpoint"), trigger=AVAILABLE_NOW, starting="earliest"))
+    run_to_end(ingest(spark, topic, out, storage.new_folder(spark, "ingest-checkpoint"), trigger=AVAILABLE_NOW,
+                      starting="earliest", state_partitions=state_partitions(spark)))
     landed = read_landed(spark, out)
     d = F.try_element_at(F.col("data.devices"), F.lit(1))
     return landed.select(
@@ -447,7 +459,8 @@ def streaming_dedupe_by_event_id(spark: SparkSession, sf_dir: str) -> DataFrame:
     recs = ingest_records(spark, topic_of(sf_dir), cp, starting="earliest", copy_horizon=None)
     d = dec.decode_records(recs, keep=COORDINATES + ["timestamp"])
     out = storage.new_folder(spark, "deduped")
-    run_to_end(jobs.write_stream(jobs.dedupe_by_event_id(d), "parquet", out, cp, AVAILABLE_NOW))
+    run_to_end(jobs.write_stream(jobs.dedupe_by_event_id(d), "parquet", out, cp, AVAILABLE_NOW,
+                                 state_partitions=state_partitions(spark)))
     return spark.read.parquet(out)
 
 
@@ -457,7 +470,8 @@ def windowed_counts_with_watermark(spark: SparkSession, sf_dir: str) -> DataFram
     cp = storage.new_folder(spark, "windows-checkpoint")
     recs = ingest_records(spark, topic_of(sf_dir), cp, starting="earliest", copy_horizon=None)
     out = storage.new_folder(spark, "window-counts")
-    run_to_end(jobs.write_stream(jobs.windowed_counts(recs), "parquet", out, cp, AVAILABLE_NOW))
+    run_to_end(jobs.write_stream(jobs.windowed_counts(recs), "parquet", out, cp, AVAILABLE_NOW,
+                                 state_partitions=state_partitions(spark)))
     return spark.read.parquet(out)
 
 

@@ -8,6 +8,8 @@ sink's commit log, so a restart neither loses nor repeats rows.
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -39,6 +41,26 @@ def guard_checkpoint(spark: SparkSession, sink_path: str, checkpoint: str) -> No
         )
 
 
+@contextmanager
+def state_partitions_for_start(spark: SparkSession, partitions: int | None):
+    """Start a streaming query with ``partitions`` state partitions.
+
+    A stateful query fixes its number of state partitions from
+    ``spark.sql.shuffle.partitions`` when it first starts (and keeps it in
+    its checkpoint). Each query runs on its own copy of the session conf, so
+    the setting is changed only while the query starts."""
+    if not partitions:
+        yield
+        return
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(int(partitions)))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def with_trigger(writer, trigger: str | None):
     """``trigger`` is a processing-time interval such as ``"30 seconds"``,
     ``"available-now"`` (process what is there, then stop) or ``"once"``."""
@@ -58,6 +80,7 @@ def land_json(
     trigger: str | None = DEFAULT_TRIGGER,
     max_records_per_file: int | None = None,
     query_name: str | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Append a stream of rows as JSON-lines files to one unpartitioned folder,
     under ``checkpoint``. Null fields are left out; ``{}`` is an all-null row."""
@@ -72,7 +95,8 @@ def land_json(
         writer = writer.option("maxRecordsPerFile", int(max_records_per_file))
     if query_name:
         writer = writer.queryName(query_name)
-    return with_trigger(writer, trigger).start()
+    with state_partitions_for_start(events.sparkSession, state_partitions):
+        return with_trigger(writer, trigger).start()
 
 
 def drop_copies(records: DataFrame, horizon: str) -> DataFrame:
@@ -140,11 +164,14 @@ def ingest(
     copy_horizon: str | None = "2 hours",
     source_options: dict | None = None,
     max_records_per_file: int | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Land every record of ``topic`` as one decoded event row in ``landing``.
 
     The default start is ``latest``, as the job is deployed: a new query
     skips the backlog, a restarted one resumes from its checkpoint.
+    ``state_partitions`` sizes the copy de-duplication state of an offline
+    topic (default: the session's shuffle partitions).
     """
     guard_checkpoint(spark, landing, checkpoint)
     records = ingest_records(
@@ -156,7 +183,10 @@ def ingest(
         copy_horizon=copy_horizon if not topic.is_kafka else None,
         source_options=source_options,
     )
-    return land_json(decode_events(records, schema), landing, checkpoint, trigger, max_records_per_file)
+    return land_json(
+        decode_events(records, schema), landing, checkpoint, trigger, max_records_per_file,
+        state_partitions=state_partitions,
+    )
 
 
 def ingest_with_quarantine(
@@ -172,6 +202,7 @@ def ingest_with_quarantine(
     first_start=None,
     copy_horizon: str | None = "2 hours",
     source_options: dict | None = None,
+    state_partitions: int | None = None,
 ) -> tuple[StreamingQuery, StreamingQuery]:
     """Ingest that sets faulty records aside.
 
@@ -195,14 +226,15 @@ def ingest_with_quarantine(
     judged = with_fault_reason(records)
     clean = decode_events(judged.filter(F.col("reason").isNull()), schema)
     faulty = judged.filter(F.col("reason").isNotNull()).select(*COORDINATES, "reason", "value")
-    landed = land_json(clean, landing, f"{checkpoint}/landing", trigger)
+    landed = land_json(clean, landing, f"{checkpoint}/landing", trigger, state_partitions=state_partitions)
     writer = (
         faulty.writeStream.format("parquet")
         .outputMode("append")
         .option("checkpointLocation", f"{checkpoint}/quarantine")
         .option("path", quarantine)
     )
-    return landed, with_trigger(writer, trigger).start()
+    with state_partitions_for_start(spark, state_partitions):
+        return landed, with_trigger(writer, trigger).start()
 
 
 def read_landed(spark: SparkSession, landing: str, schema: T.StructType = EVENT) -> DataFrame:
