@@ -75,7 +75,9 @@ def parser() -> argparse.ArgumentParser:
 
 def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> int:
     args = parser().parse_args(argv)
-    spark = spark or SparkSession.builder.appName(f"eventlane-{args.command}").getOrCreate()
+    spark = spark or (
+        SparkSession.builder.appName(f"eventlane-{args.command}").config("spark.ui.enabled", "false").getOrCreate()
+    )
 
     if args.command == "ingest":
         query = ingest(
