@@ -6,6 +6,8 @@ batch and streaming DataFrames alike.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -64,11 +66,18 @@ def encode_json(struct_col: Column, keep_nulls: bool = True) -> Column:
     return F.to_json(struct_col, {"ignoreNullFields": "false" if keep_nulls else "true"}).cast("binary")
 
 
-def event_line(struct_col: Column) -> Column:
+def event_line(struct_col: Column, fields: list[str] | None = None) -> Column:
     """The exact JSON line the landing folder holds for a decoded event:
     compact, fields in schema order, null fields left out, non-ASCII kept.
-    A null event is written as ``{}``."""
-    return F.coalesce(F.to_json(struct_col), F.lit("{}"))
+    A null or all-null event is written as ``{}``.
+
+    The test is on the fields, not the struct: Spark may replace a struct
+    rebuilt from all fields of another struct by that struct (null for an
+    empty payload) while still treating it as never null, so ``to_json`` must
+    only see events that have a field."""
+    names = fields or EVENT.fieldNames()
+    empty = reduce(lambda a, b: a & b, [struct_col[f].isNull() for f in names])
+    return F.when(empty, F.lit("{}")).otherwise(F.to_json(struct_col))
 
 
 def envelope(

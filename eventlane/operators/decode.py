@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventlane import functions as fx
+from eventlane.functions import checks
 from eventlane.schemas import COORDINATES, EVENT
 from eventlane.sources.topic import collapse_copies
 
@@ -67,9 +68,15 @@ def flatten_devices(decoded: DataFrame, keep: list[str] | None = None) -> DataFr
     )
 
 
-def with_fault_reason(records: DataFrame) -> DataFrame:
-    """Adds ``reason``: why the record cannot land as a clean event, or null."""
-    return records.withColumn("reason", fx.fault_reason(F.col("value")))
+def with_fault_reason(records: DataFrame, keep_event: bool = False) -> DataFrame:
+    """Adds ``reason``: why the record cannot land as a clean event, or null.
+    With ``keep_event`` the decoded event (the same single parse) is kept as
+    ``_event`` for callers that land the clean records."""
+    flagged = fx.decode_flagged(fx.payload_text("value"))
+    judged = records.withColumn("_event", flagged).withColumn(
+        "reason", fx.fault_reason(F.col("value"), F.col("_event"))
+    )
+    return judged if keep_event else judged.drop("_event")
 
 
 def quarantined(records: DataFrame) -> DataFrame:
@@ -79,13 +86,13 @@ def quarantined(records: DataFrame) -> DataFrame:
 
 def validate(records: DataFrame) -> DataFrame:
     """Per record, one flag per wire-format rule and ``valid`` for all five.
-    Copies of a record collapse after the flags are computed, so only the
-    flags are shuffled."""
-    text = fx.payload_text("value")
-    dec = records.select(*COORDINATES, fx.is_json_object(text).alias("parsed"), fx.decode(text).alias("_e"))
+    One parse per record (a second only for payloads it flags). Copies of a
+    record collapse after the flags are computed, so only the flags are
+    shuffled."""
+    dec = records.select(*COORDINATES, "value", fx.decode_flagged(fx.payload_text("value")).alias("_e"))
     flags = dec.select(
         *COORDINATES,
-        "parsed",
+        checks.is_object(F.col("value"), F.col("_e")).alias("parsed"),
         fx.id_ok(F.col("_e.eventId")).alias("id_ok"),
         fx.offset_ok(F.col("_e.eventOffset")).alias("offset_ok"),
         fx.devices_ok(F.col("_e.data.devices")).alias("devices_ok"),

@@ -223,8 +223,12 @@ def ingest_with_quarantine(
         copy_horizon=copy_horizon if not topic.is_kafka else None,
         source_options=source_options,
     )
-    judged = with_fault_reason(records)
-    clean = decode_events(judged.filter(F.col("reason").isNull()), schema)
+    judged = with_fault_reason(records, keep_event=True)
+    if schema == EVENT:
+        ok = judged.filter(F.col("reason").isNull())
+        clean = ok.select(*[F.col("_event")[f.name].alias(f.name) for f in EVENT.fields])
+    else:
+        clean = decode_events(judged.filter(F.col("reason").isNull()), schema)
     faulty = judged.filter(F.col("reason").isNotNull()).select(*COORDINATES, "reason", "value")
     landed = land_json(clean, landing, f"{checkpoint}/landing", trigger, state_partitions=state_partitions)
     writer = (

@@ -252,3 +252,10 @@ def test_fault_reasons_match_plain_python_on_topic_data(spark, sf001):
         assert r["reason"] == want, (r["offset"], r["value"] and bytes(r["value"])[:200])
         checked += 1
     assert checked > 1000
+
+
+def test_landed_line_survives_filters(spark):
+    recs = records_df(spark, [None, b"", "{}", NORMAL])
+    d = dec.decode_records(recs).select("offset", fx.event_line(F.struct(*EVENT_FIELDS)).alias("line"))
+    assert sorted(r["offset"] for r in d.filter(F.col("line") == "{}").collect()) == [0, 1, 2]
+    assert d.filter(F.col("line") != "{}").count() == 1
