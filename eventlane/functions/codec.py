@@ -36,10 +36,13 @@ def decode(text: Column, schema: T.StructType = EVENT) -> Column:
 
     A field whose value does not fit its type is null alone; unknown keys drop;
     key matching is case-sensitive; the last repeated key wins. Malformed,
-    ``null`` and non-object payloads give a struct of nulls; empty text and a
-    null payload give a null struct.
+    empty, ``null`` and non-object payloads, and a null payload, all give a
+    struct whose fields are null. The struct itself is never null: Spark may
+    fold a struct rebuilt from all of its fields back into it while treating
+    it as never null, which must then hold.
     """
-    return F.from_json(text, schema)
+    nothing = F.struct(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])
+    return F.coalesce(F.from_json(text, schema), nothing)
 
 
 def decode_flagged(text: Column, schema: T.StructType = EVENT) -> Column:

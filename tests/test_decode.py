@@ -259,3 +259,10 @@ def test_landed_line_survives_filters(spark):
     d = dec.decode_records(recs).select("offset", fx.event_line(F.struct(*EVENT_FIELDS)).alias("line"))
     assert sorted(r["offset"] for r in d.filter(F.col("line") == "{}").collect()) == [0, 1, 2]
     assert d.filter(F.col("line") != "{}").count() == 1
+
+
+def test_rebuilt_event_struct_is_safe_to_serialise(spark):
+    recs = records_df(spark, [None, b"", NORMAL])
+    d = dec.decode_records(recs)
+    out = d.select("offset", F.to_json(F.struct(*EVENT_FIELDS)).alias("j")).filter(F.col("j") == "{}").collect()
+    assert sorted(r["offset"] for r in out) == [0, 1]
