@@ -27,10 +27,15 @@ def expand_struct(df: DataFrame, col: str, keep: list[str] | None = None) -> Dat
 
 
 def decode_records(records: DataFrame, schema: T.StructType = EVENT, keep: list[str] | None = None) -> DataFrame:
-    """Coordinates (plus ``keep`` columns) and the decoded event fields."""
+    """Coordinates (plus ``keep`` columns) and the decoded event fields.
+
+    The decoded struct is expanded with ``inline``: a generator is a barrier
+    to the optimizer, which would otherwise copy the ``from_json`` into every
+    filter or expression that later uses a decoded field (each copy parsing
+    the payload again). This way every payload is parsed exactly once.
+    """
     keep = list(COORDINATES if keep is None else keep)
-    parsed = records.select(*keep, fx.decode(fx.payload_text("value"), schema).alias("_event"))
-    return expand_struct(parsed, "_event", keep)
+    return records.select(*keep, F.inline(F.array(fx.decode(fx.payload_text("value"), schema))))
 
 
 def decode_events(records: DataFrame, schema: T.StructType = EVENT) -> DataFrame:
