@@ -54,10 +54,12 @@ def decode_flagged(text: Column, schema: T.StructType = EVENT) -> Column:
 
 def is_json_object(text: Column) -> Column:
     """True when ``text`` is one JSON object, in the parser's permissive sense
-    (single quotes and text after a complete object are accepted)."""
+    (single quotes and text after a complete object are accepted). The parse
+    is referenced once: a missing result becomes a struct marked corrupt."""
     probe = T.StructType([T.StructField("_", T.StringType()), T.StructField(CORRUPT, T.StringType())])
     parsed = F.from_json(text, probe, {"columnNameOfCorruptRecord": CORRUPT})
-    return F.coalesce(parsed.isNotNull() & parsed[CORRUPT].isNull(), F.lit(False))
+    absent = F.struct(F.lit(None).cast("string").alias("_"), F.lit("").alias(CORRUPT))
+    return F.coalesce(parsed, absent)[CORRUPT].isNull()
 
 
 def encode_json(struct_col: Column, keep_nulls: bool = True) -> Column:

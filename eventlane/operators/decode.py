@@ -118,20 +118,30 @@ KNOWN_KEYS = {
 
 def object_keys(records: DataFrame) -> DataFrame:
     """Per record (copies counted once) that is one JSON object: the distinct
-    key names it uses at each level (``event``; ``data`` when data is an object; ``device`` for the
-    object elements of a devices list), one row per (record, level, key)."""
+    key names it uses at each level (``event``; ``data`` when data is an
+    object; ``device`` for the object elements of a devices list), one row
+    per (record, level, key).
+
+    The payload is parsed for its own keys and for the text of ``data``; the
+    ``data`` text (much smaller) is parsed for its keys and list elements.
+    A generator keeps the optimizer from copying these parses into the
+    filter that follows."""
     text = fx.payload_text("value")
-    obj = records.select(*COORDINATES, text.alias("_t")).filter(fx.is_json_object(F.col("_t")))
-    data_text = F.get_json_object("_t", "$.data")
-    elements = F.from_json(F.get_json_object("_t", "$.data.devices"), T.ArrayType(T.StringType()))
+    data_text = F.get_json_object(text, "$.data")
+    staged = records.select(
+        *COORDINATES,
+        F.inline(F.array(F.struct(fx.is_json_object(text).alias("_obj"), F.json_object_keys(text).alias("_top"),
+                                  data_text.alias("_data")))),
+    )
+    elements = F.from_json(F.get_json_object("_data", "$.devices"), T.ArrayType(T.StringType()))
     device_keys = F.flatten(F.transform(elements, lambda e: F.coalesce(F.json_object_keys(e), F.array())))
     levels = F.array(
-        F.struct(F.lit("event").alias("level"), F.json_object_keys("_t").alias("keys")),
-        F.struct(F.lit("data").alias("level"), F.json_object_keys(data_text).alias("keys")),
+        F.struct(F.lit("event").alias("level"), F.col("_top").alias("keys")),
+        F.struct(F.lit("data").alias("level"), F.json_object_keys("_data").alias("keys")),
         F.struct(F.lit("device").alias("level"), device_keys.alias("keys")),
     )
-    per_level = collapse_copies(obj.select(*COORDINATES, levels.alias("_levels")))
-    per_level = per_level.select(*COORDINATES, F.explode("_levels").alias("_l"))
+    leveled = staged.filter("_obj").select(*COORDINATES, F.inline(F.array(F.struct(levels.alias("_levels")))))
+    per_level = collapse_copies(leveled).select(*COORDINATES, F.explode("_levels").alias("_l"))
     return per_level.select(
         *COORDINATES,
         F.col("_l.level").alias("level"),

@@ -51,3 +51,11 @@ def test_no_python_outside_delivery(spark, sf001):
                  "sink_log_files", "reconcile_delivery", "checkpoint_state", "offset_gaps", "dedupe_producer_retries"]:
         plan = executed(getattr(q, name)(spark, sf001))
         assert "Python" not in plan and "ArrowEval" not in plan, name
+
+
+def test_each_payload_is_parsed_once(spark, sf001):
+    for name in ["decode_events", "flatten_devices", "normalize_event_time", "late_events_report",
+                 "device_daily_activity", "distinct_devices_per_day_approx", "arrival_delay_quantiles_approx",
+                 "duplicate_event_ids", "device_clock_skew", "landed_line_text"]:
+        optimized = getattr(q, name)(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+        assert optimized.count("from_json(") == 1, name
