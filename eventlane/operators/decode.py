@@ -76,10 +76,14 @@ def flatten_devices(decoded: DataFrame, keep: list[str] | None = None) -> DataFr
 def with_fault_reason(records: DataFrame, keep_event: bool = False) -> DataFrame:
     """Adds ``reason``: why the record cannot land as a clean event, or null.
     With ``keep_event`` the decoded event (the same single parse) is kept as
-    ``_event`` for callers that land the clean records."""
-    flagged = fx.decode_flagged(fx.payload_text("value"))
-    judged = records.withColumn("_event", flagged).withColumn(
-        "reason", fx.fault_reason(F.col("value"), F.col("_event"))
+    ``_event`` for callers that land the clean records.
+
+    Generators hold the parsed struct and the reason as columns, so filters
+    on the reason do not make the optimizer parse the payload again."""
+    cols = records.columns
+    parsed = records.select(*cols, F.inline(F.array(F.struct(fx.decode_flagged(fx.payload_text("value")).alias("_event")))))
+    judged = parsed.select(
+        *cols, F.inline(F.array(F.struct("_event", fx.fault_reason(F.col("value"), F.col("_event")).alias("reason"))))
     )
     return judged if keep_event else judged.drop("_event")
 
