@@ -75,10 +75,12 @@ def decoded_rows(spark: SparkSession, sf_dir: str, keep: list[str] | None = None
 
 
 def listing(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The landing folders' file listing (binaryFile shape)."""
     return read_table(spark, sf_dir, "sink_files")
 
 
 def committed(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Committed data files of the landing folders, with their bytes."""
     return landing.committed_files(listing(spark, sf_dir))
 
 
@@ -183,10 +185,12 @@ def validate_events(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def unknown_keys_report(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Schema drift: keys producers send that the declared schema does not know, per level."""
     return dec.unknown_keys(topic_rows(spark, sf_dir))
 
 
 def decode_quality_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per partition: records that decode cleanly and those that fail, by reason."""
     return reports.decode_quality(topic_rows(spark, sf_dir))
 
 
@@ -196,10 +200,12 @@ def partition_offset_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def offset_gaps(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every hole in each partition's offset sequence, to audit for lost records."""
     return reports.offset_gaps(read_table(spark, sf_dir, "topic_records"))
 
 
 def hot_key_report(spark: SparkSession, sf_dir: str, k: int = 10) -> DataFrame:
+    """The message keys carrying most device-events records, to expose partition skew."""
     return reports.hot_keys(topic_rows(spark, sf_dir), k)
 
 
@@ -209,6 +215,7 @@ def keys_spanning_partitions(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def duplicate_event_ids(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Event ids that reached the topic more than once, with copies and payload variants."""
     return reports.duplicate_event_ids(decoded_rows(spark, sf_dir, keep=COORDINATES + ["timestamp", "value"]))
 
 
@@ -218,10 +225,12 @@ def dedupe_producer_retries(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def events_per_minute(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Topic throughput: device-events records and payload bytes per UTC minute."""
     return reports.events_per_minute(topic_rows(spark, sf_dir))
 
 
 def late_events_report(spark: SparkSession, sf_dir: str, late_after_seconds: float = 3600.0) -> DataFrame:
+    """Events whose arrival on the topic is far after their own event time."""
     return reports.late_events(decoded_rows(spark, sf_dir, keep=COORDINATES + ["timestamp"]), late_after_seconds)
 
 
@@ -231,14 +240,17 @@ def device_clock_skew(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def device_daily_activity(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per UTC day and device: records reporting it, first and last sighting."""
     return reports.device_daily_activity(decoded_rows(spark, sf_dir, keep=COORDINATES + ["timestamp"]))
 
 
 def distinct_devices_per_day_approx(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per UTC day, a sketch estimate of distinct reporting devices."""
     return reports.distinct_devices_per_day(decoded_rows(spark, sf_dir, keep=COORDINATES + ["timestamp"]))
 
 
 def arrival_delay_quantiles_approx(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per partition, approximate p50/p90/p95 of arrival minus event time."""
     return reports.arrival_delay_quantiles(decoded_rows(spark, sf_dir, keep=COORDINATES + ["timestamp"]))
 
 
@@ -257,22 +269,27 @@ def upsert_device_state(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def sink_log_files(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The files each landing folder's commit log holds as committed."""
     return landing.committed_log(listing(spark, sf_dir))
 
 
 def landed_file_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Committed data files of the landing folders, with their bytes."""
     return committed(spark, sf_dir).select("path", "name", "length", "content")
 
 
 def landed_events(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Events of the committed landed files, one typed row per line."""
     return landing.read_lines(landing.file_lines(committed(spark, sf_dir)))
 
 
 def landed_file_stats(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per committed file: lines, all-null events and device elements."""
     return landing.file_stats(committed(spark, sf_dir))
 
 
 def orphan_files_report(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Data files no commit names: leftovers of failed task attempts."""
     return landing.orphan_files(listing(spark, sf_dir))
 
 
@@ -283,6 +300,7 @@ def landing_folder_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def sink_integrity_check(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Committed files checked against the listing: present with the logged size?"""
     return landing.integrity(listing(spark, sf_dir))
 
 
@@ -311,6 +329,7 @@ def compact_landed_files(spark: SparkSession, sf_dir: str, folder: str | None =
 
 
 def checkpoint_state(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per stopped query and partition: committed and pending batches and offsets."""
     return ckpt.checkpoint_state(read_table(spark, sf_dir, "checkpoint_files"))
 
 
@@ -348,6 +367,7 @@ def consumer_lag(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def reconcile_delivery(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Committed files against the delivery container: ok, differs, missing or extra."""
     return delivery.reconcile(committed(spark, sf_dir), read_table(spark, sf_dir, "object_listing"), CONTAINER)
 
 
