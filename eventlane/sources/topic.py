@@ -18,7 +18,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlane import storage
-from eventlane.operators.indexing import with_index
 from eventlane.schemas import COORDINATES, RECORD, RECORD_WITH_HEADERS
 
 
@@ -139,8 +138,11 @@ def publish(
     To Kafka, Spark's Kafka sink sends them and Kafka's partitioner keeps equal
     keys together. To an offline topic, each message gets a partition (equal
     keys share one), an offset that is unique and rising within the partition
-    and continues after the offsets already there, a create timestamp and
-    ``timestampType`` 0. Offsets follow ``order_by`` when given.
+    (with gaps, as real topics have) and continues after the offsets already
+    there, a create timestamp and ``timestampType`` 0. Offsets come from
+    ``monotonically_increasing_id`` in one pass, with no shuffle; with
+    ``order_by`` they follow that order within each written task. A retried
+    task reads the same input split and so assigns the same offsets.
     """
     cols = ["key", "value"] + (["headers"] if "headers" in messages.columns else [])
     if topic.is_kafka:
@@ -148,11 +150,9 @@ def publish(
         return
 
     spark = messages.sparkSession
-    order = order_by or []
-    if not order:
-        messages = messages.withColumn("_seq", F.monotonically_increasing_id())
-        order = ["_seq"]
-    indexed = with_index(messages, order, name="_index")
+    if order_by:
+        messages = messages.sortWithinPartitions(*order_by)
+    indexed = messages.withColumn("_index", F.monotonically_increasing_id())
     part = assign_partition(F.col("key"), F.col("value"), partitions)
     base = F.lit(0).cast("bigint")
     if storage.has_entries(spark, topic.path):
@@ -160,6 +160,7 @@ def publish(
             spark.read.schema(RECORD).parquet(topic.path).filter(F.col("topic") == topic.name)
             .groupBy("partition").agg((F.max("offset") + 1).alias("_base"))
         )
+        # One row per topic partition: bounded by the topic's partition count.
         indexed = indexed.withColumn("partition", part).join(F.broadcast(existing), "partition", "left")
         base = F.coalesce(F.col("_base"), F.lit(0))
     else:
