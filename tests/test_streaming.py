@@ -204,3 +204,27 @@ def test_rejected_delivery_is_sent_again_on_restart(spark, work):
     stored = sorted(os.listdir(os.path.join(local, delivery.DEFAULT_CONTAINER)))
     assert stored == sorted(r["name"] for r in committed)
     assert spark.read.parquet(manifest).count() == len(committed)
+
+
+def test_event_id_dedupe_keeps_late_events_and_drops_retries(spark, work):
+    from eventlane.operators import decode as dec
+    from eventlane.streaming.ingest import ingest_records
+
+    topic = Topic("device-events", work("topic"))
+    stamp = lambda h: (T0 - dt.timedelta(hours=h)).strftime("%Y-%m-%d %H:%M:%S")
+    ev = lambda i, h: ('{"eventId":"e%d","eventTime":"%s"}' % (i, stamp(h))).encode()
+    first = [(b"k", ev(1, 0), "device-events", 0, 0, T0, 0), (b"k", ev(2, 0), "device-events", 0, 1, T0, 0)]
+    append(spark, topic.path, first)
+    cp, out = work("cp"), work("out")
+
+    def run():
+        recs = ingest_records(spark, topic, cp + "-src", starting="earliest", copy_horizon=None)
+        d = dec.decode_records(recs, keep=["topic", "partition", "offset", "timestamp"])
+        run_to_end(jobs.write_stream(jobs.dedupe_by_event_id(d), "parquet", out, cp, AVAILABLE_NOW))
+
+    run()
+    later = T0 + dt.timedelta(minutes=5)
+    # A retry of e1, and an event whose device clock is 30 hours behind.
+    append(spark, topic.path, [(b"k", ev(1, 0), "device-events", 0, 2, later, 0), (b"k", ev(3, 30), "device-events", 0, 3, later, 0)])
+    run()
+    assert sorted(r["eventId"] for r in spark.read.parquet(out).collect()) == ["e1", "e2", "e3"]
