@@ -6,6 +6,7 @@ import os
 import uuid
 
 import pytest
+from pyspark.sql import functions as F
 
 from eventlane import storage
 from eventlane.operators import delivery
@@ -228,3 +229,38 @@ def test_event_id_dedupe_keeps_late_events_and_drops_retries(spark, work):
     append(spark, topic.path, [(b"k", ev(1, 0), "device-events", 0, 2, later, 0), (b"k", ev(3, 30), "device-events", 0, 3, later, 0)])
     run()
     assert sorted(r["eventId"] for r in spark.read.parquet(out).collect()) == ["e1", "e2", "e3"]
+
+
+def test_kafka_ingest_wiring_with_a_stand_in_reader(spark, work, monkeypatch):
+    """The Kafka branch, run against an offline topic: a stand-in for the
+    Kafka source records the options it is given and returns the records."""
+    from pyspark.sql.streaming.readwriter import DataStreamReader
+
+    folder = work("topic")
+    append(spark, folder, rows(range(0, 12)) + rows(range(0, 3), topic="device-audit"))
+    seen = {}
+    real_format = DataStreamReader.format
+
+    class StandIn:
+        def __init__(self, reader):
+            self.reader = reader
+
+        def options(self, **kw):
+            seen.update(kw)
+            return self
+
+        def load(self):
+            return self.reader.schema(RECORD).parquet(folder).filter(F.col("topic") == seen["subscribe"])
+
+    def fake_format(self, source):
+        return StandIn(self) if source == "kafka" else real_format(self, source)
+
+    monkeypatch.setattr(DataStreamReader, "format", fake_format)
+    topic = Topic("device-events", kafka={"kafka.bootstrap.servers": "broker:9092"})
+    out, cp = work("out"), work("cp")
+    query = ingest(spark, topic, out, cp, trigger=AVAILABLE_NOW, starting={0: 6})
+    run_to_end(query)
+    assert seen["subscribe"] == "device-events" and seen["kafka.bootstrap.servers"] == "broker:9092"
+    assert seen["startingOffsets"] == '{"device-events": {"0": 6}}'
+    assert "Exchange" not in query._jsq.explainInternal(False)
+    assert landed_ids(spark, out) == ids(range(12))
