@@ -65,6 +65,7 @@ def partition_offset_summary(records: DataFrame) -> DataFrame:
         "tombstones",
     )
 
+
 GAP_BUCKET = 1 << 20
 
 
