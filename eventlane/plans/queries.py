@@ -195,7 +195,8 @@ def decode_quality_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def partition_offset_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Per partition of every topic in the table."""
+    """Per topic partition: records, offset range and gaps, time range,
+    keyless records and tombstones."""
     return reports.partition_offset_summary(read_table(spark, sf_dir, "topic_records"))
 
 
@@ -473,8 +474,8 @@ def ingest_events_table(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def streaming_dedupe_by_event_id(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Ingest with producer retries dropped by eventId under an event-time
-    watermark; returns the landed rows with their coordinates."""
+    """Ingest with producer retries dropped by eventId, state bounded by a
+    watermark on record time; returns the landed rows with their coordinates."""
     cp = storage.new_folder(spark, "dedupe-checkpoint")
     recs = ingest_records(spark, topic_of(sf_dir), cp, starting="earliest", copy_horizon=None)
     d = dec.decode_records(recs, keep=COORDINATES + ["timestamp"])
