@@ -104,3 +104,36 @@ def test_produced_messages_read_back(spark, rows):
     assert got == want
     offsets = [(r["partition"], r["offset"]) for r in back.collect()]
     assert len(set(offsets)) == len(offsets)
+
+
+def test_replay_ranges_select_exactly_their_records(spark, sf001):
+    recs = q.records(spark, sf001).select("partition", "offset", "timestamp").collect()
+    parts = sorted({r["partition"] for r in recs})
+    ranges = {p: (min(r["offset"] for r in recs if r["partition"] == p) + 3,
+                  min(r["offset"] for r in recs if r["partition"] == p) + 40) for p in parts[:2]}
+    got = {(r["partition"], r["offset"]) for r in q.replay_offset_range(spark, sf001, ranges=ranges).collect()}
+    assert got == {(r["partition"], r["offset"]) for r in recs
+                   if r["partition"] in ranges and ranges[r["partition"]][0] <= r["offset"] < ranges[r["partition"]][1]}
+
+    times = sorted(r["timestamp"] for r in recs)
+    start, end = times[len(times) // 4], times[len(times) // 2]
+    got = {(r["partition"], r["offset"]) for r in q.replay_time_range(spark, sf001, start=start, end=end).collect()}
+    assert got == {(r["partition"], r["offset"]) for r in recs if start <= r["timestamp"] < end}
+
+
+def test_topic_scan_text_matches_python_decoding(spark, sf001):
+    raw = {(r["partition"], r["offset"]): r for r in q.records(spark, sf001).collect()}
+    rows = q.topic_scan(spark, sf001).collect()
+    assert len(rows) == len(raw)
+    for r in rows:
+        src = raw[(r["partition"], r["offset"])]
+        for text, b in [(r["key_text"], src["key"]), (r["value_text"], src["value"])]:
+            assert text == (None if b is None else bytes(b).decode("utf-8", "replace"))
+
+
+def test_quarantine_job_matches_fault_reasons(spark, sf001):
+    from eventlane.operators import decode as dec
+
+    want = {(r["partition"], r["offset"], r["reason"]) for r in dec.quarantined(q.records(spark, sf001)).collect()}
+    got = {(r["partition"], r["offset"], r["reason"]) for r in q.quarantine_malformed_records(spark, sf001).collect()}
+    assert got == want and len(got) > 0
