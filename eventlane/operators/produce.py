@@ -102,8 +102,8 @@ def generate_events(
     are drawn uniformly and independently from the legacy device producer's lists
     by a seeded hash of ``i``, so the output is the same for any partitioning,
     batch or stream. Its event time is ``start`` (default: now) plus
-    ``i * seconds_between``. This replaces a single-process simulator for load
-    and soak tests of the ingest path.
+    ``i * seconds_between``. It serves load and soak tests of the ingest
+    path.
     """
     if n is None:
         ids = (

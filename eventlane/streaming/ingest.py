@@ -168,7 +168,7 @@ def ingest(
 ) -> StreamingQuery:
     """Land every record of ``topic`` as one decoded event row in ``landing``.
 
-    The default start is ``latest``, as the job is deployed: a new query
+    The default start is ``latest``, for a long-running job: a new query
     skips the backlog, a restarted one resumes from its checkpoint.
     ``state_partitions`` sizes the copy de-duplication state of an offline
     topic (default: the session's shuffle partitions).
