@@ -46,7 +46,7 @@ def _offsets(files: DataFrame) -> DataFrame:
     per_topic = parsed.select("folder", "kind", "batch", F.explode("_m").alias("topic", "_p"))
     return per_topic.select(
         "folder", "kind", "batch", "topic", F.explode("_p").alias("partition", "offset")
-    ).withColumn("partition", F.col("partition").cast("int"))
+    ).withColumn("partition", F.col("partition").try_cast("int"))
 
 
 def checkpoint_state(listing: DataFrame) -> DataFrame:
