@@ -9,15 +9,28 @@ text files (path, modificationTime, content), such as a table of them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from eventlane.schemas import CHECKPOINT_LISTING
+
 OFFSETS_MAP = T.MapType(T.StringType(), T.MapType(T.StringType(), T.LongType()))
 
 _LAYOUT = r"^(.*)/(metadata|sources/\d+/\d+|offsets/\d+|commits/\d+)$"
 
 
+def list_checkpoints(spark: SparkSession, folders: list[str]) -> DataFrame:
+    """The text files of query checkpoint folders as a listing (path,
+    modificationTime, content), read on the executors. Checksum files are
+    left out; modification times are not kept."""
+    globs = [
+        f"{f.rstrip('/')}/{part}" for f in folders for part in ["metadata", "offsets/*", "commits/*", "sources/*/*"]
+    ]
+    texts = spark.sparkContext.wholeTextFiles(",".join(globs))
+    return spark.createDataFrame(texts.map(lambda pc: (pc[0], None, pc[1])), CHECKPOINT_LISTING)
+
+
 def _files(listing: DataFrame) -> DataFrame:
     name = F.regexp_extract("path", r"([^/]*)$", 1)
     rel = F.regexp_extract("path", _LAYOUT, 2)
