@@ -46,6 +46,23 @@ def bounded_file_batches(spark: SparkSession, files_per_batch: int = FILES_PER_B
             spark.conf.set(_ARROW_BATCH_CONF, before)
 
 
+def list_container(spark: SparkSession, dest: str, container: str = DEFAULT_CONTAINER) -> DataFrame:
+    """What a file-system destination's container holds, shaped like an
+    object listing (container, name, bytes, hash, last_modified,
+    content_type). The executors read and hash the objects; nothing passes
+    through the driver. The folder is read by glob so no commit log of a
+    landing folder is applied to it."""
+    files = spark.read.format("binaryFile").load(f"{dest.rstrip('/')}/{container}/*")
+    return files.select(
+        F.lit(container).alias("container"),
+        F.regexp_extract("path", r"([^/]*)$", 1).alias("name"),
+        F.col("length").alias("bytes"),
+        F.md5("content").alias("hash"),
+        F.col("modificationTime").alias("last_modified"),
+        F.lit("application/json").alias("content_type"),
+    )
+
+
 def digests(files: DataFrame) -> DataFrame:
     """Committed files without their bytes: path, name, modificationTime,
     length and the MD5 hex of the content, computed where the file is read."""

@@ -264,3 +264,24 @@ def test_kafka_ingest_wiring_with_a_stand_in_reader(spark, work, monkeypatch):
     assert seen["startingOffsets"] == '{"device-events": {"0": 6}}'
     assert "Exchange" not in query._jsq.explainInternal(False)
     assert landed_ids(spark, out) == ids(range(12))
+
+
+def test_reconcile_against_a_real_container(spark, work):
+    topic = Topic("device-events", work("topic"))
+    out, cp = work("out"), work("cp")
+    append(spark, topic.path, rows(range(0, 15)))
+    run_to_end(ingest(spark, topic, out, cp, trigger=AVAILABLE_NOW, starting="earliest"))
+    dest, manifest, dcp = work("store"), work("manifest"), work("dcp")
+    run_to_end(jobs.deliver(landing.landed_file_stream(spark, out), dest, manifest, dcp, trigger=AVAILABLE_NOW))
+    store = os.path.join(dest.replace("file:", ""), delivery.DEFAULT_CONTAINER)
+    names = sorted(os.listdir(store))
+    # The test damages one delivered object, removes another and adds a stray one.
+    with open(os.path.join(store, names[0]), "ab") as f:
+        f.write(b"x")
+    os.remove(os.path.join(store, names[1]))
+    with open(os.path.join(store, "stray.json"), "w") as f:
+        f.write("{}\n")
+    files = landing.committed_files(landing.list_folder(spark, out))
+    status = {r["name"]: r["status"] for r in delivery.reconcile(files, delivery.list_container(spark, dest)).collect()}
+    assert status.pop(names[0]) == "differs" and status.pop(names[1]) == "missing" and status.pop("stray.json") == "extra"
+    assert set(status.values()) == {"ok"}
