@@ -5,6 +5,9 @@
     produce  a table of device readings -> topic
     report   one job of eventlane.plans.queries over a folder of tables,
              written as Parquet
+    reconcile / orphans / checkpoint-state
+             audits of live landing folders, object stores and checkpoints,
+             written as Parquet
 
 Streaming commands run until stopped, or, with ``--trigger available-now``,
 process what is there and exit. The session comes from ``spark-submit`` (or a
@@ -18,6 +21,7 @@ import sys
 
 from pyspark.sql import SparkSession
 
+from eventlane.operators import checkpoints, delivery
 from eventlane.operators import produce as producing
 from eventlane.sources import landing
 from eventlane.sources.topic import Topic, publish
@@ -66,6 +70,20 @@ def parser() -> argparse.ArgumentParser:
     p.add_argument("--key", default="constant", choices=["constant", "device"])
     p.add_argument("--partitions", type=int, default=1, help="offline topic partitions")
 
+    p = sub.add_parser("reconcile", help="committed landed files against an object store container")
+    p.add_argument("--landing", required=True)
+    p.add_argument("--dest", required=True, help="file-system URI of the object store")
+    p.add_argument("--container", default="device-landing")
+    p.add_argument("--out", required=True)
+
+    p = sub.add_parser("orphans", help="data files of a landing folder that no commit names")
+    p.add_argument("--landing", required=True)
+    p.add_argument("--out", required=True)
+
+    p = sub.add_parser("checkpoint-state", help="committed and pending batches of stopped queries")
+    p.add_argument("checkpoints", nargs="+")
+    p.add_argument("--out", required=True)
+
     p = sub.add_parser("report", help="run one job over a folder of tables")
     p.add_argument("job")
     p.add_argument("--tables", required=True)
@@ -108,6 +126,14 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
     elif args.command == "produce":
         readings = spark.read.parquet(args.readings)
         publish(producing.reading_messages(readings, key=args.key), _topic(args), partitions=args.partitions)
+    elif args.command == "reconcile":
+        files = landing.committed_files(landing.list_folder(spark, args.landing))
+        objects = delivery.list_container(spark, args.dest, args.container)
+        delivery.reconcile(files, objects, args.container).write.parquet(args.out)
+    elif args.command == "orphans":
+        landing.orphan_files(landing.list_folder(spark, args.landing)).write.parquet(args.out)
+    elif args.command == "checkpoint-state":
+        checkpoints.checkpoint_state(checkpoints.list_checkpoints(spark, args.checkpoints)).write.parquet(args.out)
     elif args.command == "report":
         from eventlane.plans import queries
 
