@@ -26,7 +26,7 @@ from eventlane.operators import produce as producing
 from eventlane.sources import landing
 from eventlane.sources.topic import Topic, publish
 from eventlane.streaming import jobs
-from eventlane.streaming.ingest import ingest
+from eventlane.streaming.ingest import MAX_RECORDS_PER_FILE, ingest
 
 
 def _topic(args) -> Topic:
@@ -53,7 +53,7 @@ def parser() -> argparse.ArgumentParser:
     p.add_argument("--checkpoint", required=True)
     p.add_argument("--trigger", default="30 seconds")
     p.add_argument("--starting", default="latest", choices=["latest", "earliest"])
-    p.add_argument("--max-records-per-file", type=int)
+    p.add_argument("--max-records-per-file", type=int, default=MAX_RECORDS_PER_FILE)
 
     p = sub.add_parser("deliver", help="copy committed landed files to an object store")
     p.add_argument("--landing", required=True)

@@ -23,6 +23,9 @@ from eventlane.streaming import marks as start_marks
 
 DEFAULT_TRIGGER = "30 seconds"
 AVAILABLE_NOW = "available-now"
+# Landed files are delivered whole (a binaryFile row holds at most 2 GB);
+# a million event lines is a few hundred MB.
+MAX_RECORDS_PER_FILE = 1_000_000
 
 
 class CheckpointMismatch(RuntimeError):
@@ -78,7 +81,7 @@ def land_json(
     path: str,
     checkpoint: str,
     trigger: str | None = DEFAULT_TRIGGER,
-    max_records_per_file: int | None = None,
+    max_records_per_file: int | None = MAX_RECORDS_PER_FILE,
     query_name: str | None = None,
     state_partitions: int | None = None,
 ) -> StreamingQuery:
@@ -163,7 +166,7 @@ def ingest(
     first_start=None,
     copy_horizon: str | None = "2 hours",
     source_options: dict | None = None,
-    max_records_per_file: int | None = None,
+    max_records_per_file: int | None = MAX_RECORDS_PER_FILE,
     state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Land every record of ``topic`` as one decoded event row in ``landing``.
