@@ -124,18 +124,17 @@ def landed_line_text(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def replay_offset_range(spark: SparkSession, sf_dir: str, topic: str = DEVICE_EVENTS, ranges: dict | None = None) -> DataFrame:
-    """Records of chosen half-open offset ranges per partition, decoded.
-
-    Without ``ranges``, each partition's first half by offset is replayed
-    (the range is taken from the topic itself)."""
+    """Records of chosen half-open offset ranges per partition, decoded, for
+    backfill after a faulty run. ``ranges`` maps partition to ``(from,
+    until)``; without it every partition is replayed over its whole range."""
     r = records(spark, sf_dir, topic)
     if ranges is None:
-        span = r.groupBy("partition").agg(F.min("offset").alias("_lo"), F.max("offset").alias("_hi"))
-        bounds = span.select("partition", F.col("_lo").alias("_from"), F.floor((F.col("_lo") + F.col("_hi")) / 2).alias("_until"))
+        bounds = r.groupBy("partition").agg(F.min("offset").alias("_from"), (F.max("offset") + 1).alias("_until"))
     else:
         bounds = spark.createDataFrame(
             [(int(p), int(a), int(b)) for p, (a, b) in ranges.items()], "partition int, _from bigint, _until bigint"
         )
+    # One row per topic partition: bounded by the topic's partition count.
     picked = r.join(F.broadcast(bounds), "partition").filter(
         (F.col("offset") >= F.col("_from")) & (F.col("offset") < F.col("_until"))
     )
@@ -143,15 +142,16 @@ def replay_offset_range(spark: SparkSession, sf_dir: str, topic: str = DEVICE_EV
 
 
 def replay_time_range(spark: SparkSession, sf_dir: str, topic: str = DEVICE_EVENTS, start=None, end=None) -> DataFrame:
-    """Records whose record time lies in ``[start, end)``, decoded. Without a
-    range, the middle third of the topic's time span is replayed."""
+    """Records whose record time lies in ``[start, end)``, decoded, for
+    backfill after an outage. A missing bound is open: by default the whole
+    topic is replayed."""
     r = records(spark, sf_dir, topic)
-    if start is None or end is None:
-        lo, hi = r.agg(F.min("timestamp"), F.max("timestamp")).first()
-        third = (hi - lo) / 3
-        start, end = lo + third, lo + 2 * third
-    picked = r.filter((F.col("timestamp") >= F.lit(start)) & (F.col("timestamp") < F.lit(end)))
-    return dec.decode_records(picked)
+    cond = F.lit(True)
+    if start is not None:
+        cond = cond & (F.col("timestamp") >= F.lit(start))
+    if end is not None:
+        cond = cond & (F.col("timestamp") < F.lit(end))
+    return dec.decode_records(r.filter(cond))
 
 
 # ---------------------------------------------------------------- checks and reports
