@@ -8,12 +8,15 @@ split and order gives the same table.
 
 The table is a folder of versions plus a small log of merged batch ids, so a
 rerun of a batch already merged (a retried streaming batch, say) leaves the
-table unchanged. Each merge writes a complete new version; readers take the
-newest version the log names.
+table unchanged. Each merge writes a complete new version into a folder of
+its own; readers take the newest version the log names, so a version left
+half-written by a crash is never read and never needs deleting.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -74,21 +77,22 @@ class DeviceStateTable:
             return None
         return self.spark.read.parquet(self.log_path)
 
-    def _current_version(self) -> int | None:
-        log = self._log()
-        if log is None:
-            return None
-        return log.agg(F.max("version")).first()[0]
-
     def merged(self, batch_id: str) -> bool:
         log = self._log()
         return log is not None and log.filter(F.col("batch_id") == batch_id).limit(1).count() > 0
 
+    def _current_folder(self) -> str | None:
+        log = self._log()
+        if log is None:
+            return None
+        row = log.orderBy(F.col("version").desc()).select("folder").first()
+        return None if row is None else row[0]
+
     def read_full(self) -> DataFrame | None:
-        v = self._current_version()
-        if v is None:
+        folder = self._current_folder()
+        if folder is None:
             return None
-        return self.spark.read.parquet(f"{self.path}/v={v}")
+        return self.spark.read.parquet(f"{self.path}/{folder}")
 
     def read(self) -> DataFrame:
         full = self.read_full()
@@ -103,14 +107,15 @@ class DeviceStateTable:
         log = self._log()
         if log is not None and log.filter(F.col("batch_id") == str(batch_id)).limit(1).count() > 0:
             return
-        current = None if log is None else log.agg(F.max("version")).first()[0]
+        last = None if log is None else log.orderBy(F.col("version").desc()).select("version", "folder").first()
         incoming = latest_per_device(elements)
-        if current is None:
+        if last is None:
             merged = incoming
         else:
-            merged = combine(self.spark.read.parquet(f"{self.path}/v={current}").unionByName(incoming))
-        version = (current or 0) + 1
-        merged.write.mode("overwrite").parquet(f"{self.path}/v={version}")
-        self.spark.createDataFrame([(str(batch_id), version)], "batch_id string, version int").write.mode(
-            "append"
-        ).parquet(self.log_path)
+            merged = combine(self.spark.read.parquet(f"{self.path}/{last['folder']}").unionByName(incoming))
+        version = (last["version"] if last else 0) + 1
+        folder = f"v{version}-{uuid.uuid4().hex[:8]}"
+        merged.write.parquet(f"{self.path}/{folder}")
+        self.spark.createDataFrame(
+            [(str(batch_id), version, folder)], "batch_id string, version int, folder string"
+        ).write.mode("append").parquet(self.log_path)

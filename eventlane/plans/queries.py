@@ -405,7 +405,7 @@ def deliver_landed_files(spark: SparkSession, sf_dir: str, dest: str | None = No
         trigger=AVAILABLE_NOW,
     )
     run_to_end(q)
-    return spark.read.parquet(manifest).select("path", "name", "container", "bytes", "md5")
+    return jobs.read_manifest(spark, manifest)
 
 
 # ---------------------------------------------------------------- ingest

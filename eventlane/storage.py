@@ -66,3 +66,11 @@ def file_uri(path: str) -> str:
     if path.startswith("/"):
         return "file://" + path
     return path
+
+
+def child_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries directly under ``path`` (empty if it is absent)."""
+    fs, p = _fs(spark, path)
+    if not fs.exists(p):
+        return []
+    return sorted(str(st.getPath().getName()) for st in fs.listStatus(p))

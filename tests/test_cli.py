@@ -4,6 +4,7 @@ import os
 
 from eventlane import storage
 from eventlane.__main__ import main
+from eventlane.streaming import jobs
 from eventlane.streaming.ingest import read_landed
 
 
@@ -18,7 +19,7 @@ def test_produce_ingest_deliver_and_report(spark, sf001):
     dest, manifest, dcp = storage.new_folder(spark, "store"), storage.new_folder(spark, "manifest"), storage.new_folder(spark, "dcp")
     assert main(["deliver", "--landing", out, "--dest", dest, "--manifest", manifest, "--checkpoint", dcp,
                  "--trigger", "available-now"], spark) == 0
-    sent = spark.read.parquet(manifest).count()
+    sent = jobs.read_manifest(spark, manifest).count()
     assert sent == len(os.listdir(os.path.join(dest.replace("file:", ""), "device-landing"))) > 0
 
     report = storage.new_folder(spark, "report")

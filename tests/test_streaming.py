@@ -114,7 +114,7 @@ def test_orphan_file_is_neither_read_nor_delivered(spark, work):
 
     dest, manifest, dcp = work("store"), work("manifest"), work("dcp")
     run_to_end(jobs.deliver(landing.landed_file_stream(spark, out), dest, manifest, dcp, trigger=AVAILABLE_NOW))
-    sent = spark.read.parquet(manifest).collect()
+    sent = jobs.read_manifest(spark, manifest).collect()
     assert sorted(r["name"] for r in sent) == sorted(r["name"] for r in committed.collect())
     store = os.path.join(dest.replace("file:", ""), delivery.DEFAULT_CONTAINER)
     for r in committed.collect():
@@ -124,7 +124,7 @@ def test_orphan_file_is_neither_read_nor_delivered(spark, work):
 
     # A rerun on the same checkpoint sends nothing new.
     run_to_end(jobs.deliver(landing.landed_file_stream(spark, out), dest, manifest, dcp, trigger=AVAILABLE_NOW))
-    assert spark.read.parquet(manifest).count() == len(sent)
+    assert jobs.read_manifest(spark, manifest).count() == len(sent)
 
 
 def test_failed_write_fails_the_batch(spark, work):
@@ -204,7 +204,7 @@ def test_rejected_delivery_is_sent_again_on_restart(spark, work):
     committed = landing.committed_files(landing.list_folder(spark, out)).collect()
     stored = sorted(os.listdir(os.path.join(local, delivery.DEFAULT_CONTAINER)))
     assert stored == sorted(r["name"] for r in committed)
-    assert spark.read.parquet(manifest).count() == len(committed)
+    assert jobs.read_manifest(spark, manifest).count() == len(committed)
 
 
 def test_event_id_dedupe_keeps_late_events_and_drops_retries(spark, work):
@@ -285,3 +285,18 @@ def test_reconcile_against_a_real_container(spark, work):
     status = {r["name"]: r["status"] for r in delivery.reconcile(files, delivery.list_container(spark, dest)).collect()}
     assert status.pop(names[0]) == "differs" and status.pop(names[1]) == "missing" and status.pop("stray.json") == "extra"
     assert set(status.values()) == {"ok"}
+
+
+def test_half_written_marks_are_ignored_and_kept(spark, work):
+    topic = Topic("device-events", work("topic"))
+    out, cp = work("out"), work("cp")
+    append(spark, topic.path, rows(range(0, 10)))
+    # A made-up leftover of a first start that crashed while writing its marks.
+    partial = os.path.join(cp.replace("file:", ""), "start_marks", "000000000000000-crashed")
+    os.makedirs(partial)
+    with open(os.path.join(partial, "part-0.parquet"), "w") as f:
+        f.write("not parquet")
+    first_start = T0 + dt.timedelta(seconds=4)
+    run_to_end(ingest(spark, topic, out, cp, trigger=AVAILABLE_NOW, starting="latest", first_start=first_start))
+    assert landed_ids(spark, out) == ids(range(5, 10))
+    assert os.path.exists(partial)
