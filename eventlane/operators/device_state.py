@@ -65,7 +65,8 @@ def combine(states: DataFrame) -> DataFrame:
 
 
 class DeviceStateTable:
-    """A device-state table stored at ``path``."""
+    """A device-state table stored at ``path``. One writer merges at a time
+    (a streaming query's batches are sequential); readers may run any time."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
