@@ -142,7 +142,9 @@ def publish(
     there, a create timestamp and ``timestampType`` 0. Offsets come from
     ``monotonically_increasing_id`` in one pass, with no shuffle; with
     ``order_by`` they follow that order within each written task. A retried
-    task reads the same input split and so assigns the same offsets.
+    task reads the same input split and so assigns the same offsets. One
+    writer appends to an offline topic at a time (offsets continue from what
+    is there when the write starts).
     """
     cols = ["key", "value"] + (["headers"] if "headers" in messages.columns else [])
     if topic.is_kafka:
