@@ -391,20 +391,17 @@ def deliver_missing_files(spark: SparkSession, sf_dir: str, dest: str | None = N
 def deliver_landed_files(spark: SparkSession, sf_dir: str, dest: str | None = None) -> DataFrame:
     """Stream newly committed files to the object store under a checkpoint
     and return the manifest. The listing table is read as a stream; each
-    batch is narrowed to committed data files before sending."""
+    batch is narrowed to committed data files before sending. The stream is
+    run twice on its checkpoint: the second run finds nothing new to send."""
     dest = dest or storage.new_folder(spark, "object-store")
     manifest = storage.new_folder(spark, "delivery-manifest")
-    files = stream_table(spark, sf_dir, "sink_files", FILE_LISTING)
-    q = jobs.deliver(
-        files,
-        dest,
-        manifest,
-        storage.new_folder(spark, "delivery-checkpoint"),
-        container=CONTAINER,
-        select=landing.committed_files,
-        trigger=AVAILABLE_NOW,
-    )
-    run_to_end(q)
+    checkpoint = storage.new_folder(spark, "delivery-checkpoint")
+    for _ in range(2):
+        files = stream_table(spark, sf_dir, "sink_files", FILE_LISTING)
+        q = jobs.deliver(
+            files, dest, manifest, checkpoint, container=CONTAINER, select=landing.committed_files, trigger=AVAILABLE_NOW
+        )
+        run_to_end(q)
     return jobs.read_manifest(spark, manifest)
 
 
