@@ -122,8 +122,10 @@ def test_orphan_file_is_neither_read_nor_delivered(spark, work):
             assert f.read() == bytes(r["content"])
     assert os.path.basename(orphan) not in os.listdir(store)
 
-    # A rerun on the same checkpoint sends nothing new.
+    # A rerun on the same checkpoint sends nothing new: no new manifest batch.
+    batches = storage.child_names(spark, manifest)
     run_to_end(jobs.deliver(landing.landed_file_stream(spark, out), dest, manifest, dcp, trigger=AVAILABLE_NOW))
+    assert storage.child_names(spark, manifest) == batches
     assert jobs.read_manifest(spark, manifest).count() == len(sent)
 
 
