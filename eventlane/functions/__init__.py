@@ -1,6 +1,6 @@
 """Column functions: codec, ids, event-time text and wire-format checks."""
 
-from eventlane.functions.checks import devices_ok, fault_reason, id_ok, offset_ok, time_ok
+from eventlane.functions.checks import devices_ok, fault_reason, id_ok, is_object, offset_ok, time_ok
 from eventlane.functions.codec import (
     decode,
     decode_flagged,
@@ -28,6 +28,7 @@ __all__ = [
     "fault_reason",
     "id_ok",
     "is_json_object",
+    "is_object",
     "offset_ok",
     "parse_event_time",
     "payload_text",
