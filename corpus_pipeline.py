@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlane.llm import decontaminate, languages, packing, quality, sketch_join
-from eventlane.llm.tables import staged
+from eventlane.llm.tables import staged, without
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -32,8 +32,7 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
     """Of documents linked by a similarity of 0.8 or more in their five-word
     shingles, the one with the least id."""
     found = sketch_join.components(docs, words=5, percent=80)
-    others = found.where(F.col("component_id") != F.col("doc_id")).select("doc_id").distinct()
-    return docs.join(staged(others, "near-duplicates"), "doc_id", "left_anti").select(docs.columns)
+    return without(docs, found.where(F.col("component_id") != F.col("doc_id")), "doc_id")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from eventlane.llm import scan
 from eventlane.llm.components import connected
-from eventlane.llm.tables import staged
+from eventlane.llm.tables import bucket, id_buckets, staged
 
 _GROUP_BYTES = 1 << 20
 _ROW_BITS = 12
@@ -247,7 +247,9 @@ def components(docs: DataFrame, words: int, percent: int, id_col: str = "doc_id"
     member = member.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     group = F.xxhash64("first", F.least("own", "other"), F.greatest("own", "other"))
     member = member.select("node", "id", "content", group.alias("group"))
-    grouped = rows.alias("r").join(
+    member = staged(member, "group-members")
+    near = F.broadcast(id_buckets(member, "content"))
+    grouped = rows.join(near, bucket(F.col("content")) == near["_bucket"], "left_semi").alias("r").join(
         member.alias("m"), F.col("r.id").eqNullSafe(F.col("m.id")) & (F.col("r.content") == F.col("m.content"))
     )
     grouped = grouped.select("m.group", "m.node", "r.text").repartition("group").sortWithinPartitions("group")

@@ -6,7 +6,8 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -22,6 +23,28 @@ def staged(df: DataFrame, label: str, **options: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def id_buckets(ids: DataFrame, column: str) -> DataFrame:
+    """The hash buckets, out of about a million, that hold the values of
+    ``column``. However many ids there are, the table is small enough to
+    broadcast; joined by :func:`bucket` it tells apart most rows that have
+    none of the ids, so that their other columns need no shuffle."""
+    return staged(ids.select(bucket(F.col(column)).alias("_bucket")).distinct(), "id-buckets")
+
+
+def bucket(value: Column) -> Column:
+    return F.pmod(F.xxhash64(value), F.lit(1 << 20)).cast("int")
+
+
+def without(docs: DataFrame, ids: DataFrame, column: str) -> DataFrame:
+    """``docs`` less the rows whose ``column`` is among ``ids``. Only rows in
+    the same buckets as an id are shuffled."""
+    ids = staged(ids.select(column).where(F.col(column).isNotNull()).distinct(), "ids")
+    near = F.broadcast(id_buckets(ids, column))
+    same = bucket(docs[column]) == near["_bucket"]
+    unsure = docs.join(near, same, "left_semi").join(ids, column, "left_anti").select(docs.columns)
+    return docs.join(near, same, "left_anti").union(unsure)
+
+
 def added(
     df: DataFrame,
     fields: Sequence[T.StructField],
