@@ -21,19 +21,17 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlane.operators import joins
-
 MANIFEST_SCHEMA = "path string, name string, container string, bytes bigint, md5 string"
 DEFAULT_CONTAINER = "device-landing"
 # Files per Arrow batch handed to the writer: each row holds a whole file.
-FILES_PER_BATCH = 8
+FILES_PER_BATCH = 1
 _ARROW_BATCH_CONF = "spark.sql.execution.arrow.maxRecordsPerBatch"
 
 
 @contextmanager
 def bounded_file_batches(spark: SparkSession, files_per_batch: int = FILES_PER_BATCH):
     """Run the enclosed actions with Arrow batches of at most
-    ``files_per_batch`` rows, so a writer task holds a few files in memory at
+    ``files_per_batch`` rows, so a writer task holds one file in memory at
     a time whatever the number of files in its partition."""
     before = spark.conf.get(_ARROW_BATCH_CONF, None)
     spark.conf.set(_ARROW_BATCH_CONF, str(files_per_batch))
@@ -121,9 +119,9 @@ def needing_delivery(files: DataFrame, objects: DataFrame, container: str = DEFA
 
 def with_content(chosen: DataFrame, files: DataFrame) -> DataFrame:
     """The content of each chosen file, joined from the file rows by path.
-    The chosen set (one short row per file) is broadcast when its checked
-    size allows, so contents stay where they were read."""
-    side = joins.sized_side(chosen)
+    The chosen set has one short row per file, so Spark broadcasts it unless
+    it is large, and contents stay where they were read."""
+    side = chosen
     return files.select("path", "content").join(side, "path")
 
 

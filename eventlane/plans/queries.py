@@ -18,7 +18,7 @@ from eventlane import functions as fx
 from eventlane import storage
 from eventlane.operators import checkpoints as ckpt
 from eventlane.operators import decode as dec
-from eventlane.operators import delivery, joins, produce, reports
+from eventlane.operators import delivery, produce, reports
 from eventlane.operators.device_state import DeviceStateTable
 from eventlane.schemas import COORDINATES, EVENT_FIELDS, FILE_LISTING, event_schema
 from eventlane.sources import landing
@@ -127,31 +127,25 @@ def replay_offset_range(spark: SparkSession, sf_dir: str, topic: str = DEVICE_EV
     """Records of chosen half-open offset ranges per partition, decoded, for
     backfill after a faulty run. ``ranges`` maps partition to ``(from,
     until)``; without it every partition is replayed over its whole range."""
-    r = records(spark, sf_dir, topic)
-    if ranges is None:
-        bounds = r.groupBy("partition").agg(F.min("offset").alias("_from"), (F.max("offset") + 1).alias("_until"))
-    else:
-        bounds = spark.createDataFrame(
-            [(int(p), int(a), int(b)) for p, (a, b) in ranges.items()], "partition int, _from bigint, _until bigint"
-        )
-    # One row per topic partition: bounded by the topic's partition count.
-    picked = r.join(F.broadcast(bounds), "partition").filter(
-        (F.col("offset") >= F.col("_from")) & (F.col("offset") < F.col("_until"))
-    )
-    return dec.decode_records(picked)
+    rows = topic_rows(spark, sf_dir, topic)
+    if ranges is not None:
+        chosen = F.lit(False)
+        for p, (first, until) in ranges.items():
+            chosen |= (F.col("partition") == int(p)) & (F.col("offset") >= int(first)) & (F.col("offset") < int(until))
+        rows = rows.filter(chosen)
+    return dec.decode_records(distinct_records(rows))
 
 
 def replay_time_range(spark: SparkSession, sf_dir: str, topic: str = DEVICE_EVENTS, start=None, end=None) -> DataFrame:
     """Records whose record time lies in ``[start, end)``, decoded, for
     backfill after an outage. A missing bound is open: by default the whole
     topic is replayed."""
-    r = records(spark, sf_dir, topic)
     cond = F.lit(True)
     if start is not None:
         cond = cond & (F.col("timestamp") >= F.lit(start))
     if end is not None:
         cond = cond & (F.col("timestamp") < F.lit(end))
-    return dec.decode_records(r.filter(cond))
+    return dec.decode_records(distinct_records(topic_rows(spark, sf_dir, topic).filter(cond)))
 
 
 # ---------------------------------------------------------------- checks and reports
@@ -336,10 +330,8 @@ def checkpoint_state(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def consumer_lag(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per checkpointed partition: how far the query is behind the topic."""
-    state = joins.sized_side(
-        ckpt.checkpoint_state(read_table(spark, sf_dir, "checkpoint_files")).select(
-            "folder", "topic", "partition", "committed_offset"
-        )
+    state = ckpt.checkpoint_state(read_table(spark, sf_dir, "checkpoint_files")).select(
+        "folder", "topic", "partition", "committed_offset"
     )
     recs = distinct_records(read_table(spark, sf_dir, "topic_records")).select(*COORDINATES)
     ends = recs.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("end_offset"))
@@ -391,7 +383,7 @@ def deliver_missing_files(spark: SparkSession, sf_dir: str, dest: str | None = N
 def deliver_landed_files(spark: SparkSession, sf_dir: str, dest: str | None = None) -> DataFrame:
     """Stream newly committed files to the object store under a checkpoint
     and return the manifest. The listing table is read as a stream; each
-    batch is narrowed to committed data files before sending. The stream is
+    batch sends the committed files of the whole listing that are still due. The stream is
     run twice on its checkpoint: the second run finds nothing new to send."""
     dest = dest or storage.new_folder(spark, "object-store")
     manifest = storage.new_folder(spark, "delivery-manifest")
@@ -399,7 +391,8 @@ def deliver_landed_files(spark: SparkSession, sf_dir: str, dest: str | None = No
     for _ in range(2):
         files = stream_table(spark, sf_dir, "sink_files", FILE_LISTING)
         q = jobs.deliver(
-            files, dest, manifest, checkpoint, container=CONTAINER, select=landing.committed_files, trigger=AVAILABLE_NOW
+            files, dest, manifest, checkpoint, container=CONTAINER, select=lambda _: jobs.undelivered(listing(spark, sf_dir), manifest),
+            trigger=AVAILABLE_NOW,
         )
         run_to_end(q)
     return jobs.read_manifest(spark, manifest)
@@ -474,7 +467,7 @@ def streaming_dedupe_by_event_id(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Ingest with producer retries dropped by eventId, state bounded by a
     watermark on record time; returns the landed rows with their coordinates."""
     cp = storage.new_folder(spark, "dedupe-checkpoint")
-    recs = ingest_records(spark, topic_of(sf_dir), cp, starting="earliest", copy_horizon=None)
+    recs = ingest_records(spark, topic_of(sf_dir), cp, starting="earliest", drop_repeats=False)
     d = dec.decode_records(recs, keep=COORDINATES + ["timestamp"])
     out = storage.new_folder(spark, "deduped")
     run_to_end(jobs.write_stream(jobs.dedupe_by_event_id(d), "parquet", out, cp, AVAILABLE_NOW,
@@ -486,7 +479,7 @@ def windowed_counts_with_watermark(spark: SparkSession, sf_dir: str) -> DataFram
     """Per-minute event-time counts from the live stream, emitted as the
     watermark closes each window."""
     cp = storage.new_folder(spark, "windows-checkpoint")
-    recs = ingest_records(spark, topic_of(sf_dir), cp, starting="earliest", copy_horizon=None)
+    recs = ingest_records(spark, topic_of(sf_dir), cp, starting="earliest", drop_repeats=False)
     out = storage.new_folder(spark, "window-counts")
     run_to_end(jobs.write_stream(jobs.windowed_counts(recs), "parquet", out, cp, AVAILABLE_NOW,
                                  state_partitions=state_partitions(spark)))

@@ -23,6 +23,7 @@ from eventlane.streaming import marks as start_marks
 
 DEFAULT_TRIGGER = "30 seconds"
 AVAILABLE_NOW = "available-now"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 # Landed files are delivered whole (a binaryFile row holds at most 2 GB);
 # a million event lines is a few hundred MB.
 MAX_RECORDS_PER_FILE = 1_000_000
@@ -50,18 +51,21 @@ def state_partitions_for_start(spark: SparkSession, partitions: int | None):
 
     A stateful query fixes its number of state partitions from
     ``spark.sql.shuffle.partitions`` when it first starts (and keeps it in
-    its checkpoint). Each query runs on its own copy of the session conf, so
-    the setting is changed only while the query starts."""
-    if not partitions:
-        yield
-        return
-    key = "spark.sql.shuffle.partitions"
-    before = spark.conf.get(key)
-    spark.conf.set(key, str(int(partitions)))
+    its checkpoint). Its state goes to RocksDB, on the executors' disks, since
+    the state of an offline topic grows with the topic. Each query runs on its
+    own copy of the session conf, so the settings are changed only while the
+    query starts."""
+    wanted = {"spark.sql.streaming.stateStore.providerClass": ROCKSDB}
+    if partitions:
+        wanted["spark.sql.shuffle.partitions"] = str(int(partitions))
+    before = {key: spark.conf.get(key, None) for key in wanted}
+    for key, value in wanted.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        spark.conf.set(key, before)
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
 
 def with_trigger(writer, trigger: str | None):
@@ -102,13 +106,15 @@ def land_json(
         return with_trigger(writer, trigger).start()
 
 
-def drop_copies(records: DataFrame, horizon: str) -> DataFrame:
+def drop_copies(records: DataFrame) -> DataFrame:
     """Drop exact copies of a record (same coordinates) from a stream.
 
-    Copies share the record timestamp, so state is kept only ``horizon``
-    behind the newest record time seen and then expires.
+    Every coordinate seen stays in the state store, so a copy is recognised
+    however late it comes. There is no watermark: it would also discard
+    records that are merely older than the newest one, as happens whenever
+    the partitions of a topic are read at different speeds.
     """
-    return records.withWatermark("timestamp", horizon).dropDuplicatesWithinWatermark(COORDINATES)
+    return records.dropDuplicates(COORDINATES)
 
 
 def ingest_records(
@@ -118,7 +124,7 @@ def ingest_records(
     *,
     starting: str | DataFrame | dict = "earliest",
     first_start=None,
-    copy_horizon: str | None = "2 hours",
+    drop_repeats: bool = True,
     source_options: dict | None = None,
 ) -> DataFrame:
     """The stream of records the ingest job lands.
@@ -149,8 +155,8 @@ def ingest_records(
         ).drop("start_offset")
     elif starting != "earliest":
         raise ValueError(f"unknown starting position {starting!r}")
-    if copy_horizon:
-        records = drop_copies(records, copy_horizon)
+    if drop_repeats:
+        records = drop_copies(records)
     return records
 
 
@@ -164,7 +170,7 @@ def ingest(
     trigger: str | None = DEFAULT_TRIGGER,
     starting: str | DataFrame | dict = "latest",
     first_start=None,
-    copy_horizon: str | None = "2 hours",
+    drop_repeats: bool = True,
     source_options: dict | None = None,
     max_records_per_file: int | None = MAX_RECORDS_PER_FILE,
     state_partitions: int | None = None,
@@ -183,7 +189,7 @@ def ingest(
         checkpoint,
         starting=starting,
         first_start=first_start,
-        copy_horizon=copy_horizon if not topic.is_kafka else None,
+        drop_repeats=drop_repeats,
         source_options=source_options,
     )
     return land_json(
@@ -203,7 +209,7 @@ def ingest_with_quarantine(
     trigger: str | None = DEFAULT_TRIGGER,
     starting: str | DataFrame | dict = "latest",
     first_start=None,
-    copy_horizon: str | None = "2 hours",
+    drop_repeats: bool = True,
     source_options: dict | None = None,
     state_partitions: int | None = None,
 ) -> tuple[StreamingQuery, StreamingQuery]:
@@ -223,7 +229,7 @@ def ingest_with_quarantine(
         checkpoint,
         starting=starting,
         first_start=first_start,
-        copy_horizon=copy_horizon if not topic.is_kafka else None,
+        drop_repeats=drop_repeats,
         source_options=source_options,
     )
     judged = with_fault_reason(records, keep_event=True)

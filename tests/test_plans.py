@@ -18,7 +18,7 @@ def exchanges(plan: str) -> list[str]:
 
 def test_ingest_is_one_narrow_stage_without_copies(spark, sf001):
     out, cp = storage.new_folder(spark, "out"), storage.new_folder(spark, "cp")
-    query = ingest(spark, q.topic_of(sf001), out, cp, trigger=AVAILABLE_NOW, starting="earliest", copy_horizon=None)
+    query = ingest(spark, q.topic_of(sf001), out, cp, trigger=AVAILABLE_NOW, starting="earliest", drop_repeats=False)
     run_to_end(query)
     plan = query._jsq.explainInternal(False)
     assert not exchanges(plan)

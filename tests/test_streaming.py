@@ -9,12 +9,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from eventlane import storage
+from eventlane.operators import decode as dec
 from eventlane.operators import delivery
-from eventlane.schemas import RECORD
+from eventlane.schemas import COORDINATES, RECORD
 from eventlane.sources import landing
 from eventlane.sources.topic import Topic
 from eventlane.streaming import jobs
-from eventlane.streaming.ingest import AVAILABLE_NOW, CheckpointMismatch, ingest, read_landed, run_to_end
+from eventlane.streaming.ingest import AVAILABLE_NOW, CheckpointMismatch, ingest, ingest_records, read_landed, run_to_end
 
 T0 = dt.datetime(2026, 3, 2)
 
@@ -148,7 +149,7 @@ def test_windowed_counts_close_by_watermark(spark, work):
     from eventlane.streaming.ingest import ingest_records
 
     cp, out = work("cp"), work("out")
-    recs = ingest_records(spark, topic, cp, starting="earliest", copy_horizon=None)
+    recs = ingest_records(spark, topic, cp, starting="earliest", drop_repeats=False)
     run_to_end(jobs.write_stream(jobs.windowed_counts(recs), "parquet", out, cp, AVAILABLE_NOW))
     got = {r["window_start"]: r["events"] for r in spark.read.parquet(out).collect()}
     assert got[T0] == 2 and got[T0 + dt.timedelta(minutes=1)] == 1
@@ -164,7 +165,7 @@ def test_device_state_stream_merges_each_batch_once(spark, work):
     cp = work("cp")
 
     def elements():
-        recs = ingest_records(spark, topic, cp + "-src", starting="earliest", copy_horizon=None)
+        recs = ingest_records(spark, topic, cp + "-src", starting="earliest", drop_repeats=False)
         d = dec.with_event_time(dec.decode_records(recs, keep=["topic", "partition", "offset", "timestamp"]))
         return dec.flatten_devices(d, keep=["topic", "partition", "offset", "timestamp", "event_time"])
 
@@ -221,7 +222,7 @@ def test_event_id_dedupe_keeps_late_events_and_drops_retries(spark, work):
     cp, out = work("cp"), work("out")
 
     def run():
-        recs = ingest_records(spark, topic, cp + "-src", starting="earliest", copy_horizon=None)
+        recs = ingest_records(spark, topic, cp + "-src", starting="earliest", drop_repeats=False)
         d = dec.decode_records(recs, keep=["topic", "partition", "offset", "timestamp"])
         run_to_end(jobs.write_stream(jobs.dedupe_by_event_id(d), "parquet", out, cp, AVAILABLE_NOW))
 
@@ -302,3 +303,52 @@ def test_half_written_marks_are_ignored_and_kept(spark, work):
     run_to_end(ingest(spark, topic, out, cp, trigger=AVAILABLE_NOW, starting="latest", first_start=first_start))
     assert landed_ids(spark, out) == ids(range(5, 10))
     assert os.path.exists(partial)
+
+
+def _split_topic(spark, sf001, folder):
+    """The topic in one file for each partition, as separate exports leave it,
+    so that a bounded read takes up old records after new ones."""
+    rows = spark.read.parquet(f"{sf001}/topic_records.parquet").filter("topic = 'device-events'")
+    for (p,) in rows.select("partition").distinct().orderBy("partition").collect():
+        rows.filter(F.col("partition") == p).coalesce(1).write.mode("append").parquet(folder)
+    return Topic(name="device-events", path=folder), rows
+
+
+def test_ingest_in_many_batches_and_after_a_restart_loses_nothing(spark, sf001, work):
+    topic, rows = _split_topic(spark, sf001, work("split"))
+    out, cp = work("out"), work("cp")
+    one_file = {"maxFilesPerTrigger": "1"}
+    run_to_end(ingest(spark, topic, out, cp, trigger="available-now", starting="earliest", source_options=one_file))
+    distinct = rows.select("topic", "partition", "offset").distinct().count()
+    assert read_landed(spark, out).count() == distinct
+    # A partition that arrives days behind the others, after a stop.
+    late = rows.limit(20).withColumns({"partition": F.lit(999), "timestamp": F.col("timestamp") - F.expr("interval 9 days")})
+    late = late.withColumn("offset", F.monotonically_increasing_id())
+    late.coalesce(1).write.mode("append").parquet(topic.path)
+    run_to_end(ingest(spark, topic, out, cp, trigger="available-now", starting="earliest", source_options=one_file))
+    assert read_landed(spark, out).count() == distinct + 20
+
+
+def test_retry_removal_keeps_every_first_sighting_in_many_batches(spark, sf001, work):
+    topic, rows = _split_topic(spark, sf001, work("retries"))
+    counts = []
+    for options in ({}, {"maxFilesPerTrigger": "1"}):
+        cp, out = work("cp"), work("out")
+        recs = ingest_records(spark, topic, cp, starting="earliest", drop_repeats=False, source_options=options)
+        decoded = dec.decode_records(recs, keep=[*COORDINATES, "timestamp"])
+        run_to_end(jobs.write_stream(jobs.dedupe_by_event_id(decoded), "parquet", out, cp, "available-now"))
+        counts.append(spark.read.parquet(out).count())
+    assert counts[0] == counts[1] > 0
+
+
+def test_files_listed_before_their_log_entry_are_delivered_once(spark, sf001, work):
+    listing = spark.read.parquet(f"{sf001}/sink_files.parquet")
+    is_log = F.col("path").contains("/_spark_metadata/")
+    manifest, seen, store = work("manifest"), work("listing"), work("store")
+    for batch, part in enumerate((~is_log, is_log, is_log)):  # the last adds nothing new
+        listing.filter(part).write.mode("append").parquet(seen)
+        due = jobs.undelivered(spark.read.parquet(seen).dropDuplicates(["path"]), manifest)
+        delivery.publish_files(due, store).write.parquet(f"{manifest}/batch={batch}")
+    paths = [r.path for r in spark.read.option("recursiveFileLookup", "true").parquet(manifest).select("path").collect()]
+    want = [r.path for r in landing.committed_files(listing).select("path").collect()]
+    assert sorted(paths) == sorted(want) and want
