@@ -18,6 +18,8 @@ all its pairs.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -105,6 +107,23 @@ def join_keys(s: np.ndarray, first: np.ndarray, percent: int) -> tuple[np.ndarra
     return keys[order], np.searchsorted(rows[order], np.arange(len(n) + 1))
 
 
+def sketches(s: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """Each row's sketch: whether an odd number of its shingles fall in a cell,
+    for 512 cells, as eight 64-bit words."""
+    rows = len(first) - 1
+    cell = scan.spread(first) * _CELLS + (s % np.uint64(_CELLS)).astype(np.int64)
+    odd = (np.bincount(cell, minlength=rows * _CELLS) & 1).astype(np.uint8)
+    return np.packbits(odd.reshape(rows, _CELLS), axis=1).view(np.uint64)
+
+
+def _near(sketch: np.ndarray, n: np.ndarray, i: int, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """For rows in order of size: which of those after row ``i`` may be linked
+    to it, and in how many bits they differ, up to the last of like size."""
+    end = int(np.searchsorted(n, 100 * n[i] // percent, "right"))
+    apart = np.bitwise_count(sketch[i + 1 : end] ^ sketch[i]).sum(1, dtype=np.int64)
+    return apart * (100 + percent) <= (n[i + 1 : end] + n[i]) * (100 - percent), apart
+
+
 def _groups(offsets: np.ndarray):
     for lo, hi in scan.row_groups(offsets, _GROUP_BYTES):
         for at in range(lo, hi, 1 << _ROW_BITS):
@@ -137,13 +156,14 @@ def _sketched(rows: DataFrame, size: int, percent: int) -> DataFrame:
                         batch.column(1).slice(lo, hi - lo),
                         pa.array(n.astype(np.int64)),
                         pa.array(same.view(np.int64)),
+                        pa.array([x.tobytes() for x in sketches(s, first)], pa.binary()),
                         pa.ListArray.from_arrays(pa.array(at), pa.array(keys)),
                     ],
-                    names=["id", "content", "n", "same", "keys"],
+                    names=["id", "content", "n", "same", "sketch", "keys"],
                 )
 
     kind = rows.schema["id"].dataType.simpleString()
-    return rows.mapInArrow(run, f"id {kind}, content long, n long, same long, keys array<long>")
+    return rows.mapInArrow(run, f"id {kind}, content long, n long, same long, sketch binary, keys array<long>")
 
 
 def _tree_links(node: np.ndarray, s: np.ndarray, first: np.ndarray, percent: int) -> tuple[list, list]:
@@ -151,18 +171,12 @@ def _tree_links(node: np.ndarray, s: np.ndarray, first: np.ndarray, percent: int
     ``node`` with the least of those it is connected to here."""
     n = np.diff(first)
     order = np.argsort(n, kind="stable")
+    sketch = sketches(s, first)[order]
     node, n, sets = node[order], n[order], [s[first[i] : first[i + 1]] for i in order]
-    owner = np.repeat(np.arange(len(n)), n)
-    cell = (np.concatenate(sets) % np.uint64(_CELLS)).astype(np.int64)
-    odd = np.bincount(owner * _CELLS + cell, minlength=len(n) * _CELLS).reshape(-1, _CELLS) & 1
-    sketch = np.packbits(odd.astype(np.uint8), axis=1).view(np.uint64)
     label = np.arange(len(n))
     for i in range(len(n) - 1):
-        end = int(np.searchsorted(n, 100 * n[i] // percent, "right"))
-        apart = np.bitwise_count(sketch[i + 1 : end] ^ sketch[i]).sum(1, dtype=np.int64)
-        near = apart * (100 + percent) <= (n[i + 1 : end] + n[i]) * (100 - percent)
-        near &= label[i + 1 : end] != label[i]
-        close = np.flatnonzero(near)
+        near, apart = _near(sketch, n, i, percent)
+        close = np.flatnonzero(near & (label[i + 1 : i + 1 + len(near)] != label[i]))
         for j in close[np.argsort(apart[close], kind="stable")] + i + 1:
             if label[i] != label[j]:
                 both = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
@@ -174,41 +188,75 @@ def _tree_links(node: np.ndarray, s: np.ndarray, first: np.ndarray, percent: int
     return node[joined].tolist(), least[label][joined].tolist()
 
 
-def _links(grouped: DataFrame, size: int, percent: int) -> DataFrame:
-    """Links within groups. The rows of a group follow one another."""
+def _whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table, list[tuple[int, int]]]]:
+    """Tables of whole groups and the rows of each group of two or more, from
+    batches in which the rows of a group follow one another."""
+
+    def table(parts: list[pa.RecordBatch]) -> tuple[pa.Table, list[tuple[int, int]]]:
+        whole = pa.Table.from_batches(parts).combine_chunks()
+        group = whole["group"].to_numpy()
+        cuts = np.flatnonzero(np.append(True, group[1:] != group[:-1])).tolist()
+        return whole, [(lo, hi) for lo, hi in zip(cuts, [*cuts[1:], len(group)]) if hi - lo > 1]
+
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        if batch.num_rows:
+            group = batch.column(0).to_numpy()
+            cut = int(np.searchsorted(group, group[-1], "left"))  # the last group may go on in the next batch
+            if cut or (held and held[-1].column(0)[0].as_py() != group[0]):
+                yield table([*held, batch.slice(0, cut)])
+                held = []
+            held.append(batch.slice(cut))
+    if held:
+        yield table(held)
+
+
+def _with_partner(grouped: DataFrame, percent: int) -> DataFrame:
+    """The members of groups whose sketch is near enough to that of another."""
 
     def run(batches):
-        held: list[pa.RecordBatch] = []
+        for table, groups in _whole_groups(batches):
+            n = table["n"].to_numpy()
+            sketch = np.frombuffer(b"".join(table["sketch"].to_pylist()), np.uint64).reshape(-1, _CELLS // 64)
+            found = np.zeros(len(n), bool)
+            for lo, hi in groups:
+                order = np.argsort(n[lo:hi], kind="stable")
+                size, cells, paired = n[lo:hi][order], sketch[lo:hi][order], np.zeros(hi - lo, bool)
+                for i in range(hi - lo - 1):
+                    near, _ = _near(cells, size, i, percent)
+                    paired[i] |= near.any()
+                    paired[i + 1 : i + 1 + len(near)] |= near
+                found[lo:hi][order] = paired
+            kept = table.select(["group", "node", "id", "content"]).filter(pa.array(found))
+            yield from kept.to_batches()
+
+    schema = grouped.select("group", "node", "id", "content").schema
+    return grouped.select("group", "node", "id", "content", "n", "sketch").mapInArrow(run, schema)
+
 
-        def links(table: pa.Table) -> pa.RecordBatch:
-            table = table.combine_chunks()
-            group, node = table["group"].to_numpy(), table["node"].to_numpy()
+def _links(grouped: DataFrame, size: int, percent: int) -> DataFrame:
+    """Links within groups."""
+
+    def run(batches):
+        for table, groups in _whole_groups(batches):
+            node = table["node"].to_numpy()
             data, offsets = scan.utf8(table["text"].chunk(0))
-            parts = [shingle_sets(data, offsets[lo : hi + 1], size) for lo, hi in _groups(offsets)]
-            s = np.concatenate([p[0] for p in parts])
-            first = np.append(0, np.cumsum(np.concatenate([np.diff(p[1]) for p in parts])))
-            cuts = np.flatnonzero(np.append(True, group[1:] != group[:-1])).tolist()
             a, b = [], []
-            for lo, hi in zip(cuts, [*cuts[1:], len(group)]):
-                if hi - lo > 1:
-                    found = _tree_links(node[lo:hi], s[first[lo] : first[hi]], first[lo : hi + 1] - first[lo], percent)
+            while groups:
+                begin, size_now = groups[0][0], 1
+                while size_now < len(groups) and offsets[groups[size_now][1]] - offsets[begin] <= 4 * _GROUP_BYTES:
+                    size_now += 1
+                now, groups = groups[:size_now], groups[size_now:]
+                rows = offsets[begin : now[-1][1] + 1]
+                parts = [shingle_sets(data, rows[lo : hi + 1], size) for lo, hi in _groups(rows)]
+                s = np.concatenate([p[0] for p in parts])
+                first = np.append(0, np.cumsum(np.concatenate([np.diff(p[1]) for p in parts])))
+                for lo, hi in now:
+                    at = first[lo - begin : hi - begin + 1]
+                    found = _tree_links(node[lo:hi], s[at[0] : at[-1]], at - at[0], percent)
                     a += found[0]
                     b += found[1]
-            return pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])
-
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            group = batch.column(0).to_numpy()
-            cut = int(np.searchsorted(group, group[-1], "left"))  # the last group may go on in the next batch
-            if held and (cut or held[-1].column(0)[0].as_py() != group[0]):
-                yield links(pa.Table.from_batches([*held, batch.slice(0, cut)]))
-                held = []
-            elif cut:
-                yield links(pa.Table.from_batches([batch.slice(0, cut)]))
-            held.append(batch.slice(cut))
-        if held:
-            yield links(pa.Table.from_batches(held))
+            yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])
 
     return grouped.select("group", "node", "text").mapInArrow(run, "a long, b long")
 
@@ -234,9 +282,9 @@ def components(docs: DataFrame, words: int, percent: int, id_col: str = "doc_id"
     # Each document meets, in the group of the first document of each of its keys, all that share the key.
     member = keyed.join(staged(shared.select("key", "first"), "shared-keys"), "key").select("node", "first").distinct()
     # Equal sets are one node from here on, with one of the documents to stand for it.
-    sets = known.select("node", "same", "id", "content", "n")
-    member = member.join(sets, "node").groupBy("first", "same").agg(F.min(F.struct("node", "id", "content", "n")).alias("m"))
-    member = staged(member.select("first", F.col("same").alias("node"), "m.id", "m.content", "m.n"), "groups")
+    sets = known.select("node", "same", "id", "content", "n", "sketch")
+    member = member.join(sets, "node").groupBy("first", "same").agg(F.min(F.struct("node", "id", "content", "n", "sketch")).alias("m"))
+    member = staged(member.select("first", F.col("same").alias("node"), "m.id", "m.content", "m.n", "m.sketch"), "groups")
     size = member.groupBy("first").agg(F.sum("n").alias("total"), F.count(F.lit(1)).alias("members"))
     size = staged(size.where(F.col("members") > 1), "group-sizes")
     # A group too large for one task is dealt into blocks, and each pair of blocks is a group.
@@ -246,7 +294,9 @@ def components(docs: DataFrame, words: int, percent: int, id_col: str = "doc_id"
     member = member.join(size.select("first", blocks.alias("blocks")), "first").withColumn("own", own)
     member = member.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     group = F.xxhash64("first", F.least("own", "other"), F.greatest("own", "other"))
-    member = member.select("node", "id", "content", group.alias("group"))
+    member = member.select("node", "id", "content", "n", "sketch", group.alias("group"))
+    # Sketches alone rule out most who share a part by chance, before any text is moved.
+    member = _with_partner(member.repartition("group").sortWithinPartitions("group"), percent)
     member = staged(member, "group-members")
     near = F.broadcast(id_buckets(member, "content"))
     grouped = rows.join(near, bucket(F.col("content")) == near["_bucket"], "left_semi").alias("r").join(
