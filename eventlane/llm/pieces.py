@@ -19,6 +19,7 @@ from eventlane.llm import scan
 
 #: Pieces held by a worker; a full table is begun anew, which changes no result.
 MOST_PIECES = 1_500_000
+_AT_ONCE = 10_000
 
 # Last bytes that white space beyond ASCII may end in, and the bytes before them.
 _LAST = np.zeros(256, bool)
@@ -73,8 +74,11 @@ class PieceTable:
         return i, (self.key[i] == keys if len(self.key) else np.zeros(len(keys), bool))
 
     def _learn(self, data: np.ndarray, start: np.ndarray, end: np.ndarray, keys: np.ndarray) -> None:
-        texts = [data[s:e].tobytes().decode("utf-8", "replace") for s, e in zip(start.tolist(), end.tolist())]
-        ids = [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        ids: list[list[int]] = []
+        for i in range(0, len(start), _AT_ONCE):  # the library's encodings take far more memory than their ids
+            spans = zip(start[i : i + _AT_ONCE].tolist(), end[i : i + _AT_ONCE].tolist())
+            texts = [data[s:e].tobytes().decode("utf-8", "replace") for s, e in spans]
+            ids += [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
         size = np.fromiter(map(len, ids), np.int64, len(ids))
         at = len(self.ids) + np.cumsum(size) - size
         self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(ids), np.uint32, int(size.sum()))])
