@@ -12,7 +12,7 @@ from eventlane.functions.codec import (
     payload_text,
     utf8_text,
 )
-from eventlane.functions.ids import event_id, pick, random_event_id, seeded_hash, sequence_offset
+from eventlane.functions.ids import event_id, pick, seeded_hash, sequence_offset
 from eventlane.functions.times import event_time_text, parse_event_time
 
 __all__ = [
@@ -33,7 +33,6 @@ __all__ = [
     "parse_event_time",
     "payload_text",
     "pick",
-    "random_event_id",
     "seeded_hash",
     "sequence_offset",
     "time_ok",

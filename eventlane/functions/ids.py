@@ -29,11 +29,6 @@ def event_id(key: Column) -> Column:
     )
 
 
-def random_event_id() -> Column:
-    """A fresh random UUID per row, as the legacy device producer makes them."""
-    return F.expr("uuid()")
-
-
 def seeded_hash(seed: int, field: str, key: Column) -> Column:
     """An integer from the first 8 hex digits of ``md5("<seed>:<field>:<key>")``."""
     text = F.concat_ws(":", F.lit(str(seed)), F.lit(field), key.cast("string"))

@@ -19,13 +19,6 @@ from eventlane.schemas import COORDINATES, EVENT
 from eventlane.sources.topic import collapse_copies
 
 
-def expand_struct(df: DataFrame, col: str, keep: list[str] | None = None) -> DataFrame:
-    """Lift a struct column's fields to top-level columns, one level only
-    (nested structs such as ``data`` stay nested), after the ``keep`` columns."""
-    fields = df.schema[col].dataType.fieldNames()
-    return df.select(*(keep or []), *[F.col(col)[f].alias(f) for f in fields])
-
-
 def decode_records(records: DataFrame, schema: T.StructType = EVENT, keep: list[str] | None = None) -> DataFrame:
     """Coordinates (plus ``keep`` columns) and the decoded event fields.
 
@@ -126,23 +119,27 @@ def object_keys(records: DataFrame) -> DataFrame:
     object; ``device`` for the object elements of a devices list), one row
     per (record, level, key).
 
-    The payload is parsed for its own keys and for the text of ``data``; the
-    ``data`` text (much smaller) is parsed for its keys and list elements.
-    A generator keeps the optimizer from copying these parses into the
-    filter that follows."""
+    ``data`` and the elements are read as maps, which only objects fit: a text
+    that itself holds an object has no keys. A list that also has elements of
+    other kinds fits no such type and is read element by element. A generator
+    keeps the optimizer from copying these parses into the filter that follows."""
     text = fx.payload_text("value")
-    data_text = F.get_json_object(text, "$.data")
+    data = F.from_json(text, "data map<string, string>")["data"]
+
+    def devices(kind: str):
+        return F.from_json(text, f"data struct<devices: array<{kind}>>")["data"]["devices"]
+
+    objects = F.transform(devices("map<string, string>"), F.map_keys)
+    device_keys = F.coalesce(objects, F.transform(devices("string"), F.json_object_keys))
     staged = records.select(
         *COORDINATES,
         F.inline(F.array(F.struct(fx.is_json_object(text).alias("_obj"), F.json_object_keys(text).alias("_top"),
-                                  data_text.alias("_data")))),
+                                  F.map_keys(data).alias("_data"), device_keys.alias("_devices")))),
     )
-    elements = F.from_json(F.get_json_object("_data", "$.devices"), T.ArrayType(T.StringType()))
-    device_keys = F.flatten(F.transform(elements, lambda e: F.coalesce(F.json_object_keys(e), F.array())))
     levels = F.array(
         F.struct(F.lit("event").alias("level"), F.col("_top").alias("keys")),
-        F.struct(F.lit("data").alias("level"), F.json_object_keys("_data").alias("keys")),
-        F.struct(F.lit("device").alias("level"), device_keys.alias("keys")),
+        F.struct(F.lit("data").alias("level"), F.col("_data").alias("keys")),
+        F.struct(F.lit("device").alias("level"), F.flatten(F.filter("_devices", F.isnotnull)).alias("keys")),
     )
     leveled = staged.filter("_obj").select(*COORDINATES, F.inline(F.array(F.struct(levels.alias("_levels")))))
     per_level = collapse_copies(leveled).select(*COORDINATES, F.explode("_levels").alias("_l"))

@@ -72,35 +72,21 @@ GAP_BUCKET = 1 << 20
 def offset_gaps(records: DataFrame, bucket: int = GAP_BUCKET) -> DataFrame:
     """Every maximal run of absent offsets inside each partition's range.
 
-    A gap starts at ``o + 1`` for a present ``o`` whose successor is absent,
-    and ends at the next present offset ``e`` (whose predecessor is absent).
-    Both sets come from anti-joins keyed on the offset itself, so the work
-    spreads evenly even when one partition holds most records. In offset
-    order the points alternate start, end, start, end; each start pairs with
-    the next point. To keep every window small, points are grouped into
-    buckets of ``bucket`` offsets: a start pairs with the next point of its
-    bucket, or, when its gap crosses the bucket's end, with the first point
-    of the next non-empty bucket, read from a per-bucket summary.
+    Offsets are compared with the next present one within buckets of ``bucket``
+    offsets, so that the work spreads evenly even when one partition holds most
+    records. Gaps between buckets come from each bucket's least and greatest
+    offset. Copies of a record need not be dropped: an offset that follows
+    itself leaves no gap.
     """
     part = ["topic", "partition"]
-    offs = records.select(*COORDINATES).distinct()
-    bounds = offs.groupBy(*part).agg(F.min("offset").alias("_lo"), F.max("offset").alias("_hi"))
-    nxt = offs.select(*part, (F.col("offset") + 1).alias("offset"))
-    prv = offs.select(*part, (F.col("offset") - 1).alias("offset"))
-    starts = nxt.join(offs, COORDINATES, "left_anti").join(bounds, part).filter(F.col("offset") < F.col("_hi"))
-    ends = prv.join(offs, COORDINATES, "left_anti").join(bounds, part).filter(F.col("offset") > F.col("_lo"))
-    points = starts.select(*part, F.col("offset").alias("v"), F.lit(True).alias("is_start")).unionByName(
-        ends.select(*part, (F.col("offset") + 1).alias("v"), F.lit(False).alias("is_start"))
-    ).withColumn("b", F.floor(F.col("v") / F.lit(bucket)))
-    in_bucket = Window.partitionBy(*part, "b").orderBy("v")
-    paired = points.withColumn("_next", F.lead("v").over(in_bucket)).filter("is_start")
-    firsts = points.groupBy(*part, "b").agg(F.min("v").alias("_first"))
-    later = Window.partitionBy(*part).orderBy("b")
-    follow = firsts.select(*part, "b", F.lead("_first").over(later).alias("_carry"))
-    gaps = paired.join(follow, part + ["b"], "left").select(
-        *part, F.col("v").alias("gap_start"), F.coalesce("_next", "_carry").alias("gap_end")
-    )
-    return gaps.select(*part, "gap_start", "gap_end", (F.col("gap_end") - F.col("gap_start")).alias("size"))
+    offs = records.select(*COORDINATES, F.floor(F.col("offset") / F.lit(bucket)).alias("_b"))
+    in_bucket = Window.partitionBy(*part, "_b").orderBy("offset")
+    inner = offs.select(*part, F.col("offset").alias("_o"), F.lead("offset").over(in_bucket).alias("gap_end"))
+    ends = offs.groupBy(*part, "_b").agg(F.min("offset").alias("_lo"), F.max("offset").alias("_o"))
+    between = ends.select(*part, "_o", F.lead("_lo").over(Window.partitionBy(*part).orderBy("_b")).alias("gap_end"))
+    gaps = inner.unionByName(between).filter(F.col("gap_end") > F.col("_o") + 1)
+    start = F.col("_o") + 1
+    return gaps.select(*part, start.alias("gap_start"), "gap_end", (F.col("gap_end") - start).alias("size"))
 
 
 def hot_keys(records: DataFrame, k: int = 10) -> DataFrame:
@@ -167,20 +153,19 @@ def duplicate_event_ids(decoded_with_value: DataFrame) -> DataFrame:
     )
     return agg.filter(F.col("copies") >= 2)
 
+
 def dedupe_retries(decoded: DataFrame) -> DataFrame:
     """Among records sharing a non-null eventId keep the earliest (record time,
     then partition, then offset); keep every record without an eventId.
 
-    ``min_by`` is a partial aggregate, so a hot eventId is reduced map-side
-    instead of being gathered into one task.
+    Copies of a record may be present: they share its eventId, or without one
+    its coordinates, so one aggregate drops both. ``min_by`` is combined
+    map-side, so a hot eventId is not gathered into one task.
     """
     cols = COORDINATES + EVENT_FIELDS
-    order = F.struct("timestamp", "partition", "offset")
-    decoded = collapse_copies(decoded.select(*cols, "timestamp"))
-    keyed = decoded.filter(F.col("eventId").isNotNull())
-    kept = keyed.groupBy("eventId").agg(F.min_by(F.struct(*[c for c in cols if c != "eventId"]), order).alias("_r"))
-    kept = kept.select(*[F.col("eventId") if c == "eventId" else F.col("_r")[c].alias(c) for c in cols])
-    return kept.unionByName(decoded.filter(F.col("eventId").isNull()).select(*cols))
+    own = F.when(F.col("eventId").isNull(), F.struct(*COORDINATES)).alias("_own")
+    first = F.min_by(F.struct(*cols), F.struct("timestamp", "partition", "offset")).alias("_r")
+    return decoded.groupBy("eventId", own).agg(first).select("_r.*")
 
 
 def events_per_minute(records: DataFrame) -> DataFrame:
@@ -234,6 +219,37 @@ def device_daily_activity(decoded_with_ts: DataFrame) -> DataFrame:
         F.max("timestamp").alias("last_seen"),
     )
 
+
+def device_sessions(decoded_with_ts: DataFrame, gap_seconds: float = 6 * 3600.0) -> DataFrame:
+    """Per deviceId, its periods of activity and the silence after each. A
+    period ends where the device's next record comes more than ``gap_seconds``
+    later.
+
+    Records are first summed up by device and stretch of time no longer than
+    the gap. No period can end within a stretch, so only these few sums are
+    put in order for each device, however many records it has.
+    """
+    gap = max(1, round(gap_seconds * 1_000_000))
+    per = collapse_copies(decoded_with_ts.select(*COORDINATES, "timestamp", _device_ids(decoded_with_ts).alias("_ids")))
+    seen = per.select(F.unix_micros("timestamp").alias("_t"), F.explode("_ids").alias("deviceId"))
+    sums = seen.groupBy("deviceId", F.floor(F.col("_t") / F.lit(gap)).alias("_stretch")).agg(
+        F.min("_t").alias("_from"), F.max("_t").alias("_to"), F.count(F.lit(1)).alias("_n")
+    )
+    in_time = Window.partitionBy("deviceId").orderBy("_from")
+    begins = F.coalesce(F.col("_from") - F.lag("_to").over(in_time) > F.lit(round(gap_seconds * 1_000_000)), F.lit(False))
+    numbered = sums.withColumn("_begins", begins.cast("int")).withColumn("_session", F.sum("_begins").over(in_time))
+    sessions = numbered.groupBy("deviceId", "_session").agg(
+        F.min("_from").alias("_from"), F.max("_to").alias("_to"), F.sum("_n").alias("events")
+    )
+    return sessions.select(
+        "deviceId",
+        F.timestamp_micros("_from").alias("session_start"),
+        F.timestamp_micros("_to").alias("session_end"),
+        "events",
+        ((F.lead("_from").over(in_time) - F.col("_to")) / F.lit(1_000_000.0)).alias("silence_seconds"),
+    )
+
+
 def device_clock_skew(decoded_with_ts: DataFrame, late_after_seconds: float = 3600.0) -> DataFrame:
     """Per deviceId, how its events' own times compare with their arrival on
     the topic: events with a readable event time (a record counts once per

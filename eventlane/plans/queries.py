@@ -2,7 +2,8 @@
 
 Each function takes a session and the folder holding the tables
 (``topic_records``, ``sink_files``, ``checkpoint_files``, ``object_listing``,
-``device_readings``, ``events`` as ``<name>.parquet``) and returns a
+``device_readings``, ``events``, ``query_progress``, ``delivery_manifests`` as
+``<name>.parquet``) and returns a
 DataFrame. Streaming jobs run bounded (available-now) into new working folders
 under the session's checkpoint folder and return what they landed, read back
 by directory.
@@ -18,9 +19,9 @@ from eventlane import functions as fx
 from eventlane import storage
 from eventlane.operators import checkpoints as ckpt
 from eventlane.operators import decode as dec
-from eventlane.operators import delivery, produce, reports
+from eventlane.operators import delivery, monitoring, produce, reports
 from eventlane.operators.device_state import DeviceStateTable
-from eventlane.schemas import COORDINATES, EVENT_FIELDS, FILE_LISTING, event_schema
+from eventlane.schemas import COORDINATES, EVENT_FIELDS, FILE_LISTING, RECORD, event_schema
 from eventlane.sources import landing
 from eventlane.sources.tables import read_table, stream_table, table_path
 from eventlane.sources.topic import Topic, collapse_copies, distinct_records, publish, read_topic
@@ -109,7 +110,7 @@ def decode_events_typed(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def flatten_devices(spark: SparkSession, sf_dir: str) -> DataFrame:
     """One row per reported device element."""
-    return dec.flatten_devices(decoded(spark, sf_dir, keep=COORDINATES))
+    return collapse_copies(dec.flatten_devices(decoded_rows(spark, sf_dir)))
 
 
 def normalize_event_time(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -216,7 +217,7 @@ def duplicate_event_ids(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def dedupe_producer_retries(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each device event once, the earliest of its retries, written as a table."""
-    return _write_table(reports.dedupe_retries(decoded(spark, sf_dir, keep=COORDINATES + ["timestamp"])), "deduplicated")
+    return _write_table(reports.dedupe_retries(decoded_rows(spark, sf_dir, keep=COORDINATES + ["timestamp"])), "deduplicated")
 
 
 def events_per_minute(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -239,6 +240,11 @@ def device_daily_activity(spark: SparkSession, sf_dir: str) -> DataFrame:
     return reports.device_daily_activity(decoded_rows(spark, sf_dir, keep=COORDINATES + ["timestamp"]))
 
 
+def device_sessions(spark: SparkSession, sf_dir: str, gap_seconds: float = 6 * 3600.0) -> DataFrame:
+    """Per device, its periods of activity and the silences between them."""
+    return reports.device_sessions(decoded_rows(spark, sf_dir, keep=COORDINATES + ["timestamp"]), gap_seconds)
+
+
 def distinct_devices_per_day_approx(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per UTC day, a sketch estimate of distinct reporting devices."""
     return reports.distinct_devices_per_day(decoded_rows(spark, sf_dir, keep=COORDINATES + ["timestamp"]))
@@ -356,9 +362,30 @@ def consumer_lag(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def consumer_group_progress(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Committed and end offsets that running queries reported over time, and
+    whether their lag grows."""
+    return monitoring.query_progress(read_table(spark, sf_dir, "query_progress"))
+
+
+def ingest_wait_report(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How long records wait on the topic until a running query reads them."""
+    return monitoring.ingest_wait(read_table(spark, sf_dir, "topic_records"), read_table(spark, sf_dir, "query_progress"))
+
+
+def landing_completeness(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Events that landed less or more often than the topic holds them."""
+    return monitoring.landing_completeness(decoded_rows(spark, sf_dir), landed_events(spark, sf_dir))
+
+
 # ---------------------------------------------------------------- delivery
 
 
+def delivery_manifest_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Manifests of several delivery runs against the container listing."""
+    return monitoring.manifest_audit(read_table(spark, sf_dir, "delivery_manifests"), read_table(spark, sf_dir, "object_listing"))
+
+
 def reconcile_delivery(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Committed files against the delivery container: ok, differs, missing or extra."""
     return delivery.reconcile(committed(spark, sf_dir), read_table(spark, sf_dir, "object_listing"), CONTAINER)
@@ -423,6 +450,13 @@ def ingest_available_now(spark: SparkSession, sf_dir: str) -> DataFrame:
     return read_landed(spark, out)
 
 
+def archive_topic(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every record of every topic kept unchanged in an archive by day."""
+    out, cp = storage.new_folder(spark, "archive"), storage.new_folder(spark, "archive-checkpoint")
+    run_to_end(jobs.archive(stream_table(spark, sf_dir, "topic_records", RECORD), out, cp, AVAILABLE_NOW, state_partitions(spark)))
+    return spark.read.schema(T.StructType([*RECORD, T.StructField("day", T.DateType())])).parquet(out)
+
+
 def ingest_from_latest(spark: SparkSession, sf_dir: str, first_start=None) -> DataFrame:
     """A new query that skips the backlog present at its first start.
 

@@ -51,11 +51,15 @@ def _offline_reader(spark: SparkSession, path: str, schema, stream: bool, option
 def kafka_source_options(topic: Topic, starting: str | dict = "earliest", headers: bool = False, extra: dict | None = None) -> dict:
     """Options for Spark's Kafka source: the caller's ``kafka.*`` settings,
     the subscription, the start position (``earliest``, ``latest`` or
-    per-partition offsets as Kafka's JSON form) and header reading."""
+    per-partition offsets as Kafka's JSON form) and header reading. A map of
+    offsets names the only partitions to read, so these are assigned: a
+    subscription would ask for an offset of every partition."""
     opts = dict(topic.kafka)
-    opts["subscribe"] = topic.name
     if isinstance(starting, dict):
+        opts["assign"] = json.dumps({topic.name: sorted(map(int, starting))})
         starting = json.dumps({topic.name: {str(k): int(v) for k, v in starting.items()}})
+    else:
+        opts["subscribe"] = topic.name
     opts["startingOffsets"] = starting
     if headers:
         opts["includeHeaders"] = "true"

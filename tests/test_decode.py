@@ -192,10 +192,13 @@ def test_unknown_keys_per_level(spark):
         '{"eventId":"a","EventID":"b","firmware":1,"data":{"devices":[{"deviceId":1,"battery":3},null,{"battery":1}],"x":1}}',
         '{"eventId":"a","firmware":2,"firmware":3,"data":"flat"}',
         '{"data":{"devices":{"battery":1}}}',
+        '{"data":"{\\"y\\":1}"}',
+        '{"data":{"devices":["y",{"battery":2}]}}',
+        '{"data":{"devices":"[{\\"y\\":1}]"}}',
         "not json",
     ]
     got = {(r["level"], r["key_name"]): r["records"] for r in dec.unknown_keys(records_df(spark, payloads)).collect()}
-    assert got == {("event", "EventID"): 1, ("event", "firmware"): 2, ("data", "x"): 1, ("device", "battery"): 1}
+    assert got == {("event", "EventID"): 1, ("event", "firmware"): 2, ("data", "x"): 1, ("device", "battery"): 2}
 
 
 def test_decode_runs_once_per_record(spark):

@@ -2,6 +2,7 @@
 topics and landing folders built here."""
 
 import datetime as dt
+import json
 import os
 import uuid
 
@@ -253,7 +254,13 @@ def test_kafka_ingest_wiring_with_a_stand_in_reader(spark, work, monkeypatch):
             return self
 
         def load(self):
-            return self.reader.schema(RECORD).parquet(folder).filter(F.col("topic") == seen["subscribe"])
+            (topic, partitions), = json.loads(seen["assign"]).items()
+            first = json.loads(seen["startingOffsets"])[topic]
+            assert sorted(first) == sorted(map(str, partitions))
+            kept = F.lit(False)
+            for p in partitions:
+                kept |= (F.col("partition") == p) & (F.col("offset") >= first[str(p)])
+            return self.reader.schema(RECORD).parquet(folder).filter((F.col("topic") == topic) & kept)
 
     def fake_format(self, source):
         return StandIn(self) if source == "kafka" else real_format(self, source)
@@ -263,10 +270,23 @@ def test_kafka_ingest_wiring_with_a_stand_in_reader(spark, work, monkeypatch):
     out, cp = work("out"), work("cp")
     query = ingest(spark, topic, out, cp, trigger=AVAILABLE_NOW, starting={0: 6})
     run_to_end(query)
-    assert seen["subscribe"] == "device-events" and seen["kafka.bootstrap.servers"] == "broker:9092"
+    assert "subscribe" not in seen and seen["kafka.bootstrap.servers"] == "broker:9092"
     assert seen["startingOffsets"] == '{"device-events": {"0": 6}}'
     assert "Exchange" not in query._jsq.explainInternal(False)
-    assert landed_ids(spark, out) == ids(range(12))
+    assert landed_ids(spark, out) == ids([6, 9])
+
+
+def test_archive_keeps_every_record_once_and_serves_as_topic(spark, work):
+    topic, out, cp = work("topic"), work("archive"), work("cp")
+    for batch in (range(5, 9), range(0, 6)):  # older records and a copy come later
+        append(spark, topic, rows(batch) + rows(range(0, 2), topic="device-audit"))
+        run_to_end(jobs.archive(spark.readStream.schema(RECORD).parquet(topic), out, cp, AVAILABLE_NOW))
+    kept = spark.read.parquet(out)
+    want = spark.read.parquet(topic).distinct()
+    assert sorted(kept.select(want.columns).collect()) == sorted(want.collect())
+    landed = work("landed")
+    run_to_end(ingest(spark, Topic("device-events", out), landed, work("cp2"), trigger=AVAILABLE_NOW, starting="earliest"))
+    assert landed_ids(spark, landed) == ids(range(9))
 
 
 def test_reconcile_against_a_real_container(spark, work):
