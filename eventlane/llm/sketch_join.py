@@ -9,9 +9,10 @@ for each size band, and a document near a band's lower end joins the band
 below as well.
 
 Documents that share a part meet in the group of the first of them. There a
-sketch of one parity bit for each of 512 cells comes first: the number of bits
-in which two sketches differ is a lower bound on the shingles in just one of
-the documents. What passes is compared shingle by shingle, unless both are
+sketch of one parity bit for each of 512 or more cells comes first: the number
+of bits in which two sketches differ is a lower bound on the shingles in just
+one of the documents. A longer document has more cells, always a power of two
+times 512, so that its sketch folds to the length of a shorter one. What passes is compared shingle by shingle, unless both are
 already known to be connected, so a group yields links along a tree and never
 all its pairs.
 """
@@ -33,6 +34,7 @@ _GROUP_BYTES = 1 << 20
 _ROW_BITS = 12
 _HASH_BITS = 64 - _ROW_BITS
 _CELLS = 512
+_MOST_CELLS = 1 << 20
 #: Shingles in one group at most; larger groups are compared block by block.
 BLOCK_SHINGLES = 2_000_000
 
@@ -107,21 +109,31 @@ def join_keys(s: np.ndarray, first: np.ndarray, percent: int) -> tuple[np.ndarra
     return keys[order], np.searchsorted(rows[order], np.arange(len(n) + 1))
 
 
-def sketches(s: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """Each row's sketch: whether an odd number of its shingles fall in a cell,
-    for 512 cells, as eight 64-bit words."""
-    rows = len(first) - 1
-    cell = scan.spread(first) * _CELLS + (s % np.uint64(_CELLS)).astype(np.int64)
-    odd = (np.bincount(cell, minlength=rows * _CELLS) & 1).astype(np.uint8)
-    return np.packbits(odd.reshape(rows, _CELLS), axis=1).view(np.uint64)
-
-
-def _near(sketch: np.ndarray, n: np.ndarray, i: int, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """For rows in order of size: which of those after row ``i`` may be linked
-    to it, and in how many bits they differ, up to the last of like size."""
-    end = int(np.searchsorted(n, 100 * n[i] // percent, "right"))
-    apart = np.bitwise_count(sketch[i + 1 : end] ^ sketch[i]).sum(1, dtype=np.int64)
-    return apart * (100 + percent) <= (n[i + 1 : end] + n[i]) * (100 - percent), apart
+def sketches(s: np.ndarray, first: np.ndarray, percent: int) -> list[np.ndarray]:
+    """Each row's sketch as 64-bit words: whether an odd number of its shingles
+    fall in a cell. There are enough cells that the sketches of unrelated
+    documents differ in more bits than those of linked ones can."""
+    need = 3 * np.diff(first) * (100 - percent) / percent / _CELLS
+    cells = np.minimum(_CELLS << np.ceil(np.log2(np.maximum(need, 1))).astype(np.int64), _MOST_CELLS)
+    begin, owner = np.append(0, np.cumsum(cells)), scan.spread(first)
+    cell = begin[owner] + (s & (cells[owner] - 1).astype(np.uint64)).astype(np.int64)
+    odd = (np.bincount(cell, minlength=begin[-1]) & 1).astype(np.uint8)
+    return np.split(np.packbits(odd).view(np.uint64), begin[1:-1] // 64)
+
+
+def _near(sketch: list[np.ndarray], n: np.ndarray, percent: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """For rows in order of size, each row but the last with: which of those
+    after it may be linked to it, and in how many bits they differ, up to the
+    last of like size."""
+    width = np.array([len(x) for x in sketch])
+    for words in np.unique(width).tolist():
+        lo, hi = np.searchsorted(width, [words, words + 1]).tolist()
+        end = int(np.searchsorted(n, 100 * n[hi - 1] // percent, "right"))
+        cells = np.stack([np.bitwise_xor.reduce(x.reshape(-1, words), 0) for x in sketch[lo:end]])
+        for i in range(lo, min(hi, len(n) - 1)):
+            last = int(np.searchsorted(n, 100 * n[i] // percent, "right"))
+            apart = np.bitwise_count(cells[i + 1 - lo : last - lo] ^ cells[i - lo]).sum(1, dtype=np.int64)
+            yield i, apart * (100 + percent) <= (n[i + 1 : last] + n[i]) * (100 - percent), apart
 
 
 def _groups(offsets: np.ndarray):
@@ -156,7 +168,7 @@ def _sketched(rows: DataFrame, size: int, percent: int) -> DataFrame:
                         batch.column(1).slice(lo, hi - lo),
                         pa.array(n.astype(np.int64)),
                         pa.array(same.view(np.int64)),
-                        pa.array([x.tobytes() for x in sketches(s, first)], pa.binary()),
+                        pa.array([x.tobytes() for x in sketches(s, first, percent)], pa.binary()),
                         pa.ListArray.from_arrays(pa.array(at), pa.array(keys)),
                     ],
                     names=["id", "content", "n", "same", "sketch", "keys"],
@@ -171,11 +183,11 @@ def _tree_links(node: np.ndarray, s: np.ndarray, first: np.ndarray, percent: int
     ``node`` with the least of those it is connected to here."""
     n = np.diff(first)
     order = np.argsort(n, kind="stable")
-    sketch = sketches(s, first)[order]
+    sketch = sketches(s, first, percent)
+    sketch = [sketch[i] for i in order]
     node, n, sets = node[order], n[order], [s[first[i] : first[i + 1]] for i in order]
     label = np.arange(len(n))
-    for i in range(len(n) - 1):
-        near, apart = _near(sketch, n, i, percent)
+    for i, near, apart in _near(sketch, n, percent):
         close = np.flatnonzero(near & (label[i + 1 : i + 1 + len(near)] != label[i]))
         for j in close[np.argsort(apart[close], kind="stable")] + i + 1:
             if label[i] != label[j]:
@@ -217,13 +229,12 @@ def _with_partner(grouped: DataFrame, percent: int) -> DataFrame:
     def run(batches):
         for table, groups in _whole_groups(batches):
             n = table["n"].to_numpy()
-            sketch = np.frombuffer(b"".join(table["sketch"].to_pylist()), np.uint64).reshape(-1, _CELLS // 64)
+            sketch = [np.frombuffer(x, np.uint64) for x in table["sketch"].to_pylist()]
             found = np.zeros(len(n), bool)
             for lo, hi in groups:
                 order = np.argsort(n[lo:hi], kind="stable")
-                size, cells, paired = n[lo:hi][order], sketch[lo:hi][order], np.zeros(hi - lo, bool)
-                for i in range(hi - lo - 1):
-                    near, _ = _near(cells, size, i, percent)
+                paired = np.zeros(hi - lo, bool)
+                for i, near, _ in _near([sketch[lo + i] for i in order], n[lo:hi][order], percent):
                     paired[i] |= near.any()
                     paired[i + 1 : i + 1 + len(near)] |= near
                 found[lo:hi][order] = paired
