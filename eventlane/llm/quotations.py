@@ -88,19 +88,30 @@ def conversations(
 
 def _threads(parents: DataFrame) -> DataFrame:
     """Each reply's first ancestor and how many replies lie between. The
-    distance looked back doubles each round."""
-    now = parents.select("w", "o", F.col("up").alias("thread"), F.lit(1).cast("long").alias("depth"))
-    before = None
+    distance looked back doubles each round, and only replies whose chain goes
+    on take part in the next."""
+    replies = parents.select("w", F.col("o").alias("up"), F.lit(True).alias("going"))
+    first = parents.join(replies, ["w", "up"], "left").select(
+        "w",
+        "o",
+        F.col("up").alias("thread"),
+        F.lit(1).cast("long").alias("depth"),
+        F.coalesce("going", F.lit(False)).alias("going"),
+    )
+    moved, known = staged(first, "ancestors"), None
     while True:
-        now = staged(now, "ancestors")
-        total = now.agg(F.sum("depth")).first()[0]
-        if total == before:
-            return now
-        before = total
-        up = now.select("w", F.col("o").alias("thread"), F.col("thread").alias("_up"), F.col("depth").alias("_more"))
-        now = now.join(up, ["w", "thread"], "left").select(
+        going, done = moved.where("going"), moved.where("not going")
+        known = done if known is None else known.union(done)
+        if going.isEmpty():
+            return known.drop("going")
+        up = known.union(going).select(
             "w",
-            "o",
-            F.coalesce("_up", "thread").alias("thread"),
-            (F.col("depth") + F.coalesce("_more", F.lit(0))).alias("depth"),
+            F.col("o").alias("thread"),
+            F.col("thread").alias("_up"),
+            F.col("depth").alias("_more"),
+            F.col("going").alias("_going"),
+        )
+        further = going.join(up, ["w", "thread"]).select(
+            "w", "o", F.col("_up").alias("thread"), (F.col("depth") + F.col("_more")).alias("depth"), F.col("_going").alias("going")
         )
+        moved = staged(further, "ancestors")

@@ -236,6 +236,12 @@ def test_replies_find_what_they_quote(spark):
     }
 
 
+def test_long_chains_of_replies(spark):
+    chain = [(c, i, "u", f"say {c} {i}" + (f"\n> say {c} {i - 1}" if i else "")) for c, n in ((1, 21), (2, 2), (3, 1)) for i in range(n)]
+    found = quotations.conversations(spark.createDataFrame(chain, "conv_id long, turn long, role string, text string"))
+    assert sorted((r["conv_id"], r["turn"], r["thread"], r["depth"]) for r in found.collect()) == [(c, i, 0, i) for c, i, *_ in chain]
+
+
 def test_empty_tables_give_empty_results(spark, no_docs, tokenizer_dir):
     path, folder = f"{tokenizer_dir}/word_bpe_49k.json", lambda: storage.new_folder(spark, "test-empty")
     items = spark.createDataFrame([], "item_id string, text string")
