@@ -6,11 +6,13 @@ partition, offset and position. ``updates`` counts the elements merged in.
 Because the choice is a total order and counts add up, merging inputs in any
 split and order gives the same table.
 
-The table is a folder of versions plus a small log of merged batch ids, so a
-rerun of a batch already merged (a retried streaming batch, say) leaves the
-table unchanged. Each merge writes a complete new version into a folder of
-its own; readers take the newest version the log names, so a version left
-half-written by a crash is never read and never needs deleting.
+The table is a folder of parts and a log of the batches merged. A merge writes
+only the devices of its batch, as a part of its own; readers combine the parts
+that the log names. Once there are many, they are combined into one, and a new
+log begins that holds what the old one said in a single file. So a merge costs
+as much as its batch, not as much as the table. A batch that is merged again
+(a retried streaming batch, say) changes nothing, and what a crash left behind
+is in no log, so it is never read and never needs deleting.
 """
 
 from __future__ import annotations
@@ -23,6 +25,7 @@ from pyspark.sql import functions as F
 from eventlane import storage
 
 STATE_COLUMNS = ["deviceId", "name", "age", "event_time", "updates"]
+_LOG = "batch_id string, part string"
 
 
 def latest_per_device(elements: DataFrame) -> DataFrame:
@@ -65,58 +68,64 @@ def combine(states: DataFrame) -> DataFrame:
 
 
 class DeviceStateTable:
-    """A device-state table stored at ``path``. One writer merges at a time
-    (a streaming query's batches are sequential); readers may run any time."""
+    """A device-state table stored at ``path``, in at most ``most_parts``
+    parts. One writer merges at a time (a streaming query's batches are
+    sequential); readers may run any time."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, most_parts: int = 50):
         self.spark = spark
         self.path = path.rstrip("/")
-        self.log_path = f"{self.path}/_merges"
-
-    def _log(self) -> DataFrame | None:
-        if not storage.exists(self.spark, self.log_path):
-            return None
-        return self.spark.read.parquet(self.log_path)
-
-    def merged(self, batch_id: str) -> bool:
-        log = self._log()
-        return log is not None and log.filter(F.col("batch_id") == batch_id).limit(1).count() > 0
-
-    def _current_folder(self) -> str | None:
-        log = self._log()
-        if log is None:
-            return None
-        row = log.orderBy(F.col("version").desc()).select("folder").first()
-        return None if row is None else row[0]
-
-    def read_full(self) -> DataFrame | None:
-        folder = self._current_folder()
-        if folder is None:
-            return None
-        return self.spark.read.parquet(f"{self.path}/{folder}")
+        self.most_parts = most_parts
+
+    def _logs(self) -> list[str]:
+        """Names of the complete logs, the one that holds at the end."""
+        names = [n for n in storage.child_names(self.spark, self.path) if n.startswith("_log-")]
+        return [n for n in names if storage.exists(self.spark, f"{self.path}/{n}/_SUCCESS")]
+
+    def _log(self) -> DataFrame:
+        """Batches merged, and parts: a batch whose part was combined with
+        others has none, and a combined part has no batch."""
+        logs = self._logs()
+        if not logs:
+            return self.spark.createDataFrame([], _LOG)
+        return self.spark.read.schema(_LOG).parquet(f"{self.path}/{logs[-1]}")
+
+    def parts(self) -> list[str]:
+        return [r[0] for r in self._log().select("part").where(F.col("part").isNotNull()).collect()]
+
+    def _combined(self, parts: list[str]) -> DataFrame:
+        states = self.spark.read.parquet(*(f"{self.path}/{x}" for x in parts))
+        return states if len(parts) == 1 else combine(states)
 
     def read(self) -> DataFrame:
-        full = self.read_full()
-        if full is None:
+        parts = self.parts()
+        if not parts:
             return self.spark.createDataFrame(
                 [], "deviceId string, name string, age int, event_time timestamp, updates bigint"
             )
-        return full.select(*STATE_COLUMNS)
+        return self._combined(parts).select(*STATE_COLUMNS)
+
+    def _write(self, states: DataFrame) -> str:
+        part = f"part-{uuid.uuid4().hex[:12]}"
+        states.write.parquet(f"{self.path}/{part}")
+        return part
 
     def merge(self, elements: DataFrame, batch_id: str) -> None:
         """Merge flattened elements in, once per ``batch_id``."""
-        log = self._log()
-        if log is not None and log.filter(F.col("batch_id") == str(batch_id)).limit(1).count() > 0:
+        if not self._log().where(F.col("batch_id") == str(batch_id)).isEmpty():
             return
-        last = None if log is None else log.orderBy(F.col("version").desc()).select("version", "folder").first()
-        incoming = latest_per_device(elements)
-        if last is None:
-            merged = incoming
-        else:
-            merged = combine(self.spark.read.parquet(f"{self.path}/{last['folder']}").unionByName(incoming))
-        version = (last["version"] if last else 0) + 1
-        folder = f"v{version}-{uuid.uuid4().hex[:8]}"
-        merged.write.parquet(f"{self.path}/{folder}")
-        self.spark.createDataFrame(
-            [(str(batch_id), version, folder)], "batch_id string, version int, folder string"
-        ).write.mode("append").parquet(self.log_path)
+        entry = [(str(batch_id), self._write(latest_per_device(elements)))]
+        log = (self._logs() or [_log_name(0)])[-1]
+        self.spark.createDataFrame(entry, _LOG).coalesce(1).write.mode("append").parquet(f"{self.path}/{log}")
+        if len(parts := self.parts()) > self.most_parts:
+            self._compact(parts)
+
+    def _compact(self, parts: list[str]) -> None:
+        whole = self.spark.createDataFrame([(None, self._write(self._combined(parts)))], _LOG)
+        merged = self._log().where(F.col("batch_id").isNotNull()).select("batch_id", F.lit(None).cast("string").alias("part"))
+        number = int(self._logs()[-1].split("-")[1]) + 1
+        merged.union(whole).coalesce(1).write.parquet(f"{self.path}/{_log_name(number)}")
+
+
+def _log_name(number: int) -> str:
+    return f"_log-{number:09d}-{uuid.uuid4().hex[:8]}"
