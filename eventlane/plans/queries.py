@@ -308,21 +308,20 @@ def sink_integrity_check(spark: SparkSession, sf_dir: str) -> DataFrame:
 def compact_landed_files(spark: SparkSession, sf_dir: str, folder: str | None = None, target_bytes: int = 128 << 20) -> DataFrame:
     """Compact one landing folder's committed files into a new folder.
 
-    The committed lines are staged once as a table, then a bounded streaming
-    query copies them, as text, into the new folder, which thereby gets its
-    own commit log. ``folder`` defaults to the first folder by name.
+    A bounded streaming query copies the committed lines, as text, into the
+    new folder, which thereby gets its own commit log. ``folder`` defaults to
+    the first folder by name.
     """
-    files = committed(spark, sf_dir).withColumn("_folder", F.regexp_extract("path", r"^(.*)/[^/]*$", 1))
-    if folder is None:
-        folder = files.agg(F.min("_folder")).first()[0]
-    chosen = files.filter(F.col("_folder") == folder)
-    total = chosen.agg(F.sum("length")).first()[0] or 0
-    stage = storage.new_folder(spark, "compact-stage")
-    landing.file_lines(chosen).select("text").write.parquet(stage)
+    of = F.regexp_extract("path", r"^(.*)/[^/]*$", 1)
+    sizes = committed(spark, sf_dir).groupBy(of.alias("folder")).agg(F.sum("length").alias("total"))
+    if folder is not None:
+        sizes = sizes.filter(F.col("folder") == folder)
+    folder, total = sizes.orderBy("folder").first() or (folder, 0)
+    log = landing.committed_log(listing(spark, sf_dir)).filter(F.col("folder") == folder)
+    files = landing.committed_files(stream_table(spark, sf_dir, "sink_files", FILE_LISTING), log)
     dest = storage.new_folder(spark, "compacted")
-    lines = spark.readStream.schema("text string").parquet(stage)
-    q = jobs.compact(lines, dest, storage.new_folder(spark, "compact-checkpoint"), max(1, -(-total // target_bytes)))
-    run_to_end(q)
+    n_files = max(1, -(-total // target_bytes))
+    run_to_end(jobs.compact(landing.file_lines(files), dest, storage.new_folder(spark, "compact-checkpoint"), n_files))
     return read_landed(spark, dest)
 
 
