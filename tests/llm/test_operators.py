@@ -5,6 +5,7 @@ import io
 import random
 import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -190,9 +191,26 @@ def test_repetition_counts_and_shared_lines(spark, odd_docs):
     found = by_id(line_frequency.judge(docs, max_texts=10))
     assert [found[i]["kept"] for i in range(14)] == [True] * 12 + [False] * 2
     assert found[0]["removed_words"] == 14 and found[13]["n_repeat_words"] == 18
-    for i, r in by_id(line_frequency.judge(odd_docs)).items():
-        w = re.findall("[^\x20\x09-\x0d]+", odd_texts()[i] or "")
-        assert (r["n_words"], r["word_chars"]) == (len(w), sum(map(len, w)))
+
+
+def own_counts(text) -> tuple:
+    text = text or ""
+    w = re.findall("[^\x20\x09-\x0d]+", text)
+    runs = [tuple(w[i : i + 5]) for i in range(len(w) - 4)]
+    often = {r for r, n in Counter(runs).items() if n > 1}
+    repeated = {k for i, r in enumerate(runs) if r in often for k in range(i, i + 5)}
+    lines = [x for x in text.split("\n") if re.search("[^\x20\x09-\x0d]", x)]
+    symbols = len(re.findall("[#*$%&|<>]", text))
+    return len(w), sum(map(len, w)), symbols, len(lines) - len(set(lines)), len(repeated)
+
+
+def test_own_counts_match_plain_python(spark, odd_docs, docs_001):
+    made = ["a b c d e\na b c d e", "a " * 9, "a b c d e x b c d e x b", "x\n\nx\r\nx\n x\nx", "𝒳 é\u00a0b | <#>\x1c\x0b c", "b c d e f b c d e f"]
+    docs = odd_docs.select("doc_id", "text", "source").union(docs_001.select("doc_id", "text", "source"))
+    docs = docs.union(spark.createDataFrame([(0, t, None) for t in made], "doc_id long, text string, source string"))
+    columns = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    found = Counter(tuple(r[c] for c in ["doc_id", *columns]) for r in line_frequency.judge(docs).collect())
+    assert found == Counter((r["doc_id"], *own_counts(r["text"])) for r in docs.collect())
 
 
 def test_hilbert_curve_visits_neighbours(spark):
