@@ -145,7 +145,7 @@ def test_windowed_counts_close_by_watermark(spark, work):
     topic = Topic("device-events", work("topic"))
     stamp = lambda m: (T0 + dt.timedelta(minutes=m)).strftime("%Y-%m-%d %H:%M:%S")
     payload = lambda i, m: ('{"eventId":"w%d","eventTime":"%s"}' % (i, stamp(m))).encode()
-    rws = [(b"k", payload(i, m), "device-events", 0, i, T0, 0) for i, m in enumerate([0, 0, 1, 30])]
+    rws = [(b"k", payload(i, m), "device-events", 0, i, T0 + dt.timedelta(minutes=m), 0) for i, m in enumerate([0, 0, 1, 30])]
     append(spark, topic.path, rws)
     from eventlane.streaming.ingest import ingest_records
 
@@ -156,6 +156,19 @@ def test_windowed_counts_close_by_watermark(spark, work):
     assert got[T0] == 2 and got[T0 + dt.timedelta(minutes=1)] == 1
 
 
+def test_a_fast_clock_closes_no_window_early(spark, work):
+    topic, cp, out = Topic("device-events", work("topic")), work("cp"), work("out")
+    # Minutes of arrival and of the event's own time; one made-up clock is 40 minutes fast.
+    for i, (arrival, own) in enumerate([(0, 0), (1, 41), (2, 2), (3, 3), (4, 2), (60, 60)]):
+        at, stamp = (T0 + dt.timedelta(minutes=m) for m in (arrival, own))
+        value = b'{"eventId":"w%d","eventTime":"%s"}' % (i, str(stamp).encode())
+        append(spark, topic.path, [(b"k", value, "device-events", 0, i, at, 0)])
+    recs = ingest_records(spark, topic, cp, drop_repeats=False, source_options={"maxFilesPerTrigger": "1"})
+    run_to_end(jobs.write_stream(jobs.windowed_counts(recs), "parquet", out, cp, AVAILABLE_NOW))
+    got = sorted((r["window_start"], r["events"]) for r in spark.read.parquet(out).collect())
+    assert got == [(T0 + dt.timedelta(minutes=m), n) for m, n in ((0, 1), (2, 2), (3, 1), (41, 1))]
+
+
 def test_device_state_stream_merges_each_batch_once(spark, work):
     from eventlane.operators import decode as dec
     from eventlane.operators.device_state import DeviceStateTable
