@@ -254,6 +254,20 @@ def test_replies_find_what_they_quote(spark):
     }
 
 
+def test_repeated_lines_do_not_mislead_replies(spark):
+    foot = "this footer of ten words ends every mail we send"
+    quote = lambda text: "\n".join(f"> {x}" for x in text.split("\n"))
+    said = [f"Shall we meet?\n{foot}", f"Yes\n{foot}", f"Where then?\nI know no place.\n{foot}", f"No idea\n{foot}"]
+    mails = [*said, f"Good\n{quote(said[1])}\n{foot}", f"At home\n> Where then?\n> {foot}\n{foot}", f"Fine\n{quote(said[0])}", f"Yes\n{foot}", f"So\n{quote(said[1])}"]
+    want = [None] * 4 + [1, 2, 0, None, 7]
+    table = spark.createDataFrame([(c, i, "u", t) for c in range(3) for i, t in enumerate(mails)], "conv_id long, turn long, role string, text string")
+    for coalesced in ("true", "false"):  # few ranges of sorted rows, and many
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", coalesced)
+        found = sorted(((r["conv_id"], r["turn"], r["reply_to"]) for r in quotations.conversations(table).collect()), key=lambda r: r[:2])
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+        assert found == [(c, i, p) for c in range(3) for i, p in enumerate(want)]
+
+
 def test_long_chains_of_replies(spark):
     chain = [(c, i, "u", f"say {c} {i}" + (f"\n> say {c} {i - 1}" if i else "")) for c, n in ((1, 21), (2, 2), (3, 1)) for i in range(n)]
     found = quotations.conversations(spark.createDataFrame(chain, "conv_id long, turn long, role string, text string"))
