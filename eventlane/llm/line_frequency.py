@@ -3,8 +3,8 @@ the documents of a host.
 
 Menus, notices and other boilerplate are lines that many documents of one
 host share. They are found by counting, for each host and normalised line, the
-distinct texts that hold it; such lines are taken out, and a document of which
-too little is left is rejected. Everything is built-in functions: the texts
+distinct texts that hold it, and comparing it with how many the host has; such
+lines are taken out, and a document of which too little is left is rejected. Everything is built-in functions: the texts
 are read once, and only hashes of lines are shuffled.
 """
 
@@ -82,6 +82,7 @@ def line_hashes(text: Column) -> Column:
 def judge(
     docs: DataFrame,
     max_texts: int = 10,
+    max_share: float = 0.02,
     least_words: int = 10,
     least_share: float = 0.5,
     id_col: str = "doc_id",
@@ -91,7 +92,8 @@ def judge(
     """One row for each row of ``docs``: ``id_col``, its own counts (see
     :func:`measures`), ``base_failed`` (fewer than 10 words, or over a fifth
     of them repeated in runs), ``removed_words`` (in lines that more than
-    ``max_texts`` distinct texts of its host hold) and ``kept``.
+    ``max_texts`` distinct texts of its host hold, and more than ``max_share``
+    of them all) and ``kept``.
 
     A document is kept if it hasn't failed and at least ``least_words`` words
     and ``least_share`` of its words are left. Exact copies of a document
@@ -112,10 +114,18 @@ def judge(
         "line-frequency",
     )
     lines = rows.select("row", "host", "content", F.inline("lines"))
-    often = lines.groupBy("host", "line").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > max_texts)
-    seen = staged(lines.join(staged(often.drop("n"), "frequent-lines"), ["host", "line"]), "frequent-line-uses")
-    texts = seen.groupBy("host", "line").agg(F.count_distinct("content").alias("n")).where(F.col("n") > max_texts)
-    lost = seen.join(staged(texts.drop("n"), "removed-lines"), ["host", "line"])
+    # Only hosts so large that the share decides: few enough to broadcast.
+    large = rows.groupBy("host").agg((max_share * F.count_distinct("content")).alias("most")).where(F.col("most") > max_texts)
+    large = staged(large, "large-hosts")
+
+    def frequent(counts: DataFrame) -> DataFrame:
+        found = counts.where(F.col("n") > max_texts).join(F.broadcast(large), "host", "left")
+        return found.where(F.col("most").isNull() | (F.col("n") > F.col("most"))).select("host", "line")
+
+    often = frequent(lines.groupBy("host", "line").agg(F.count(F.lit(1)).alias("n")))
+    seen = staged(lines.join(staged(often, "frequent-lines"), ["host", "line"]), "frequent-line-uses")
+    texts = frequent(seen.groupBy("host", "line").agg(F.count_distinct("content").alias("n")))
+    lost = seen.join(staged(texts, "removed-lines"), ["host", "line"])
     lost = lost.groupBy("row").agg(F.sum("words").alias("removed_words"))
     own = rows.select("row", "id", "own.*").join(lost, "row", "left")
     left = F.col("n_words") - F.col("removed_words")

@@ -193,6 +193,14 @@ def test_repetition_counts_and_shared_lines(spark, odd_docs):
     assert found[0]["removed_words"] == 14 and found[13]["n_repeat_words"] == 18
 
 
+def test_a_large_host_needs_more_copies_of_a_line(spark):
+    line = "a line of ten words that some pages have in common"
+    own = lambda i: " ".join(f"w{i}x{k}" for k in range(8))
+    docs = [(i, f"{own(i)}\n{line}" if i % 1000 < 15 else own(i) * 2, "large" if i < 1000 else "small") for i in range(1020)]
+    found = by_id(line_frequency.judge(spark.createDataFrame(docs, "doc_id long, text string, source string")))
+    assert [found[i]["removed_words"] for i in (0, 14, 1000, 1014)] == [0, 0, 11, 11]
+
+
 def own_counts(text) -> tuple:
     text = text or ""
     w = re.findall("[^\x20\x09-\x0d]+", text)
