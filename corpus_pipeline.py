@@ -37,7 +37,8 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without a benchmark passage of ten words or more."""
-    found = decontaminate.find_items(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
+    items = spark.read.parquet(f"{folder}/benchmark.parquet")
+    found = decontaminate.find_items(docs, items.where(decontaminate.count_item_words(F.col("text")) >= 10), window=10)
     return found.where(F.size("hits") == 0).select(docs.columns)
 
 

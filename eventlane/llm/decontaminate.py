@@ -17,7 +17,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -47,6 +47,11 @@ def item_words(text: str | None) -> list[bytes]:
     return re.findall(rb"[0-9a-z\x80-\xff]+", lowered)
 
 
+def count_item_words(text: Column) -> Column:
+    """How many words :func:`item_words` finds in a text."""
+    return F.regexp_count(text, F.lit(r"[0-9A-Za-z\x{80}-\x{10FFFF}]+"))
+
+
 class Patterns(NamedTuple):
     """Patterns of one length in words, in the order of their suffix hashes."""
 
