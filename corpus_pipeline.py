@@ -23,9 +23,9 @@ def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents of which one known language makes up at least half."""
+    """Documents in known languages, however many and however mixed."""
     found = languages.identify(docs.withColumn("_text", F.col("text")), languages.fit(docs), text_col="_text")
-    return found.where(languages.dominated()).select(docs.columns)
+    return found.where(F.col("lang_pred") != languages.UNKNOWN).select(docs.columns)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

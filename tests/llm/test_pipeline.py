@@ -11,3 +11,11 @@ def test_short_benchmark_items_drop_no_document(spark):
     spark.createDataFrame(items, "item_id string, text string").write.parquet(f"{folder}/benchmark.parquet")
     docs = spark.createDataFrame([(0, "yes, it is"), (1, f"so {passage}, yes"), (2, "a b c d e f g h i")], "doc_id long, text string")
     assert [r["doc_id"] for r in corpus_pipeline.drop_contaminated(spark, docs, folder).collect()] == [0, 2]
+
+
+def test_a_document_in_three_languages_is_kept(spark):
+    words = {"x": "abba baab abab ", "y": "cddc dccd cdcd ", "z": "effe feef efef "}
+    rows = [(i, text * 40, lang) for i, (lang, text) in enumerate(words.items())]
+    rows += [(3, "".join(text * 40 for text in words.values()), None), (4, "123 456", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert sorted(r["doc_id"] for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()) == [0, 1, 2, 3]
