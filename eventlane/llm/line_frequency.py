@@ -3,7 +3,7 @@ the documents of a host.
 
 Menus, notices and other boilerplate are lines that many documents of one
 host share. They are found by counting, for each host and normalised line, the
-distinct texts that hold it, and comparing it with how many the host has; such
+documents that hold it, and comparing it with how many the host has; such
 lines are taken out, and a document of which too little is left is rejected. Everything is built-in functions: the texts
 are read once, and only hashes of lines are shuffled.
 """
@@ -92,14 +92,15 @@ def judge(
     """One row for each row of ``docs``: ``id_col``, its own counts (see
     :func:`measures`), ``base_failed`` (fewer than 10 words, or over a fifth
     of them repeated in runs), ``removed_words`` (in lines that more than
-    ``max_texts`` distinct texts of its host hold, and more than ``max_share``
+    ``max_texts`` documents of its host hold, and more than ``max_share``
     of them all) and ``kept``.
 
     A document is kept if it hasn't failed and at least ``least_words`` words
-    and ``least_share`` of its words are left. Exact copies of a document
-    count as one text: they are no sign of boilerplate. A null text has no
-    words; documents without a host form one together; repeated ids and rows
-    are judged one by one.
+    and ``least_share`` of its words are left. Documents with the same text
+    count each, so a notice page that a host repeats unchanged is found too;
+    rows that repeat both id and text count as one document. A null text has
+    no words; documents without a host form one together; repeated ids and
+    rows are judged one by one.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     # Written once, so that the row numbers hold for every later use.
@@ -107,15 +108,15 @@ def judge(
         docs.select(
             F.col(id_col).alias("id"),
             F.coalesce(F.xxhash64(F.col(host_col).cast("string")), F.lit(0)).alias("host"),
-            F.xxhash64(text).alias("content"),
+            F.xxhash64(F.col(id_col), text).alias("document"),
             measures(text).alias("own"),
             line_hashes(text).alias("lines"),
         ).withColumn("row", F.monotonically_increasing_id()),
         "line-frequency",
     )
-    lines = rows.select("row", "host", "content", F.inline("lines"))
+    lines = rows.select("row", "host", "document", F.inline("lines"))
     # Only hosts so large that the share decides: few enough to broadcast.
-    large = rows.groupBy("host").agg((max_share * F.count_distinct("content")).alias("most")).where(F.col("most") > max_texts)
+    large = rows.groupBy("host").agg((max_share * F.count_distinct("document")).alias("most")).where(F.col("most") > max_texts)
     large = staged(large, "large-hosts")
 
     def frequent(counts: DataFrame) -> DataFrame:
@@ -124,7 +125,7 @@ def judge(
 
     often = frequent(lines.groupBy("host", "line").agg(F.count(F.lit(1)).alias("n")))
     seen = staged(lines.join(staged(often, "frequent-lines"), ["host", "line"]), "frequent-line-uses")
-    texts = frequent(seen.groupBy("host", "line").agg(F.count_distinct("content").alias("n")))
+    texts = frequent(seen.groupBy("host", "line").agg(F.count_distinct("document").alias("n")))
     lost = seen.join(staged(texts, "removed-lines"), ["host", "line"])
     lost = lost.groupBy("row").agg(F.sum("words").alias("removed_words"))
     own = rows.select("row", "id", "own.*").join(lost, "row", "left")

@@ -201,6 +201,13 @@ def test_a_large_host_needs_more_copies_of_a_line(spark):
     assert [found[i]["removed_words"] for i in (0, 14, 1000, 1014)] == [0, 0, 11, 11]
 
 
+def test_a_notice_repeated_unchanged_is_boilerplate(spark):
+    notice = "this page has moved and will be back at its old place soon"
+    docs = [(i, notice, "s") for i in range(12)] + [(20, f"{notice} after all", "s")] * 12
+    found = line_frequency.judge(spark.createDataFrame(docs, "doc_id long, text string, source string")).collect()
+    assert {(r["doc_id"], r["kept"]) for r in found} == {*((i, False) for i in range(12)), (20, True)}
+
+
 def own_counts(text) -> tuple:
     text = text or ""
     w = re.findall("[^\x20\x09-\x0d]+", text)
