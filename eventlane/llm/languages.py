@@ -36,6 +36,7 @@ COLUMNS = [
     T.StructField("lang_pred", T.StringType()),
     T.StructField("score", T.DoubleType()),
     T.StructField("lang_shares", T.MapType(T.StringType(), T.DoubleType())),
+    T.StructField("lang_fit", T.DoubleType()),
 ]
 
 
@@ -133,8 +134,13 @@ def _no_letter(data: np.ndarray, offsets: np.ndarray, first: np.ndarray) -> np.n
 def identify(docs: DataFrame, model: LanguageModel, text_col: str = "text", penalty: float = 2.0) -> DataFrame:
     """``docs`` with ``lang_pred`` (the language with the largest share),
     ``score`` (that share) and ``lang_shares`` (the shares of all languages in
-    the selected set). A null text, one without a letter, and every text if no
-    language was learned give ``und``, 0 and no shares. Whole texts count, in
+    the selected set) and ``lang_fit``: by how much a trigram is on average
+    likelier in the learned languages than if all trigrams were as frequent,
+    as a logarithm. It is below 0 for a text in none of them, such as one in
+    another script or of random letters, and doesn't fall if languages are mixed.
+
+    A null text, one without a letter, and every text if no language was
+    learned give ``und``, 0, no shares and a null fit. Whole texts count, in
     memory-bounded groups; input columns named like a new one are replaced."""
     where = docs.columns.index(text_col)
     shared = docs.sparkSession.sparkContext.broadcast(model)
@@ -143,6 +149,7 @@ def identify(docs: DataFrame, model: LanguageModel, text_col: str = "text", pena
         names, log_p = shared.value
         data, offsets = scan.utf8(batch.column(where))
         shares = np.zeros((batch.num_rows, max(1, len(names))))
+        fit = np.zeros(batch.num_rows)
         for lo, hi in scan.row_groups(offsets, _GROUP_BYTES) if names else ():
             rows = offsets[lo : hi + 1]
             gram, first = grams(data, rows)
@@ -155,6 +162,7 @@ def identify(docs: DataFrame, model: LanguageModel, text_col: str = "text", pena
             found = mixture(like, units, penalty)
             found[_no_letter(data, rows, first)] = 0
             shares[lo:hi] = found
+            fit[lo:hi] = scan.sums(like.max(1), units) / np.maximum(np.diff(first), 1) + np.log(_GRAMS)
         top = shares.argmax(1)
         score = shares[np.arange(len(top)), top]
         named = np.array([*names, UNKNOWN], object)[np.where(score > 0, top, len(names))]
@@ -165,6 +173,7 @@ def identify(docs: DataFrame, model: LanguageModel, text_col: str = "text", pena
             pa.array(named, pa.string()),
             pa.array(np.clip(score, 0, 1)),
             pa.MapArray.from_arrays(pa.array(at), keys, pa.array(shares[row, lang])),
+            pa.array(fit, mask=score <= 0),
         ]
 
     return added(docs, COLUMNS, compute)

@@ -12,6 +12,11 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from eventlane import storage
+from eventlane.operators.delivery import bounded_file_batches
+
+#: Rows in one Arrow batch while a table is staged: a row may hold a long text,
+#: and both sides of the exchange with Python hold whole batches.
+BATCH_ROWS = 1000
 
 
 def staged(df: DataFrame, label: str, **options: str) -> DataFrame:
@@ -19,7 +24,8 @@ def staged(df: DataFrame, label: str, **options: str) -> DataFrame:
     back, so that a lost executor costs no recomputation and later joins see
     a plain scan (whose skewed partitions Spark can split)."""
     path = storage.new_folder(df.sparkSession, label)
-    df.write.options(**options).parquet(path)
+    with bounded_file_batches(df.sparkSession, BATCH_ROWS):
+        df.write.options(**options).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
@@ -45,6 +51,16 @@ def without(docs: DataFrame, ids: DataFrame, column: str) -> DataFrame:
     return docs.join(near, same, "left_anti").union(unsure)
 
 
+def rows_where(docs: DataFrame, judge: Callable[[DataFrame, dict[str, str]], DataFrame], keep: Column) -> DataFrame:
+    """The rows of ``docs`` for which ``keep``, a condition on columns that
+    ``judge`` adds, holds. ``judge`` gets the rows under neutral column names,
+    with a map to them, so no column of ``docs`` is hidden or changed,
+    whatever its name."""
+    names = {c: f"_own{i}" for i, c in enumerate(docs.columns)}
+    found = judge(docs.toDF(*names.values()), names).where(keep)
+    return found.select(*names.values()).toDF(*docs.columns)
+
+
 def added(
     df: DataFrame,
     fields: Sequence[T.StructField],
