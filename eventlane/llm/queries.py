@@ -12,11 +12,14 @@ from eventlane.llm import (
     curve_shards,
     decontaminate,
     languages,
+    lexical_search,
     line_frequency,
+    merkle,
     packing,
     quality,
     sketch_join,
     token_counts,
+    toxicity,
     warc,
 )
 
@@ -25,9 +28,14 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def _fold(folds: int) -> Column:
+    """A document's fold, by a checksum of its id."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
+
+
 def _held_out(folds: int, fold: int) -> Column:
-    """Whether a document is kept from training, by a checksum of its id."""
-    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds == fold
+    """Whether a document is kept from training."""
+    return _fold(folds) == fold
 
 
 def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
@@ -124,3 +132,30 @@ def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
         "hits",
         "items",
     )
+
+
+def documents_for_items(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best."""
+    return lexical_search.rank_documents(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"), k=20)
+
+
+def document_proofs(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document proved to be in the manifest, where half of them are first
+    stripped of line breaks: those that had any must fail."""
+    docs, columns = _table(spark, folder, "documents"), ["doc_id", "source", "lang", "n_chars", "text"]
+    stripped = F.when(_fold(2) == 0, F.replace("text", F.lit("\n"), F.lit(""))).otherwise(F.col("text"))
+    claim = merkle.leaf_digest([stripped if c == "text" else F.col(c) for c in columns])
+    proofs = merkle.prove(merkle.build(docs, columns, "doc_id", "source", keep={"claim": claim}))
+    folded = merkle.fold(F.col("claim"), F.col("path"))
+    return proofs.select(
+        F.col("id").alias("doc_id"), "leaf", "subroot", "root", merkle.proof_digest(F.col("path")).alias("proof_sha256"), folded.alias("folded_root")
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document, learned from the labels of two thirds."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    held_out = _held_out(3, 1)
+    model = toxicity.fit(docs, _table(spark, folder, "labels").where(~held_out))
+    scored = toxicity.score(docs, model, name="score")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
