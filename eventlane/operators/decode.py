@@ -2,9 +2,8 @@
 
 Each works on a DataFrame of topic records (batch or stream) and keeps the
 record's coordinates. Decoding never shuffles: a record is decoded where it
-is read, with one ``from_json`` per record. The per-record reports
-(validation, key usage) collapse copies of a record only after projecting
-to their small results.
+is read, with one ``from_json`` per record. The per-record reports collapse
+copies of a record only after projecting to their small results.
 """
 
 from __future__ import annotations
@@ -104,56 +103,3 @@ def validate(records: DataFrame) -> DataFrame:
         "valid", F.col("parsed") & F.col("id_ok") & F.col("offset_ok") & F.col("devices_ok") & F.col("time_ok")
     )
     return collapse_copies(flags)
-
-
-KNOWN_KEYS = {
-    "event": ["eventId", "eventOffset", "eventPublisher", "data", "eventTime"],
-    "data": ["devices"],
-    "device": ["deviceId", "name", "age"],
-}
-
-
-def object_keys(records: DataFrame) -> DataFrame:
-    """Per record (copies counted once) that is one JSON object: the distinct
-    key names it uses at each level (``event``; ``data`` when data is an
-    object; ``device`` for the object elements of a devices list), one row
-    per (record, level, key).
-
-    ``data`` and the elements are read as maps, which only objects fit: a text
-    that itself holds an object has no keys. A list that also has elements of
-    other kinds fits no such type and is read element by element. A generator
-    keeps the optimizer from copying these parses into the filter that follows."""
-    text = fx.payload_text("value")
-    data = F.from_json(text, "data map<string, string>")["data"]
-
-    def devices(kind: str):
-        return F.from_json(text, f"data struct<devices: array<{kind}>>")["data"]["devices"]
-
-    objects = F.transform(devices("map<string, string>"), F.map_keys)
-    device_keys = F.coalesce(objects, F.transform(devices("string"), F.json_object_keys))
-    staged = records.select(
-        *COORDINATES,
-        F.inline(F.array(F.struct(fx.is_json_object(text).alias("_obj"), F.json_object_keys(text).alias("_top"),
-                                  F.map_keys(data).alias("_data"), device_keys.alias("_devices")))),
-    )
-    levels = F.array(
-        F.struct(F.lit("event").alias("level"), F.col("_top").alias("keys")),
-        F.struct(F.lit("data").alias("level"), F.col("_data").alias("keys")),
-        F.struct(F.lit("device").alias("level"), F.flatten(F.filter("_devices", F.isnotnull)).alias("keys")),
-    )
-    leveled = staged.filter("_obj").select(*COORDINATES, F.inline(F.array(F.struct(levels.alias("_levels")))))
-    per_level = collapse_copies(leveled).select(*COORDINATES, F.explode("_levels").alias("_l"))
-    return per_level.select(
-        *COORDINATES,
-        F.col("_l.level").alias("level"),
-        F.explode(F.array_distinct(F.coalesce(F.col("_l.keys"), F.array()))).alias("key_name"),
-    )
-
-
-def unknown_keys(records: DataFrame) -> DataFrame:
-    """Per level and key name the declared schema does not know: how many
-    records use it at least once."""
-    keys = object_keys(records)
-    known = F.create_map(*[x for lvl, names in KNOWN_KEYS.items() for x in (F.lit(lvl), F.array(*map(F.lit, names)))])
-    unknown = keys.filter(~F.array_contains(F.element_at(known, F.col("level")), F.col("key_name")))
-    return unknown.groupBy("level", "key_name").agg(F.count(F.lit(1)).alias("records"))

@@ -1,131 +1,43 @@
-"""A table of each device's latest reported name and age, kept by merging.
+"""Each device's latest reported name and age.
 
 The state of a device comes from its element with the latest event time
 (a missing event time loses), then the latest record time, then the greatest
-partition, offset and position. ``updates`` counts the elements merged in.
-Because the choice is a total order and counts add up, merging inputs in any
-split and order gives the same table.
-
-The table is a folder of parts and a log of the batches merged. A merge writes
-only the devices of its batch, as a part of its own; readers combine the parts
-that the log names. Once there are many, they are combined into one, and a new
-log begins that holds what the old one said in a single file. So a merge costs
-as much as its batch, not as much as the table. A batch that is merged again
-(a retried streaming batch, say) changes nothing, and what a crash left behind
-is in no log, so it is never read and never needs deleting.
+partition, offset and position. ``updates`` counts its elements. The choice is
+a total order and counts add up, so any split and order of the input gives the
+same state.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlane import storage
 
-STATE_COLUMNS = ["deviceId", "name", "age", "event_time", "updates"]
-_LOG = "batch_id string, part string"
+DEVICE_STATE = "deviceId string, name string, age int, event_time timestamp, updates bigint"
 
 
 def latest_per_device(elements: DataFrame) -> DataFrame:
     """Collapse flattened device elements (with ``event_time`` and the record
-    ``timestamp``) to one state row per non-null deviceId. ``max_by`` is a
-    partial aggregate, so a device holding a large share of the elements is
-    reduced map-side."""
-    order = F.struct(
-        F.col("event_time").isNotNull().alias("has_time"),
-        "event_time",
-        F.col("timestamp").alias("ts"),
-        "partition",
-        "offset",
-        "position",
-    )
+    ``timestamp``), a batch or a stream, to one row per non-null deviceId.
+    ``max_by`` is a partial aggregate, so a device holding a large share of the
+    elements is reduced map-side."""
+    order = F.struct(F.col("event_time").isNotNull(), "event_time", "timestamp", "partition", "offset", "position")
     return (
         elements.filter(F.col("deviceId").isNotNull())
         .groupBy("deviceId")
-        .agg(
-            F.max_by(F.struct("name", "age", "event_time"), order).alias("_v"),
-            F.max(order).alias("_order"),
-            F.count(F.lit(1)).alias("updates"),
-        )
-        .select("deviceId", "_v.name", "_v.age", "_v.event_time", "updates", "_order")
+        .agg(F.max_by(F.struct("name", "age", "event_time"), order).alias("_v"), F.count(F.lit(1)).alias("updates"))
+        .select("deviceId", "_v.name", "_v.age", "_v.event_time", "updates")
     )
 
 
-def combine(states: DataFrame) -> DataFrame:
-    """Merge state rows for the same device (as produced by
-    :func:`latest_per_device`)."""
-    return (
-        states.groupBy("deviceId")
-        .agg(
-            F.max_by(F.struct("name", "age", "event_time"), "_order").alias("_v"),
-            F.max("_order").alias("_order"),
-            F.sum("updates").alias("updates"),
-        )
-        .select("deviceId", "_v.name", "_v.age", "_v.event_time", "updates", "_order")
-    )
-
-
-class DeviceStateTable:
-    """A device-state table stored at ``path``, in at most ``most_parts``
-    parts. One writer merges at a time (a streaming query's batches are
-    sequential); readers may run any time."""
-
-    def __init__(self, spark: SparkSession, path: str, most_parts: int = 50):
-        self.spark = spark
-        self.path = path.rstrip("/")
-        self.most_parts = most_parts
-
-    def _logs(self) -> list[str]:
-        """Names of the complete logs, the one that holds at the end."""
-        names = [n for n in storage.child_names(self.spark, self.path) if n.startswith("_log-")]
-        return [n for n in names if storage.exists(self.spark, f"{self.path}/{n}/_SUCCESS")]
-
-    def _log(self) -> DataFrame:
-        """Batches merged, and parts: a batch whose part was combined with
-        others has none, and a combined part has no batch."""
-        logs = self._logs()
-        if not logs:
-            return self.spark.createDataFrame([], _LOG)
-        return self.spark.read.schema(_LOG).parquet(f"{self.path}/{logs[-1]}")
-
-    def parts(self) -> list[str]:
-        return [r[0] for r in self._log().select("part").where(F.col("part").isNotNull()).collect()]
-
-    def _combined(self, parts: list[str]) -> DataFrame:
-        states = self.spark.read.parquet(*(f"{self.path}/{x}" for x in parts))
-        return states if len(parts) == 1 else combine(states)
-
-    def read(self) -> DataFrame:
-        parts = self.parts()
-        if not parts:
-            return self.spark.createDataFrame(
-                [], "deviceId string, name string, age int, event_time timestamp, updates bigint"
-            )
-        return self._combined(parts).select(*STATE_COLUMNS)
-
-    def _write(self, states: DataFrame) -> str:
-        part = f"part-{uuid.uuid4().hex[:12]}"
-        states.write.parquet(f"{self.path}/{part}")
-        return part
-
-    def merge(self, elements: DataFrame, batch_id: str) -> None:
-        """Merge flattened elements in, once per ``batch_id``."""
-        if not self._log().where(F.col("batch_id") == str(batch_id)).isEmpty():
-            return
-        entry = [(str(batch_id), self._write(latest_per_device(elements)))]
-        log = (self._logs() or [_log_name(0)])[-1]
-        self.spark.createDataFrame(entry, _LOG).coalesce(1).write.mode("append").parquet(f"{self.path}/{log}")
-        if len(parts := self.parts()) > self.most_parts:
-            self._compact(parts)
-
-    def _compact(self, parts: list[str]) -> None:
-        whole = self.spark.createDataFrame([(None, self._write(self._combined(parts)))], _LOG)
-        merged = self._log().where(F.col("batch_id").isNotNull()).select("batch_id", F.lit(None).cast("string").alias("part"))
-        number = int(self._logs()[-1].split("-")[1]) + 1
-        merged.union(whole).coalesce(1).write.parquet(f"{self.path}/{_log_name(number)}")
-
-
-def _log_name(number: int) -> str:
-    return f"_log-{number:09d}-{uuid.uuid4().hex[:8]}"
+def read_device_state(spark: SparkSession, path: str) -> DataFrame:
+    """The states that :func:`eventlane.streaming.jobs.keep_device_state` has
+    written to ``path``. Every batch adds the new states of its devices; a
+    device's count only rises, so its last state is the one with the most
+    updates, also if a batch was written twice."""
+    if not storage.has_entries(spark, path):
+        return spark.createDataFrame([], DEVICE_STATE)
+    states = spark.read.schema(DEVICE_STATE).parquet(path)
+    last = states.groupBy("deviceId").agg(F.max_by(F.struct("name", "age", "event_time", "updates"), "updates").alias("_v"))
+    return last.select("deviceId", "_v.*")

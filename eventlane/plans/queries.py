@@ -19,9 +19,10 @@ from eventlane import functions as fx
 from eventlane import storage
 from eventlane.operators import checkpoints as ckpt
 from eventlane.operators import decode as dec
-from eventlane.operators import delivery, monitoring, produce, reports
-from eventlane.operators.device_state import DeviceStateTable
-from eventlane.schemas import COORDINATES, EVENT_FIELDS, FILE_LISTING, RECORD, event_schema
+from eventlane.operators import activity, delivery, monitoring, payload_schema, produce, reports
+from eventlane.operators.device_state import read_device_state
+from eventlane.operators.device_table import device_readings
+from eventlane.schemas import COORDINATES, EVENT, EVENT_FIELDS, FILE_LISTING, RECORD, event_schema
 from eventlane.sources import landing
 from eventlane.sources.tables import read_table, stream_table, table_path
 from eventlane.sources.topic import Topic, collapse_copies, distinct_records, publish, read_topic
@@ -34,6 +35,7 @@ from eventlane.streaming.ingest import (
     read_landed,
     run_to_end,
 )
+from eventlane.streaming.store_sink import read_store
 
 DEVICE_EVENTS = "device-events"
 CONTAINER = delivery.DEFAULT_CONTAINER
@@ -181,7 +183,13 @@ def validate_events(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def unknown_keys_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Schema drift: keys producers send that the declared schema does not know, per level."""
-    return dec.unknown_keys(topic_rows(spark, sf_dir))
+    with payload_schema.exact_variants(spark):
+        return _write_table(payload_schema.unknown_keys(topic_rows(spark, sf_dir)), "unknown-keys")
+
+
+def payload_schema_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every field and type that producers really send, at any depth."""
+    return payload_schema.schema_profile(records(spark, sf_dir))
 
 
 def decode_quality_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -245,6 +253,21 @@ def device_sessions(spark: SparkSession, sf_dir: str, gap_seconds: float = 6 * 3
     return reports.device_sessions(decoded_rows(spark, sf_dir, keep=COORDINATES + ["timestamp"]), gap_seconds)
 
 
+def silent_device_alarm(spark: SparkSession, sf_dir: str, limit_seconds: float = 6 * 3600.0) -> DataFrame:
+    """An alarm when a device stops reporting, and its clearance when it is back."""
+    clock = topic_rows(spark, sf_dir).agg(F.max(F.unix_micros("timestamp"))).first()[0] or 0
+    found = activity.silent_devices(decoded_rows(spark, sf_dir, keep=COORDINATES + ["timestamp"]), clock, limit_seconds)
+    return activity.raise_alarms(found, storage.new_folder(spark, "silent-devices"))
+
+
+def rolling_active_devices(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Devices active per day and per week, new ones and those that are back,
+    counted exactly from a stored daily ledger."""
+    ledger = storage.new_folder(spark, "active-days")
+    activity.add_active_days(decoded_rows(spark, sf_dir, keep=["timestamp"]), ledger)
+    return activity.rolling_devices(activity.active_days(spark, ledger))
+
+
 def distinct_devices_per_day_approx(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per UTC day, a sketch estimate of distinct reporting devices."""
     return reports.distinct_devices_per_day(decoded_rows(spark, sf_dir, keep=COORDINATES + ["timestamp"]))
@@ -256,14 +279,11 @@ def arrival_delay_quantiles_approx(spark: SparkSession, sf_dir: str) -> DataFram
 
 
 def upsert_device_state(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Merge every decoded device element into a new device-state table and
-    read the table back. Elements are flattened where records are read and
-    copies collapse on (record, position), so only elements are shuffled."""
-    d = dec.with_event_time(decoded_rows(spark, sf_dir, keep=COORDINATES + ["timestamp"]))
-    elements = collapse_copies(dec.flatten_devices(d, keep=COORDINATES + ["timestamp", "event_time"]))
-    table = DeviceStateTable(spark, storage.new_folder(spark, "device-state"))
-    table.merge(elements, batch_id="topic-records")
-    return table.read()
+    """Each device's latest reported name and age, kept from the live stream."""
+    path, cp = storage.new_folder(spark, "device-state"), storage.new_folder(spark, "device-state-checkpoint")
+    recs = read_topic(spark, topic_of(sf_dir), stream=True)
+    run_to_end(jobs.keep_device_state(recs, path, cp, AVAILABLE_NOW, state_partitions(spark)))
+    return read_device_state(spark, path)
 
 
 # ---------------------------------------------------------------- landing folders
@@ -284,6 +304,15 @@ def landed_events(spark: SparkSession, sf_dir: str) -> DataFrame:
     return landing.read_lines(landing.file_lines(committed(spark, sf_dir)))
 
 
+def build_device_table(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Device readings of the committed landed files, from a table by date that
+    holds each event once."""
+    files = landing.committed_files(stream_table(spark, sf_dir, "sink_files", FILE_LISTING), landing.committed_log(listing(spark, sf_dir)))
+    table, cp = storage.new_folder(spark, "device-table"), storage.new_folder(spark, "device-table-checkpoint")
+    run_to_end(jobs.fill_device_table(files, table, cp, AVAILABLE_NOW))
+    return device_readings(spark, table)
+
+
 def landed_file_stats(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per committed file: lines, all-null events and device elements."""
     return landing.file_stats(committed(spark, sf_dir))
@@ -372,6 +401,12 @@ def ingest_wait_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     return monitoring.ingest_wait(read_table(spark, sf_dir, "topic_records"), read_table(spark, sf_dir, "query_progress"))
 
 
+def ingest_batch_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per micro-batch of the running ingest, how many records decoded cleanly."""
+    judged = dec.with_fault_reason(topic_rows(spark, sf_dir)).select(*COORDINATES, "reason")
+    return monitoring.batch_quality(judged, read_table(spark, sf_dir, "query_progress"), DEVICE_EVENTS)
+
+
 def landing_completeness(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Events that landed less or more often than the topic holds them."""
     return monitoring.landing_completeness(decoded_rows(spark, sf_dir), landed_events(spark, sf_dir))
@@ -385,6 +420,13 @@ def delivery_manifest_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
     return monitoring.manifest_audit(read_table(spark, sf_dir, "delivery_manifests"), read_table(spark, sf_dir, "object_listing"))
 
 
+def undelivered_file_alarm(spark: SparkSession, sf_dir: str, limit_seconds: float = 86_400.0) -> DataFrame:
+    """An alarm for each committed file that no delivery run has sent in time."""
+    log = landing.committed_log(listing(spark, sf_dir))
+    late = monitoring.undelivered_files(log, read_table(spark, sf_dir, "delivery_manifests"), CONTAINER, limit_seconds)
+    return activity.raise_alarms(late, storage.new_folder(spark, "undelivered"))
+
+
 def reconcile_delivery(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Committed files against the delivery container: ok, differs, missing or extra."""
     return delivery.reconcile(committed(spark, sf_dir), read_table(spark, sf_dir, "object_listing"), CONTAINER)
@@ -449,6 +491,15 @@ def ingest_available_now(spark: SparkSession, sf_dir: str) -> DataFrame:
     return read_landed(spark, out)
 
 
+def stream_events_to_store(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Decoded events written straight to an object store, for which a new
+    folder stands in, and read back by the manifests."""
+    dest, cp = storage.new_folder(spark, "object-store"), storage.new_folder(spark, "store-checkpoint")
+    recs = read_topic(spark, topic_of(sf_dir), stream=True)
+    run_to_end(jobs.events_to_store(recs, dest, cp, AVAILABLE_NOW, state_partitions(spark)))
+    return read_store(spark, dest, EVENT)
+
+
 def archive_topic(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every record of every topic kept unchanged in an archive by day."""
     out, cp = storage.new_folder(spark, "archive"), storage.new_folder(spark, "archive-checkpoint")

@@ -9,6 +9,7 @@ from pyspark.sql import types as T
 
 from eventlane import functions as fx
 from eventlane.operators import decode as dec
+from eventlane.operators import payload_schema
 from eventlane.schemas import COORDINATES, EVENT_FIELDS, event_schema
 
 from records import records_df
@@ -197,7 +198,9 @@ def test_unknown_keys_per_level(spark):
         '{"data":{"devices":"[{\\"y\\":1}]"}}',
         "not json",
     ]
-    got = {(r["level"], r["key_name"]): r["records"] for r in dec.unknown_keys(records_df(spark, payloads)).collect()}
+    with payload_schema.exact_variants(spark):
+        rows = payload_schema.unknown_keys(records_df(spark, payloads)).collect()
+    got = {(r["level"], r["key_name"]): r["records"] for r in rows}
     assert got == {("event", "EventID"): 1, ("event", "firmware"): 2, ("data", "x"): 1, ("device", "battery"): 2}
 
 

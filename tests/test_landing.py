@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from eventlane import storage
 from eventlane.operators import reports
-from eventlane.operators.device_state import DeviceStateTable
 from eventlane.plans import queries
 from eventlane.schemas import FILE_LISTING
 from eventlane.sources import landing
@@ -100,15 +99,3 @@ def test_lag_behind_the_committed_offsets(spark):
     topic(spark).write.parquet(f"{folder}/topic_records.parquet")
     found = queries.consumer_lag(spark, folder)
     assert rows(found, "partition", "committed_offset", "end_offset", found.columns[-1]) == [(0, 4, 8, 2), (1, 1, 1, 0)]
-
-
-def test_device_state_stays_right_as_its_parts_are_combined(spark):
-    table = DeviceStateTable(spark, storage.new_folder(spark, "state"), most_parts=2)
-    seen = "deviceId string, name string, age int, event_time timestamp, timestamp timestamp, partition int, offset long, position int"
-    for i in range(6):
-        at = T0 + dt.timedelta(minutes=-i if i % 2 else i)
-        batch = spark.createDataFrame([("a", f"n{i}", i, at, T0, 0, i, 0), (f"d{i}", None, None, None, T0, 0, i, 1)], seen)
-        table.merge(batch, str(i))
-        table.merge(batch.withColumn("age", F.lit(99)), str(i))  # merged already
-        assert len(table.parts()) <= 2
-    assert rows(table.read(), "deviceId", "name", "age", "updates") == [("a", "n4", 4, 6), *((f"d{i}", None, None, 1) for i in range(6))]

@@ -2,6 +2,7 @@
 topics and landing folders built here."""
 
 import datetime as dt
+import hashlib
 import json
 import os
 import uuid
@@ -12,11 +13,14 @@ from pyspark.sql import functions as F
 from eventlane import storage
 from eventlane.operators import decode as dec
 from eventlane.operators import delivery
-from eventlane.schemas import COORDINATES, RECORD
+from eventlane.operators.device_state import read_device_state
+from eventlane.operators.device_table import add_events, device_readings
+from eventlane.schemas import COORDINATES, EVENT, RECORD
 from eventlane.sources import landing
-from eventlane.sources.topic import Topic
+from eventlane.sources.topic import Topic, read_topic
 from eventlane.streaming import jobs
 from eventlane.streaming.ingest import AVAILABLE_NOW, CheckpointMismatch, ingest, ingest_records, read_landed, run_to_end
+from eventlane.streaming.store_sink import read_store
 
 T0 = dt.datetime(2026, 3, 2)
 
@@ -169,26 +173,83 @@ def test_a_fast_clock_closes_no_window_early(spark, work):
     assert got == [(T0 + dt.timedelta(minutes=m), n) for m, n in ((0, 1), (2, 2), (3, 1), (41, 1))]
 
 
-def test_device_state_stream_merges_each_batch_once(spark, work):
-    from eventlane.operators import decode as dec
-    from eventlane.operators.device_state import DeviceStateTable
-    from eventlane.streaming.ingest import ingest_records
-
-    topic = Topic("device-events", work("topic"))
-    append(spark, topic.path, rows(range(0, 20)))
-    cp = work("cp")
-
-    def elements():
-        recs = ingest_records(spark, topic, cp + "-src", starting="earliest", drop_repeats=False)
-        d = dec.with_event_time(dec.decode_records(recs, keep=["topic", "partition", "offset", "timestamp"]))
-        return dec.flatten_devices(d, keep=["topic", "partition", "offset", "timestamp", "event_time"])
-
-    table = DeviceStateTable(spark, work("state"))
-    run_to_end(jobs.upsert_device_state(elements(), table, cp, trigger=AVAILABLE_NOW))
-    append(spark, topic.path, rows(range(20, 30)))
-    run_to_end(jobs.upsert_device_state(elements(), table, cp, trigger=AVAILABLE_NOW))
-    got = {r["deviceId"]: r["updates"] for r in table.read().collect()}
-    assert got == {str(i): 6 for i in range(5)}
+def test_device_state_is_the_same_for_any_split(spark, work, odd):
+    """Against the latest element found by sorting, whatever order and batches
+    the records come in, with copies and after a rerun."""
+    recs = spark.read.schema(RECORD).parquet(f"{odd}/topic_records.parquet").where("topic = 'device-events'")
+    elements = dec.flatten_devices(
+        dec.with_event_time(dec.decode_records(recs.dropDuplicates(COORDINATES), keep=[*COORDINATES, "timestamp"])),
+        keep=[*COORDINATES, "timestamp", "event_time"],
+    )
+    rank = lambda r: (r["event_time"] is not None, r["event_time"] or T0, r["timestamp"], r["partition"], r["offset"], r["position"])
+    want = {}
+    for r in sorted(elements.where("deviceId is not null").collect(), key=rank):
+        want[r["deviceId"]] = (r["deviceId"], r["name"], r["age"], r["event_time"], want.get(r["deviceId"], [0] * 5)[4] + 1)
+    path, cp, topic = work("state"), work("cp"), Topic("device-events", work("topic"))
+    for part in ("offset % 3 = 2", "offset % 3 = 1", "offset % 3 < 2"):  # the last repeats the one before
+        recs.where(part).write.mode("append").parquet(topic.path)
+        run_to_end(jobs.keep_device_state(read_topic(spark, topic, stream=True), path, cp, AVAILABLE_NOW, 4))
+    run_to_end(jobs.keep_device_state(read_topic(spark, topic, stream=True), path, cp, AVAILABLE_NOW, 4))
+    assert {r["deviceId"]: tuple(r) for r in read_device_state(spark, path).collect()} == want
+
+
+def test_timed_micro_batches_land_what_has_arrived(spark, work):
+    topic, out = Topic("device-events", work("topic")), work("out")
+    append(spark, topic.path, rows(range(0, 10)))
+    query = ingest(spark, topic, out, work("cp"), trigger="1 second", starting="earliest", state_partitions=2)
+    try:
+        query.processAllAvailable()
+        assert query.isActive and landed_ids(spark, out) == ids(range(10))
+        append(spark, topic.path, rows(range(10, 25)))
+        query.processAllAvailable()
+        assert landed_ids(spark, out) == ids(range(25))
+    finally:
+        query.stop()
+
+
+def test_events_go_to_the_store_once_across_failures(spark, work):
+    topic, dest, cp = Topic("device-events", work("topic")), work("store"), work("cp")
+    local = dest.replace("file:", "")
+    found = lambda: sorted(r["eventId"] for r in read_store(spark, dest, EVENT).collect())
+    run = lambda: run_to_end(jobs.events_to_store(read_topic(spark, topic, stream=True), dest, cp, AVAILABLE_NOW, 2, objectBytes="300"))
+    append(spark, topic.path, rows(range(0, 20)) + rows(range(5)))
+    run()
+    assert found() == ids(range(20)) and len(os.listdir(f"{local}/device-landing")) > 4
+    append(spark, topic.path, rows(range(15, 40)))
+    # The test blocks the manifests, so the batch fails after its objects were written.
+    os.rename(f"{local}/manifests", f"{local}/aside")
+    open(f"{local}/manifests", "w").close()
+    with pytest.raises(Exception):
+        run()
+    os.remove(f"{local}/manifests")
+    os.rename(f"{local}/aside", f"{local}/manifests")
+    assert found() == ids(range(20))
+    run()
+    run()
+    assert found() == ids(range(40))
+    manifest = spark.read.json(f"{dest}/manifests").collect()
+    for r in manifest:
+        content = open(f"{local}/{r['container']}/{r['name']}", "rb").read()
+        assert (r["bytes"], r["md5"]) == (len(content), hashlib.md5(content).hexdigest())
+
+
+def test_device_table_holds_each_event_once(spark, work, odd):
+    files = landing.committed_files(spark.read.parquet(f"{odd}/sink_files.parquet"))
+    age = {r["path"]: r["modificationTime"] for r in files.select("path", "modificationTime").collect()}
+    first, want = {}, set()
+    lines = landing.read_lines(landing.file_lines(files)).collect()
+    for r in sorted(lines, key=lambda r: (age[r["path"]], r["path"], r["line"])):
+        if r["eventId"] is None or first.setdefault(r["eventId"], r) is r:
+            devices = (r["data"] and r["data"]["devices"]) or []
+            want |= {(r["path"], r["line"], i + 1, r["eventId"], r["eventPublisher"], *(d or (None,) * 3)) for i, d in enumerate(devices)}
+    table = work("device-table")
+    early = files.where(F.col("modificationTime") <= F.lit(sorted(age.values())[len(age) // 2]))
+    for batch in (early, early, files):  # files that come again add nothing
+        add_events(batch, table)
+    got = device_readings(spark, table).collect()
+    names = ["path", "line", "position", "eventId", "eventPublisher", "deviceId", "name", "age"]
+    assert sorted((tuple(r[n] for n in names) for r in got), key=str) == sorted(want, key=str)
+    assert all(r["event_date"] == (r["event_time"] and r["event_time"].date()) for r in got)
 
 
 def test_bounded_batches_give_the_same_result(spark, work):
