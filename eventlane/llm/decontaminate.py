@@ -31,7 +31,7 @@ _GROUP_BYTES = 2 << 20
 _STRETCH = 128
 _BITS = 18
 #: Patterns held by a task at once; more are searched for in further passes.
-MOST_PATTERNS = 1_000_000
+MOST_PATTERNS = 200_000
 
 _SPAN = T.StructType([T.StructField("first", T.LongType()), T.StructField("last", T.LongType())])
 FOUND = [

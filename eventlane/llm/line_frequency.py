@@ -115,12 +115,12 @@ def judge(
         "line-frequency",
     )
     lines = rows.select("row", "host", "document", F.inline("lines"))
-    # Only hosts so large that the share decides: few enough to broadcast.
+    # Only hosts so large that the share decides.
     large = rows.groupBy("host").agg((max_share * F.count_distinct("document")).alias("most")).where(F.col("most") > max_texts)
     large = staged(large, "large-hosts")
 
     def frequent(counts: DataFrame) -> DataFrame:
-        found = counts.where(F.col("n") > max_texts).join(F.broadcast(large), "host", "left")
+        found = counts.where(F.col("n") > max_texts).join(large, "host", "left")
         return found.where(F.col("most").isNull() | (F.col("n") > F.col("most"))).select("host", "line")
 
     often = frequent(lines.groupBy("host", "line").agg(F.count(F.lit(1)).alias("n")))
