@@ -19,9 +19,10 @@ from eventlane import functions as fx
 from eventlane import storage
 from eventlane.operators import checkpoints as ckpt
 from eventlane.operators import decode as dec
-from eventlane.operators import activity, delivery, monitoring, payload_schema, produce, reports
+from eventlane.operators import activity, attributes, delivery, monitoring, payload_schema, produce, reports
 from eventlane.operators.device_state import read_device_state
 from eventlane.operators.device_table import device_readings
+from eventlane.operators.repair import repair
 from eventlane.schemas import COORDINATES, EVENT, EVENT_FIELDS, FILE_LISTING, RECORD, event_schema
 from eventlane.sources import landing
 from eventlane.sources.tables import read_table, stream_table, table_path
@@ -154,10 +155,10 @@ def replay_time_range(spark: SparkSession, sf_dir: str, topic: str = DEVICE_EVEN
 # ---------------------------------------------------------------- checks and reports
 
 
-def quarantine_malformed_records(spark: SparkSession, sf_dir: str) -> DataFrame:
+def quarantine_malformed_records(spark: SparkSession, sf_dir: str, quarantine: str | None = None) -> DataFrame:
     """Ingest that sets aside device-events records that cannot land as clean
     events; returns the quarantine folder: coordinates, reason, original bytes."""
-    out, bad = storage.new_folder(spark, "landing"), storage.new_folder(spark, "quarantine")
+    out, bad = storage.new_folder(spark, "landing"), quarantine or storage.new_folder(spark, "quarantine")
     cp = storage.new_folder(spark, "ingest-checkpoint")
     queries = ingest_with_quarantine(
         spark, topic_of(sf_dir), out, bad, cp, trigger=AVAILABLE_NOW, starting="earliest",
@@ -168,6 +169,18 @@ def quarantine_malformed_records(spark: SparkSession, sf_dir: str) -> DataFrame:
     return spark.read.parquet(bad)
 
 
+def redrive_quarantined_records(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Repair the quarantined records that can be repaired without guessing,
+    land them and leave the rest in quarantine; returns the verdict on each."""
+    bad, folder = storage.new_folder(spark, "quarantine"), storage.new_folder(spark, "redrive")
+    quarantined = quarantine_malformed_records(spark, sf_dir, bad)
+    stream = spark.readStream.schema(quarantined.schema).parquet(bad)
+    for query in jobs.redrive(stream, f"{folder}/landing", f"{folder}/rest", f"{folder}/checkpoint"):
+        run_to_end(query)
+    with payload_schema.exact_variants(spark):
+        return _write_table(repair(quarantined).drop("value"), "redriven")
+
+
 def _write_table(df: DataFrame, label: str) -> DataFrame:
     """Write a result as a Parquet table under the working folder and return
     the table read back."""
@@ -243,6 +256,14 @@ def device_clock_skew(spark: SparkSession, sf_dir: str) -> DataFrame:
     return reports.device_clock_skew(decoded_rows(spark, sf_dir, keep=COORDINATES + ["timestamp"]))
 
 
+def device_attribute_history(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The periods in which each device reported the same name and age."""
+    d = dec.with_event_time(decoded_rows(spark, sf_dir, keep=COORDINATES + ["timestamp"]))
+    table = storage.new_folder(spark, "device-reports")
+    attributes.add_reports(dec.flatten_devices(d, keep=COORDINATES + ["timestamp", "event_time"]), table)
+    return attributes.attribute_history(attributes.stored_reports(spark, table))
+
+
 def device_daily_activity(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per UTC day and device: records reporting it, first and last sighting."""
     return reports.device_daily_activity(decoded_rows(spark, sf_dir, keep=COORDINATES + ["timestamp"]))
@@ -459,7 +480,7 @@ def deliver_landed_files(spark: SparkSession, sf_dir: str, dest: str | None = No
     for _ in range(2):
         files = stream_table(spark, sf_dir, "sink_files", FILE_LISTING)
         q = jobs.deliver(
-            files, dest, manifest, checkpoint, container=CONTAINER, select=lambda _: jobs.undelivered(listing(spark, sf_dir), manifest),
+            files, dest, manifest, checkpoint, container=CONTAINER, select=lambda batch: jobs.undelivered(batch, listing(spark, sf_dir), manifest),
             trigger=AVAILABLE_NOW,
         )
         run_to_end(q)

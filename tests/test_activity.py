@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from eventlane import storage
-from eventlane.operators import activity, decode as dec
+from eventlane.operators import activity, attributes
+from eventlane.operators import decode as dec
 from eventlane.plans import queries as q
 from eventlane.schemas import COORDINATES
 
@@ -105,3 +106,27 @@ def test_batches_hold_the_records_their_reports_read(spark, odd):
             want[batch] = (*batch, at, len(records), *(n[k] for k in ("tombstone", "empty", "unparsable", "type", None)))
     assert len(want) > 100
     assert {(r[0], r[1]): tuple(r) for r in q.ingest_batch_quality(spark, odd).collect()} == want
+
+
+def test_attribute_history_for_any_parts(spark, odd):
+    keep = [*COORDINATES, "timestamp", "event_time"]
+    elements = dec.flatten_devices(dec.with_event_time(q.decoded_rows(spark, odd, keep=keep[:-1])), keep=keep)
+    order = lambda r: (r["event_time"], r["timestamp"], r["partition"], r["offset"], r["position"])
+    reports = {(r["partition"], r["offset"], r["position"]): r for r in elements.where("deviceId is not null and event_time is not null").collect()}
+    runs = defaultdict(list)
+    for r in sorted(reports.values(), key=order):
+        own = runs[r["deviceId"]]
+        if own and own[-1][:2] == [r["name"], r["age"]]:
+            own[-1][3] += 1
+        else:
+            own.append([r["name"], r["age"], r["event_time"], 1])
+    want = Counter()
+    for device, own in runs.items():
+        for i, (name, age, begin, n) in enumerate(own):
+            want[device, i + 1, name, age, begin, own[i + 1][2] if i + 1 < len(own) else None, n] += 1
+    assert len(want) > len(runs)
+    assert Counter(map(tuple, q.device_attribute_history(spark, odd).collect())) == want
+    table = storage.new_folder(spark, "reports")
+    for part in ("offset % 3 = 1", "offset % 3 > 0", "offset % 3 = 0"):
+        attributes.add_reports(elements.where(part), table)
+    assert Counter(map(tuple, attributes.attribute_history(attributes.stored_reports(spark, table)).collect())) == want

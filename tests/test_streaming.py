@@ -441,7 +441,7 @@ def test_files_listed_before_their_log_entry_are_delivered_once(spark, sf001, wo
     manifest, seen, store = work("manifest"), work("listing"), work("store")
     for batch, part in enumerate((~is_log, is_log, is_log)):  # the last adds nothing new
         listing.filter(part).write.mode("append").parquet(seen)
-        due = jobs.undelivered(spark.read.parquet(seen).dropDuplicates(["path"]), manifest)
+        due = jobs.undelivered(listing.filter(part), spark.read.parquet(seen).dropDuplicates(["path"]), manifest)
         delivery.publish_files(due, store).write.parquet(f"{manifest}/batch={batch}")
     paths = [r.path for r in spark.read.option("recursiveFileLookup", "true").parquet(manifest).select("path").collect()]
     want = [r.path for r in landing.committed_files(listing).select("path").collect()]
