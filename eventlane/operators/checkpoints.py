@@ -108,3 +108,24 @@ def resume_marks(state: DataFrame, topic: str) -> DataFrame:
     return state.filter((F.col("topic") == topic) & F.col("committed_offset").isNotNull()).select(
         "partition", F.col("committed_offset").alias("start_offset")
     )
+
+
+def remembered_records(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """Per topic partition, the records that a copy-removing ingest holds in the
+    state of its ``checkpoint``: how many, over which offsets, and how many of
+    them came after the oldest batch whose state is still kept."""
+    batches = spark.read.format("state-metadata").load(checkpoint)
+    oldest, newest = batches.agg(F.min("minBatchId"), F.max("maxBatchId")).first()
+
+    def held(batch: int) -> DataFrame:
+        state = spark.read.format("statestore").option("batchId", batch).load(checkpoint)
+        return state.select("key.*").groupBy("topic", "partition").agg(
+            F.count(F.lit(1)).alias("records"), F.min("offset").alias("first_offset"), F.max("offset").alias("last_offset")
+        )
+
+    before = held(oldest).select("topic", "partition", F.col("records").alias("_before"))
+    return held(newest).join(before, ["topic", "partition"], "left").select(
+        "topic", "partition", "records", "first_offset", "last_offset",
+        (F.col("records") - F.coalesce("_before", F.lit(0))).alias("added"),
+        F.lit(oldest).alias("oldest_batch"), F.lit(newest).alias("newest_batch"),
+    )

@@ -6,11 +6,12 @@ row's key, never a random UUID), so a retried send repeats identical bytes.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlane import functions as fx
 from eventlane.operators.indexing import with_index
+from eventlane.operators.zones import offset_text, with_zone
 from eventlane.schemas import WIRE_EVENT
 
 PRODUCER_KEY = "device"
@@ -23,27 +24,37 @@ AGES = [23, 3, 7, 35, 37]
 NAMES = ["jeong", "ba", "mi", "ji", "won"]
 
 
-def reading_messages(readings: DataFrame, key: str = "constant") -> DataFrame:
+def reading_messages(readings: DataFrame, key: str = "constant", time: Column | None = None) -> DataFrame:
     """One message per device reading: key and UTF-8 JSON value.
 
     ``eventOffset`` numbers the readings in ``reading_id`` order from 100;
     the reading's device is the single element of ``data.devices``; nulls are
     written as JSON null. ``key`` is ``"constant"`` (every message keyed
     ``device``, as the legacy device producer does) or ``"device"`` (keyed by
-    device id, so one device's events share a partition).
+    device id, so one device's events share a partition). ``time`` is the text
+    of the event time, by default ``read_at`` without a zone.
     """
     indexed = with_index(readings, ["reading_id"], name="_rank", start=FIRST_EVENT_OFFSET)
     event = fx.envelope(
         fx.event_id(F.col("reading_id")),
         F.col("_rank"),
         F.array(fx.device(F.col("device_id"), F.col("device_name"), F.col("age"))),
-        fx.event_time_text(F.col("read_at")),
+        fx.event_time_text(F.col("read_at")) if time is None else time,
         publisher=PRODUCER_KEY,
     )
     k = F.lit(PRODUCER_KEY) if key == "constant" else F.col("device_id").cast("string")
     return indexed.select(k.cast("binary").alias("key"), fx.encode_json(event).alias("value"))
 
 
+def zoned_reading_messages(readings: DataFrame, zones: DataFrame) -> DataFrame:
+    """:func:`reading_messages` whose event time is ISO text with the UTC offset
+    of the zone that the device's clock was set to, so consumers need not guess
+    it; without a known zone the text ends without an offset."""
+    text = F.translate(fx.event_time_text(F.col("read_at")), " ", "T")
+    offset = F.coalesce(offset_text(F.col("read_at"), F.col("zone")), F.lit(""))
+    return reading_messages(with_zone(readings, zones), time=F.concat(text, offset))
+
+
 def events_table_messages(events: DataFrame) -> DataFrame:
     """Wire messages for rows of a generic events table (event_id, ts,
     user_id): the event id from ``event_id``, ``eventOffset`` =

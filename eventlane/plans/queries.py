@@ -2,7 +2,7 @@
 
 Each function takes a session and the folder holding the tables
 (``topic_records``, ``sink_files``, ``checkpoint_files``, ``object_listing``,
-``device_readings``, ``events``, ``query_progress``, ``delivery_manifests`` as
+``device_readings``, ``device_zones``, ``events``, ``query_progress``, ``delivery_manifests`` as
 ``<name>.parquet``) and returns a
 DataFrame. Streaming jobs run bounded (available-now) into new working folders
 under the session's checkpoint folder and return what they landed, read back
@@ -19,7 +19,7 @@ from eventlane import functions as fx
 from eventlane import storage
 from eventlane.operators import checkpoints as ckpt
 from eventlane.operators import decode as dec
-from eventlane.operators import activity, attributes, delivery, monitoring, payload_schema, produce, reports
+from eventlane.operators import activity, attributes, delivery, monitoring, payload_schema, produce, rekey, reports
 from eventlane.operators.device_state import read_device_state
 from eventlane.operators.device_table import device_readings
 from eventlane.operators.repair import repair
@@ -512,6 +512,13 @@ def ingest_available_now(spark: SparkSession, sf_dir: str) -> DataFrame:
     return read_landed(spark, out)
 
 
+def ingest_state_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What the ingest remembers in its checkpoint to recognise copies: records
+    held per topic partition, and how many came since the oldest kept batch."""
+    _, cp = _run_ingest(spark, sf_dir, starting="earliest")
+    return ckpt.remembered_records(spark, cp)
+
+
 def stream_events_to_store(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Decoded events written straight to an object store, for which a new
     folder stands in, and read back by the manifests."""
@@ -611,6 +618,23 @@ def produce_keyed_by_device(spark: SparkSession, sf_dir: str, partitions: int =
     return _produce(spark, sf_dir, "device", partitions=partitions)
 
 
+def produce_zoned_events(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every device reading published with the UTC offset of its device's clock."""
+    topic = Topic(name=DEVICE_EVENTS, path=storage.new_folder(spark, "zoned-topic"))
+    readings, zones = read_table(spark, sf_dir, "device_readings"), read_table(spark, sf_dir, "device_zones")
+    publish(produce.zoned_reading_messages(readings, zones), topic)
+    return produce.read_messages(read_topic(spark, topic))
+
+
+def rekey_topic_by_device(spark: SparkSession, sf_dir: str, partitions: int = 8) -> DataFrame:
+    """The topic's events published to a new topic, one message per reported
+    device under that device's key, in order of record time."""
+    topic = Topic(name=DEVICE_EVENTS, path=storage.new_folder(spark, "rekeyed-topic"))
+    messages = rekey.device_messages(decoded(spark, sf_dir, keep=COORDINATES + ["timestamp"]))
+    rekey.publish_in_order(messages, topic, partitions)
+    return rekey.read_device_messages(read_topic(spark, topic, headers=True))
+
+
 def republish_landed_events(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Publish each committed landed line back to a topic, with its source
     file and line number as message headers, and read the topic back."""
