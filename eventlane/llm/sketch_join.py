@@ -23,7 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventlane.llm import scan
@@ -35,7 +35,7 @@ _ROW_BITS = 12
 _HASH_BITS = 64 - _ROW_BITS
 _CELLS = 512
 _MOST_CELLS = 1 << 20
-#: Shingles in one group at most; larger groups are compared block by block.
+#: Shingles compared in one task at most; larger groups are dealt into blocks.
 BLOCK_SHINGLES = 2_000_000
 
 # Size bands: each begins at about three times the size of the one before.
@@ -178,15 +178,16 @@ def _sketched(rows: DataFrame, size: int, percent: int) -> DataFrame:
     return rows.mapInArrow(run, f"id {kind}, content long, n long, same long, sketch binary, keys array<long>")
 
 
-def _tree_links(node: np.ndarray, s: np.ndarray, first: np.ndarray, percent: int) -> tuple[list, list]:
+def _tree_links(node: np.ndarray, joined: np.ndarray, s: np.ndarray, first: np.ndarray, percent: int) -> tuple[list, list]:
     """Links that connect the linked documents of a group: each document's
-    ``node`` with the least of those it is connected to here."""
+    ``node`` with the least of those it is connected to here. Documents that
+    are ``joined`` are known to be connected to one another."""
     n = np.diff(first)
     order = np.argsort(n, kind="stable")
     sketch = sketches(s, first, percent)
     sketch = [sketch[i] for i in order]
-    node, n, sets = node[order], n[order], [s[first[i] : first[i + 1]] for i in order]
-    label = np.arange(len(n))
+    node, n, sets, joined = node[order], n[order], [s[first[i] : first[i + 1]] for i in order], joined[order]
+    label = np.where(joined, np.argmax(joined), np.arange(len(n)))
     for i, near, apart in _near(sketch, n, percent):
         close = np.flatnonzero(near & (label[i + 1 : i + 1 + len(near)] != label[i]))
         for j in close[np.argsort(apart[close], kind="stable")] + i + 1:
@@ -196,8 +197,8 @@ def _tree_links(node: np.ndarray, s: np.ndarray, first: np.ndarray, percent: int
                     label[label == label[j]] = label[i]
     least = np.full(len(n), np.iinfo(np.int64).max)
     np.minimum.at(least, label, node)
-    joined = least[label] != node
-    return node[joined].tolist(), least[label][joined].tolist()
+    linked = least[label] != node
+    return node[linked].tolist(), least[label][linked].tolist()
 
 
 def _whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table, list[tuple[int, int]]]]:
@@ -224,25 +225,28 @@ def _whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table,
 
 
 def _with_partner(grouped: DataFrame, percent: int) -> DataFrame:
-    """The members of groups whose sketch is near enough to that of another."""
+    """The members of groups whose sketch is near enough to that of another,
+    unless both are ``joined``."""
 
     def run(batches):
         for table, groups in _whole_groups(batches):
-            n = table["n"].to_numpy()
+            n, joined = table["n"].to_numpy(), table["joined"].to_numpy()
             sketch = [np.frombuffer(x, np.uint64) for x in table["sketch"].to_pylist()]
             found = np.zeros(len(n), bool)
             for lo, hi in groups:
                 order = np.argsort(n[lo:hi], kind="stable")
-                paired = np.zeros(hi - lo, bool)
+                paired, known = np.zeros(hi - lo, bool), joined[lo:hi][order]
                 for i, near, _ in _near([sketch[lo + i] for i in order], n[lo:hi][order], percent):
+                    if known[i]:
+                        near = near & ~known[i + 1 : i + 1 + len(near)]
                     paired[i] |= near.any()
                     paired[i + 1 : i + 1 + len(near)] |= near
                 found[lo:hi][order] = paired
-            kept = table.select(["group", "node", "id", "content"]).filter(pa.array(found))
+            kept = table.select(["group", "node", "joined", "id", "content"]).filter(pa.array(found))
             yield from kept.to_batches()
 
-    schema = grouped.select("group", "node", "id", "content").schema
-    return grouped.select("group", "node", "id", "content", "n", "sketch").mapInArrow(run, schema)
+    schema = grouped.select("group", "node", "joined", "id", "content").schema
+    return grouped.select("group", "node", "joined", "id", "content", "n", "sketch").mapInArrow(run, schema)
 
 
 def _links(grouped: DataFrame, size: int, percent: int) -> DataFrame:
@@ -250,7 +254,7 @@ def _links(grouped: DataFrame, size: int, percent: int) -> DataFrame:
 
     def run(batches):
         for table, groups in _whole_groups(batches):
-            node = table["node"].to_numpy()
+            node, joined = table["node"].to_numpy(), table["joined"].to_numpy()
             data, offsets = scan.utf8(table["text"].chunk(0))
             a, b = [], []
             while groups:
@@ -264,12 +268,49 @@ def _links(grouped: DataFrame, size: int, percent: int) -> DataFrame:
                 first = np.append(0, np.cumsum(np.concatenate([np.diff(p[1]) for p in parts])))
                 for lo, hi in now:
                     at = first[lo - begin : hi - begin + 1]
-                    found = _tree_links(node[lo:hi], s[at[0] : at[-1]], at - at[0], percent)
+                    found = _tree_links(node[lo:hi], joined[lo:hi], s[at[0] : at[-1]], at - at[0], percent)
                     a += found[0]
                     b += found[1]
             yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])
 
-    return grouped.select("group", "node", "text").mapInArrow(run, "a long, b long")
+    return grouped.select("group", "node", "joined", "text").mapInArrow(run, "a long, b long")
+
+
+def _compared(rows: DataFrame, member: DataFrame, size: int, percent: int) -> DataFrame:
+    """Links within the groups of ``member``, by the texts of ``rows``."""
+    # Sketches alone rule out most who share a part by chance, before any text is moved.
+    member = _with_partner(member.repartition("group").sortWithinPartitions("group"), percent)
+    member = staged(member, "group-members")
+    near = F.broadcast(id_buckets(member, "content"))
+    grouped = rows.join(near, bucket(F.col("content")) == near["_bucket"], "left_semi").alias("r").join(
+        member.alias("m"), F.col("r.id").eqNullSafe(F.col("m.id")) & (F.col("r.content") == F.col("m.content"))
+    )
+    grouped = grouped.select("m.group", "m.node", "m.joined", "r.text").repartition("group").sortWithinPartitions("group")
+    return _links(grouped, size, percent)
+
+
+def _blocks(shingles: Column) -> Column:
+    return F.when(shingles <= BLOCK_SHINGLES, F.lit(1)).otherwise(F.ceil(2 * shingles / BLOCK_SHINGLES).cast("int"))
+
+
+def _across_blocks(member: DataFrame, found: DataFrame) -> DataFrame:
+    """For groups of several blocks, new groups in which all members that are
+    not yet connected to their group's leader meet all others. Near copies
+    mostly are connected to it, so rows grow with the group, not its square."""
+    member = member.where(F.col("blocks") > 1).join(found, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    lead = member.where("leads").select("first", F.col("root").alias("lead"))
+    member = member.join(lead, "first").withColumn("joined", F.col("root") == F.col("lead"))
+    member = staged(member.drop("root", "lead"), "large-groups")
+    apart = member.where(~F.col("joined"))
+    columns = apart.groupBy("first").agg(_blocks(F.sum("n")).alias("columns"))
+    member = member.join(columns, "first")
+    row, column = F.pmod(F.xxhash64("node"), "blocks"), F.pmod(F.xxhash64("node"), "columns")
+    # A grid: all members by row, those apart by column as well; each cell is a group.
+    by_row = member.select("*", row.alias("row"), F.explode(F.sequence(F.lit(0), F.col("columns") - 1)).alias("column"))
+    by_column = member.where(~F.col("joined")).select(
+        "*", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("row"), column.alias("column")
+    ).where(F.col("row") != row)
+    return by_row.unionByName(by_column).withColumn("group", F.xxhash64("first", "row", "column"))
 
 
 def components(docs: DataFrame, words: int, percent: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -295,26 +336,20 @@ def components(docs: DataFrame, words: int, percent: int, id_col: str = "doc_id"
     # Equal sets are one node from here on, with one of the documents to stand for it.
     sets = known.select("node", "same", "id", "content", "n", "sketch")
     member = member.join(sets, "node").groupBy("first", "same").agg(F.min(F.struct("node", "id", "content", "n", "sketch")).alias("m"))
-    member = staged(member.select("first", F.col("same").alias("node"), "m.id", "m.content", "m.n", "m.sketch"), "groups")
-    size = member.groupBy("first").agg(F.sum("n").alias("total"), F.count(F.lit(1)).alias("members"))
-    size = staged(size.where(F.col("members") > 1), "group-sizes")
-    # A group too large for one task is dealt into blocks, and each pair of blocks is a group.
-    blocks = F.ceil(2 * F.col("total") / BLOCK_SHINGLES).cast("int")
-    blocks = F.when(F.col("total") <= BLOCK_SHINGLES, F.lit(1)).otherwise(blocks)
-    own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
-    member = member.join(size.select("first", blocks.alias("blocks")), "first").withColumn("own", own)
-    member = member.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    group = F.xxhash64("first", F.least("own", "other"), F.greatest("own", "other"))
-    member = member.select("node", "id", "content", "n", "sketch", group.alias("group"))
-    # Sketches alone rule out most who share a part by chance, before any text is moved.
-    member = _with_partner(member.repartition("group").sortWithinPartitions("group"), percent)
-    member = staged(member, "group-members")
-    near = F.broadcast(id_buckets(member, "content"))
-    grouped = rows.join(near, bucket(F.col("content")) == near["_bucket"], "left_semi").alias("r").join(
-        member.alias("m"), F.col("r.id").eqNullSafe(F.col("m.id")) & (F.col("r.content") == F.col("m.content"))
-    )
-    grouped = grouped.select("m.group", "m.node", "r.text").repartition("group").sortWithinPartitions("group")
-    found = connected(_links(grouped, words, percent))
+    leads = F.col("m.node") == F.col("first")
+    member = member.select("first", F.col("same").alias("node"), leads.alias("leads"), "m.id", "m.content", "m.n", "m.sketch")
+    member = staged(member, "groups")
+    size = member.groupBy("first").agg(_blocks(F.sum("n")).alias("blocks"), F.count(F.lit(1)).alias("members"))
+    size = staged(size.where(F.col("members") > 1).drop("members"), "group-sizes")
+    # A group too large for one task is dealt into blocks, each with the group's first document as its leader.
+    member = member.join(size, "first").withColumn("joined", F.lit(False))
+    own = F.array(F.pmod(F.xxhash64("node"), "blocks").cast("int"))
+    block = F.explode(F.when(F.col("leads"), F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(own))
+    dealt = member.withColumn("block", block).withColumn("group", F.xxhash64("first", "block"))
+    found = connected(_compared(rows, dealt, words, percent))
+    if not size.where(F.col("blocks") > 1).isEmpty():
+        more = _compared(rows, _across_blocks(member, found), words, percent)
+        found = connected(found.select(F.col("node").alias("a"), F.col("root").alias("b")).union(more))
 
     own = known.select("id", "n", F.when(F.col("n") > 0, F.col("same")).alias("node")).join(found, "node", "left")
     own = own.withColumn("root", F.coalesce("root", "node"))

@@ -10,6 +10,8 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from pyspark.sql import functions as F
+
 from eventlane import storage
 from eventlane.llm import (
     components,
@@ -83,6 +85,29 @@ def test_large_groups_are_compared_block_by_block(odd_docs, monkeypatch):
     assert by_id(sketch_join.components(odd_docs, 3, 90)) == want
 
 
+def test_a_large_group_of_near_copies_is_not_compared_in_all_pairs_of_blocks(spark, monkeypatch):
+    monkeypatch.setattr(sketch_join, "BLOCK_SHINGLES", 1000)
+
+    def rows(members):
+        """Rows to compare again if all but three members are connected to the leader."""
+        member = spark.range(members).select(
+            F.lit(7).alias("first"), F.col("id").alias("node"), (F.col("id") == 0).alias("leads"),
+            F.lit(100).alias("n"), F.lit(members // 5).alias("blocks"),
+        )
+        found = spark.range(members - 3).select(F.col("id").alias("node"), F.lit(0).cast("long").alias("root"))
+        cells = sketch_join._across_blocks(member, found)
+        apart = {r["node"]: set() for r in cells.where(~F.col("joined")).collect()}
+        everyone = cells.groupBy("group").agg(F.collect_list("node").alias("nodes")).collect()
+        for cell in everyone:
+            assert len(cell["nodes"]) == len(set(cell["nodes"]))
+            for node in apart.keys() & set(cell["nodes"]):
+                apart[node] |= set(cell["nodes"])
+        assert len(apart) == 3 and all(len(met) == members for met in apart.values())
+        return cells.count()
+
+    assert rows(400) <= 2.1 * rows(200)
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(60)] + [(100, 101), (101, 100)], "a long, b long")
     roots = {r["node"]: r["root"] for r in components.connected(links).collect()}
