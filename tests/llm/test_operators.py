@@ -9,7 +9,6 @@ from collections import Counter
 
 import numpy as np
 import pytest
-
 from pyspark.sql import functions as F
 
 from eventlane import storage
