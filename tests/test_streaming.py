@@ -5,8 +5,10 @@ import datetime as dt
 import hashlib
 import json
 import os
+import tracemalloc
 import uuid
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -20,7 +22,7 @@ from eventlane.sources import landing
 from eventlane.sources.topic import Topic, read_topic
 from eventlane.streaming import jobs
 from eventlane.streaming.ingest import AVAILABLE_NOW, CheckpointMismatch, ingest, ingest_records, read_landed, run_to_end
-from eventlane.streaming.store_sink import read_store
+from eventlane.streaming.store_sink import LinesWriter, read_store
 
 T0 = dt.datetime(2026, 3, 2)
 
@@ -233,6 +235,21 @@ def test_events_go_to_the_store_once_across_failures(spark, work):
         assert (r["bytes"], r["md5"]) == (len(content), hashlib.md5(content).hexdigest())
 
 
+def test_a_large_object_is_not_held_in_memory(tmp_path):
+    line, batches, each = "x" * 999, 50, 1000
+    tracemalloc.start()
+    try:
+        written = LinesWriter({"path": str(tmp_path)}).write(pa.record_batch({"line": [line] * each}) for _ in range(batches))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    (found,) = written.objects
+    content = (tmp_path / found["container"] / found["name"]).read_bytes()
+    assert content == (line + "\n").encode() * each * batches
+    assert (found["bytes"], found["md5"]) == (len(content), hashlib.md5(content).hexdigest())
+    assert peak < len(content) / 5
+
+
 def test_device_table_holds_each_event_once(spark, work, odd):
     files = landing.committed_files(spark.read.parquet(f"{odd}/sink_files.parquet"))
     age = {r["path"]: r["modificationTime"] for r in files.select("path", "modificationTime").collect()}
